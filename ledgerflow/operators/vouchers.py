@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import (
@@ -24,11 +24,13 @@ from ledgerflow.config import (
     OFFSET_POSTING_KEY,
     JournalRules,
 )
-from ledgerflow.functions import round_binary_cents, round_half_up_cents
+from ledgerflow.functions import coerce_amount, round_binary_cents, round_half_up_cents
 from ledgerflow.functions.amounts import CENTS
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 from ledgerflow.operators.billing import amount_struct_array, clean_billing, kept_rows
-from ledgerflow.operators.ranking import BEFORE, BLOCK, BLOCK_WEIGHT, LOCAL, exclusive_prefix_sum, prefix_blocks
+from ledgerflow.operators.ranking import BEFORE, BLOCK, BLOCK_WEIGHT, LOCAL, prefix_blocks
+from ledgerflow.session import materialize
+from ledgerflow.sources.tables import spread
 
 JOURNAL_COLUMNS: tuple[str, ...] = (
     "run_id", "serial", "line_no", "line_type", "invoice_no", "posting_key", "account",
@@ -87,39 +89,92 @@ def detail_candidates(rows: DataFrame, rules: JournalRules = ENGINE,
     return lines.withColumn("cents", rounded_cents(F.col("amount"), rules))
 
 
-def numbered_details(rows: DataFrame, rules: JournalRules = ENGINE,
-                     accounts: Sequence[Account] = DEFAULT_ACCOUNTS,
-                     partitions: int | None = None) -> DataFrame:
-    """Detail lines with line_seq, batch, line_no and serial.
+def posts(amount: Column, rules: JournalRules) -> Column:
+    """Whether an account amount gives a detail line under the rule set."""
+    return F.abs(amount) >= F.lit(0.01) if rules.skip_small else F.lit(True)
+
+
+def with_amounts(rows: DataFrame, rules: JournalRules, accounts: Sequence[Account]) -> DataFrame:
+    """Rows with the parsed amounts as flat columns ``amount_<gl_pos>`` and the
+    number of lines the row posts (``n_lines``)."""
+    amounts = {f"amount_{a.gl_pos}": coerce_amount(F.col(a.amount_column)) for a in accounts}
+    out = rows.select(*[c for c in rows.columns if c not in {a.amount_column for a in accounts}],
+                      *[v.alias(k) for k, v in amounts.items()])
+    n_lines = sum(posts(F.col(k), rules).cast("int") for k in amounts)
+    return out.withColumn("n_lines", n_lines)
 
-    One pass numbers lines inside invoices (by block); per-invoice line
-    counts give each invoice its number of vouchers, and a second, much
-    smaller prefix sum over invoices gives the first serial of each invoice.
+
+def numbered_rows(rows: DataFrame, rules: JournalRules = ENGINE,
+                  accounts: Sequence[Account] = DEFAULT_ACCOUNTS,
+                  partitions: int | None = None) -> DataFrame:
+    """Kept rows with their posting lines and where those lines start.
+
+    Rows (not lines) are what moves: every row carries its six parsed
+    amounts and is ranked by the number of lines before it in its invoice
+    (``row_before``). Invoices are numbered from the block table: the
+    invoices whose first line falls in one block are few, so their voucher
+    counts are summed locally, and block totals give each block its offset.
+    ``serial_before`` is the number of vouchers of earlier invoices in the run.
     """
-    lines = detail_candidates(rows, rules, accounts)
-    line_rows, blocks = prefix_blocks(lines, ["run_id", "invoice_no"], [SORT, "src_row", "gl_pos"], None, partitions)
-    invoices = (
-        blocks.groupBy("run_id", "invoice_no")
-        .agg(F.sum(BLOCK_WEIGHT).alias("n_lines"))
-        .withColumn("n_batches", F.expr(f"(n_lines + {DETAILS_PER_VOUCHER - 1}) div {DETAILS_PER_VOUCHER}"))
-    )
-    invoices = exclusive_prefix_sum(invoices, ["run_id"], ["invoice_no"], "serial_before",
-                                    weight=F.col("n_batches"), partitions=partitions)
-    invoices = invoices.join(invoice_ic_codes(rows), ["run_id", "invoice_no"])
-    block_info = blocks.drop(BLOCK_WEIGHT).join(
-        invoices.select("run_id", "invoice_no", "serial_before", "invoice_ic_code"), ["run_id", "invoice_no"]
-    )
-    seq = F.col(LOCAL) + F.col(BEFORE) + F.lit(1)
+    with_lines = with_amounts(rows, rules, accounts).where(F.col("n_lines") > 0)
+    row_part, blocks = prefix_blocks(with_lines, ["run_id", "invoice_no"], [SORT, "src_row"],
+                                     F.col("n_lines"), partitions)
+    n = DETAILS_PER_VOUCHER
+    invoices = blocks.groupBy("run_id", "invoice_no").agg(
+        F.sum(BLOCK_WEIGHT).alias("n_lines"), F.min(BLOCK).alias("first_blk"))
+    invoices = invoices.withColumn("n_batches", F.expr(f"(n_lines + {n - 1}) div {n}"))
+    local = Window.partitionBy("first_blk", "run_id").orderBy("invoice_no").rowsBetween(
+        Window.unboundedPreceding, -1)
+    invoices = invoices.withColumn("_inv_local", F.coalesce(F.sum("n_batches").over(local), F.lit(0).cast("long")))
+    first_blocks = invoices.groupBy("first_blk", "run_id").agg(F.sum("n_batches").alias("_blk_batches"))
+    earlier = Window.partitionBy("run_id").orderBy("first_blk").rowsBetween(Window.unboundedPreceding, -1)
+    first_blocks = first_blocks.withColumn(
+        "_blk_before", F.coalesce(F.sum("_blk_batches").over(earlier), F.lit(0).cast("long")))
+    invoices = invoices.join(first_blocks.drop("_blk_batches"), ["first_blk", "run_id"]).join(
+        invoice_ic_codes(rows), ["run_id", "invoice_no"])
+    invoices = invoices.select("run_id", "invoice_no", "invoice_ic_code",
+                               (F.col("_inv_local") + F.col("_blk_before")).alias("serial_before"))
+    block_info = blocks.drop(BLOCK_WEIGHT).join(invoices, ["run_id", "invoice_no"])
     return (
-        line_rows.join(block_info, [BLOCK, "run_id", "invoice_no"])
-        .withColumn("line_seq", seq)
-        .withColumn("batch", F.expr(f"cast((line_seq - 1) div {DETAILS_PER_VOUCHER} as int)"))
-        .withColumn("line_no", F.expr(f"cast((line_seq - 1) % {DETAILS_PER_VOUCHER} + 1 as int)"))
-        .withColumn("serial", F.col("serial_before") + F.col("batch") + F.lit(1))
-        .drop(BLOCK, LOCAL, BEFORE, "serial_before")
+        row_part.join(block_info, [BLOCK, "run_id", "invoice_no"])
+        .withColumn("row_before", F.col(LOCAL) + F.col(BEFORE))
+        .drop(BLOCK, LOCAL, BEFORE)
     )
 
 
+def explode_details(numbered: DataFrame, rules: JournalRules = ENGINE,
+                    accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+    """One row per detail line of numbered rows, with line_seq, batch, line_no, serial.
+
+    A line's place within its row is the number of the row's posting lines
+    in earlier accounts.
+    """
+    n = DETAILS_PER_VOUCHER
+    amount_cols = [f"amount_{a.gl_pos}" for a in accounts]
+    keep = [c for c in numbered.columns if c not in (*amount_cols, "n_lines")]
+    items, before = [], F.lit(0)
+    for a, col in zip(accounts, amount_cols):
+        flag = posts(F.col(col), rules)
+        items.append(F.struct(F.lit(a.gl_pos).alias("gl_pos"), F.lit(a.gl_code).alias("account"),
+                              F.col(col).alias("amount"), flag.alias("_posts"), before.alias("_k")))
+        before = before + flag.cast("int")
+    lines = numbered.select(*keep, F.inline(F.array(*items))).where(F.col("_posts"))
+    return lines.select(
+        *[c for c in keep if c != "row_before"], "gl_pos", "account", "amount",
+        rounded_cents(F.col("amount"), rules).alias("cents"),
+        (F.col("row_before") + F.col("_k") + F.lit(1)).alias("line_seq"),
+    ).withColumn("batch", F.expr(f"cast((line_seq - 1) div {n} as int)")).withColumn(
+        "line_no", F.expr(f"cast((line_seq - 1) % {n} + 1 as int)")).withColumn(
+        "serial", F.col("serial_before") + F.col("batch") + F.lit(1)).drop("serial_before")
+
+
+def numbered_details(rows: DataFrame, rules: JournalRules = ENGINE,
+                     accounts: Sequence[Account] = DEFAULT_ACCOUNTS,
+                     partitions: int | None = None) -> DataFrame:
+    """Detail lines with line_seq, batch, line_no and serial."""
+    return explode_details(numbered_rows(rows, rules, accounts, partitions), rules, accounts)
+
+
 def detail_journal_lines(details: DataFrame, rules: JournalRules = ENGINE) -> DataFrame:
     """Numbered details in journal columns."""
     ref1 = F.col("ic_code") if rules.detail_ic_from_row else F.col("invoice_ic_code")
@@ -156,9 +211,12 @@ def build_journal(billing_text: DataFrame, rules: JournalRules = ENGINE,
     """The journal of every run in ``billing_text`` under ``rules``.
 
     One row per line: per voucher an offset line (line_no 0) and its
-    details (line_no 1..998). Runs without posting lines give no rows.
+    details (line_no 1..998). Runs without posting lines give no rows. The
+    numbered rows are written once to the shared folder, and both the detail
+    lines and the voucher totals are read from that table.
     """
-    rows = posting_rows(billing_text, rules, accounts)
-    details = numbered_details(rows, rules, accounts, partitions)
+    rows = posting_rows(spread(billing_text), rules, accounts)
+    numbered = materialize(numbered_rows(rows, rules, accounts, partitions), "numbered")
+    details = explode_details(numbered, rules, accounts)
     offsets = offset_journal_lines(voucher_totals(details))
     return detail_journal_lines(details, rules).unionByName(offsets)

@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for the journals, used by tests as an oracle.
 
 The statements restate the rules with plain single-node SQL: a window per
-invoice numbers its lines, a window per run numbers its vouchers. They read
+invoice ranks its rows (repeated copies of a row take consecutive ranks), the
+lines of each row follow in account order, and a window per run numbers the
+vouchers. They read
 the views ``billing_lines`` and ``gl_accounts``.
 """
 
@@ -65,7 +67,7 @@ SCRIPT_KEEP = (
 
 def _lines_sql(source: str) -> str:
     parts = [
-        f"SELECT run_id, src_row, invoice_no, sort_key, ic_code, cap_center_ref, emp_no_ref, "
+        f"SELECT run_id, src_row, row_rank, invoice_no, sort_key, ic_code, cap_center_ref, emp_no_ref, "
         f"{a[0]} AS gl_pos, {a[2]} AS account, {a[1]} AS amount FROM {source}"
         for a in GL_ACCOUNTS
     ]
@@ -89,12 +91,13 @@ def journal_sql(profile: str = "engine", source: str = "billing_lines") -> str:
 WITH c AS ({clean_billing_sql(source)}),
 k0 AS (SELECT * FROM c WHERE {keep}),
 k AS (SELECT * REPLACE ({ref3} AS emp_no_ref) FROM k0),
-r AS (SELECT *, {sort_key} AS sort_key FROM k),
+r0 AS (SELECT *, {sort_key} AS sort_key FROM k),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id, invoice_no ORDER BY sort_key, src_row) AS row_rank FROM r0),
 ic AS (SELECT run_id, invoice_no, first(ic_code ORDER BY sort_key, src_row) AS invoice_ic_code
        FROM r GROUP BY run_id, invoice_no),
 l AS ({_lines_sql('r')}),
 d AS (SELECT *, {cents} AS cents FROM l {skip}),
-n AS (SELECT *, row_number() OVER (PARTITION BY run_id, invoice_no ORDER BY sort_key, src_row, gl_pos) AS line_seq
+n AS (SELECT *, row_number() OVER (PARTITION BY run_id, invoice_no ORDER BY row_rank, gl_pos) AS line_seq
       FROM d),
 b AS (SELECT *, CAST((line_seq - 1) // {n} AS INTEGER) AS batch,
              CAST((line_seq - 1) % {n} + 1 AS INTEGER) AS line_no FROM n),

@@ -37,3 +37,16 @@ def read_billing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_gl_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "gl_accounts")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the cluster has cores.
+
+    A small table stored as one file is scanned by one task; a round-robin
+    shuffle of its rows lets cleaning and parsing use every core. Inputs
+    already split into enough partitions are returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
