@@ -61,3 +61,47 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Steps that run Python inside tasks (workbook decoding and writing) refer
+    to functions of this package; the package is zipped on the driver and
+    Spark copies the archive to every executor and adds it to its path.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="ledgerflow-pyfiles-")
+    archive = os.path.join(target, "ledgerflow.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("ledgerflow", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
+def local_path(path: str) -> str:
+    """A folder or file URI as a path for Python file functions.
+
+    Workbooks are read and written with Python inside tasks, so their folders
+    must be mounted on every machine; ``file:`` URIs are turned into paths,
+    other schemes are refused.
+    """
+    if path.startswith("file:"):
+        from urllib.parse import urlparse
+
+        return urlparse(path).path
+    if "://" in path:
+        raise ValueError(f"workbook folders must be mounted paths, got {path}")
+    return path
