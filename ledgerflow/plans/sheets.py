@@ -162,3 +162,17 @@ def write_workbook_journal(spark: SparkSession, tables_dir: str, out_dir: str) -
     accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
     write_journal(build_journal(workbook_billing(sheets, mapping, accounts), ENGINE, accounts), paths["journal"])
     return paths
+
+
+def column_match_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions of the nine text fields in every sheet from headers and sample values."""
+    from ledgerflow.operators.discovery import column_matches
+
+    return column_matches(_sheets(spark, tables_dir)).select("run_id", "field", "pos", "score", "header")
+
+
+def column_role_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field roles of the columns of moved sheets, learned from standard-layout sheets."""
+    from ledgerflow.operators.discovery import learned_roles
+
+    return learned_roles(_sheets(spark, tables_dir))
