@@ -53,3 +53,40 @@ def write_validation(spark: SparkSession, tables_dir: str, out_dir: str) -> dict
     file_verdicts(uploads).write.mode("overwrite").parquet(paths["verdicts"])
     voucher_findings(uploads).write.mode("overwrite").parquet(paths["findings"])
     return paths
+
+
+# Reference SQL (DuckDB) of the checks above, over the view journal_uploads.
+_VOUCHER_STATS_SQL = """
+SELECT file_name, reference, CAST(sum(coalesce(amount, 0)) AS DECIMAL(18,2)) AS difference,
+       count(*) AS line_count
+FROM journal_uploads WHERE reference IS NOT NULL GROUP BY file_name, reference
+"""
+BALANCE_FINDINGS_SQL = f"""
+SELECT file_name, CAST(reference AS BIGINT) AS reference, difference
+FROM ({_VOUCHER_STATS_SQL}) WHERE abs(difference) > 0.05
+"""
+LINE_LIMIT_FINDINGS_SQL = f"""
+SELECT file_name, CAST(reference AS BIGINT) AS reference, line_count
+FROM ({_VOUCHER_STATS_SQL}) WHERE line_count > 999
+"""
+CONTROL_TOTALS_SQL = """
+SELECT file_name, CAST(sum(coalesce(amount, 0)) AS DECIMAL(18,2)) AS control_total,
+       max(CASE WHEN amount IS NOT NULL THEN sheet_row END) AS last_amount_row,
+       '=ROUND(SUM(J4:J' || CAST(max(CASE WHEN amount IS NOT NULL THEN sheet_row END) AS VARCHAR) || '),2)' AS formula
+FROM journal_uploads GROUP BY file_name
+"""
+FILE_VERDICTS_SQL = f"""
+WITH v AS ({_VOUCHER_STATS_SQL}),
+f AS (SELECT file_name, count(*) AS vouchers, count(*) FILTER (WHERE abs(difference) > 0.05) AS unbalanced,
+             count(*) FILTER (WHERE line_count > 999) AS too_long FROM v GROUP BY file_name),
+t AS (SELECT file_name, count(*) AS row_count, CAST(sum(coalesce(amount, 0)) AS DECIMAL(18,2)) AS control_total
+      FROM journal_uploads GROUP BY file_name)
+SELECT t.file_name, t.row_count, coalesce(f.vouchers, 0) AS vouchers, coalesce(f.unbalanced, 0) AS unbalanced,
+       coalesce(f.too_long, 0) AS too_long, coalesce(f.unbalanced, 0) + coalesce(f.too_long, 0) AS findings,
+       coalesce(f.unbalanced, 0) + coalesce(f.too_long, 0) = 0 AS passed, t.control_total
+FROM t LEFT JOIN f USING (file_name)
+"""
+OFFSET_SUMMARY_SQL = """
+SELECT file_name, sheet_row, reference, assignment_number AS invoice, ref_key_1 AS ic_code, amount AS total_credit
+FROM journal_uploads WHERE posting_key = '40'
+"""
