@@ -38,9 +38,13 @@ def strip_billing(billing: DataFrame) -> DataFrame:
 
 
 def clean_billing(billing: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Clean text of the chosen value columns (all by default); keys are kept."""
+    """Clean text of the chosen value columns (all by default).
+
+    Keys and any other non-value column (such as a run's profile) are kept.
+    """
     wanted = list(columns) if columns is not None else _value_columns(billing)
-    return billing.select("run_id", "src_row", *[clean_text(c).alias(c) for c in wanted])
+    others = [c for c in billing.columns if c not in BILLING_VALUE_COLUMNS]
+    return billing.select(*others, *[clean_text(c).alias(c) for c in wanted])
 
 
 def has_id(clean: DataFrame) -> Column:
@@ -51,8 +55,23 @@ def is_billable_billed(clean: DataFrame) -> Column:
     return (F.col("classification") == F.lit("Billable")) & (F.col("billed_status") == F.lit("Billed"))
 
 
-def keep_condition(rules: JournalRules) -> Column:
-    """The row filter of a rule set, over clean text."""
+PROFILE = "profile"
+
+
+def by_rules(rules: JournalRules | None, pick) -> Column:
+    """An expression of one rule set, or, when ``rules`` is None, chosen per row
+    by the row's ``profile`` column ('script' or else 'engine')."""
+    if rules is not None:
+        return pick(rules)
+    from ledgerflow.config import SCRIPT
+
+    return F.when(F.col(PROFILE) == F.lit("script"), pick(SCRIPT)).otherwise(pick(ENGINE))
+
+
+def keep_condition(rules: JournalRules | None) -> Column:
+    """The row filter of a rule set (or of each row's profile), over clean text."""
+    if rules is None:
+        return by_rules(None, keep_condition)
     cond = (F.col("workday_id") != F.lit("")) & (F.col("classification") == F.lit("Billable")) & (
         F.col("billed_status") == F.lit("Billed")
     )
@@ -65,12 +84,11 @@ def drop_blank_ids(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("workday_id") != F.lit(""))
 
 
-def kept_rows(clean: DataFrame, rules: JournalRules = ENGINE) -> DataFrame:
+def kept_rows(clean: DataFrame, rules: JournalRules | None = ENGINE) -> DataFrame:
     """Rows that post under the rule set, with the script's reference fallback."""
     rows = clean.where(keep_condition(rules))
-    if rules.ref_fallback:
-        rows = rows.withColumn("emp_no_ref", resolved_emp_ref())
-    return rows
+    ref = by_rules(rules, lambda r: resolved_emp_ref() if r.ref_fallback else F.col("emp_no_ref"))
+    return rows.withColumn("emp_no_ref", ref)
 
 
 def resolved_emp_ref() -> Column:

@@ -27,10 +27,9 @@ from ledgerflow.config import (
 from ledgerflow.functions import coerce_amount, round_binary_cents, round_half_up_cents
 from ledgerflow.functions.amounts import CENTS
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
-from ledgerflow.operators.billing import amount_struct_array, clean_billing, kept_rows
+from ledgerflow.operators.billing import PROFILE, amount_struct_array, by_rules, clean_billing, kept_rows
 from ledgerflow.operators.ranking import BEFORE, BLOCK, BLOCK_WEIGHT, LOCAL, prefix_blocks
 from ledgerflow.session import materialize
-from ledgerflow.sources.tables import spread
 
 JOURNAL_COLUMNS: tuple[str, ...] = (
     "run_id", "serial", "line_no", "line_type", "invoice_no", "posting_key", "account",
@@ -45,19 +44,21 @@ JOURNAL_SCHEMA = (
 SORT = "sort_key"
 
 
-def posting_rows(billing_text: DataFrame, rules: JournalRules = ENGINE,
+def posting_rows(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
                  accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
     """Kept rows under ``rules`` with the columns that voucher building needs.
 
     ``sort_key`` is the second ordering key of the rule set (after the
     invoice); the clean reference columns are carried for the detail lines.
+    With ``rules`` None, each row follows its own ``profile`` column.
     """
     needed = ["workday_id", "classification", "billed_status", "ic_code", "invoice_no",
               "emp_no_ref", "cap_center_ref", *[a.amount_column for a in accounts]]
     rows = kept_rows(clean_billing(billing_text, needed), rules)
+    extra = [PROFILE] if rules is None else []
     return rows.select(
-        "run_id", "src_row", "invoice_no", F.col(rules.sort_key).alias(SORT), "workday_id", "ic_code",
-        "cap_center_ref", "emp_no_ref", *[a.amount_column for a in accounts],
+        "run_id", "src_row", *extra, "invoice_no", by_rules(rules, lambda r: F.col(r.sort_key)).alias(SORT),
+        "workday_id", "ic_code", "cap_center_ref", "emp_no_ref", *[a.amount_column for a in accounts],
     )
 
 
@@ -74,27 +75,24 @@ def account_lines(rows: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNT
     return rows.select(*keep, F.inline(amount_struct_array(accounts)))
 
 
-def rounded_cents(amount: Column, rules: JournalRules) -> Column:
-    if rules.rounding == "binary":
-        return round_binary_cents(amount)
-    return round_half_up_cents(amount)
+def rounded_cents(amount: Column, rules: JournalRules | None) -> Column:
+    return by_rules(rules, lambda r: round_binary_cents(amount) if r.rounding == "binary"
+                    else round_half_up_cents(amount))
 
 
-def detail_candidates(rows: DataFrame, rules: JournalRules = ENGINE,
+def detail_candidates(rows: DataFrame, rules: JournalRules | None = ENGINE,
                       accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
     """Account lines that post, with their cents; not yet numbered."""
-    lines = account_lines(rows, accounts)
-    if rules.skip_small:
-        lines = lines.where(F.abs("amount") >= F.lit(0.01))
+    lines = account_lines(rows, accounts).where(posts(F.col("amount"), rules))
     return lines.withColumn("cents", rounded_cents(F.col("amount"), rules))
 
 
-def posts(amount: Column, rules: JournalRules) -> Column:
+def posts(amount: Column, rules: JournalRules | None) -> Column:
     """Whether an account amount gives a detail line under the rule set."""
-    return F.abs(amount) >= F.lit(0.01) if rules.skip_small else F.lit(True)
+    return by_rules(rules, lambda r: F.abs(amount) >= F.lit(0.01) if r.skip_small else F.lit(True))
 
 
-def with_amounts(rows: DataFrame, rules: JournalRules, accounts: Sequence[Account]) -> DataFrame:
+def with_amounts(rows: DataFrame, rules: JournalRules | None, accounts: Sequence[Account]) -> DataFrame:
     """Rows with the parsed amounts as flat columns ``amount_<gl_pos>`` and the
     number of lines the row posts (``n_lines``)."""
     amounts = {f"amount_{a.gl_pos}": coerce_amount(F.col(a.amount_column)) for a in accounts}
@@ -104,7 +102,7 @@ def with_amounts(rows: DataFrame, rules: JournalRules, accounts: Sequence[Accoun
     return out.withColumn("n_lines", n_lines)
 
 
-def numbered_rows(rows: DataFrame, rules: JournalRules = ENGINE,
+def numbered_rows(rows: DataFrame, rules: JournalRules | None = ENGINE,
                   accounts: Sequence[Account] = DEFAULT_ACCOUNTS,
                   partitions: int | None = None) -> DataFrame:
     """Kept rows with their posting lines and where those lines start.
@@ -116,11 +114,11 @@ def numbered_rows(rows: DataFrame, rules: JournalRules = ENGINE,
     counts are summed locally, and block totals give each block its offset.
     ``serial_before`` is the number of vouchers of earlier invoices in the run.
     """
-    with_lines = with_amounts(rows, rules, accounts).where(F.col("n_lines") > 0)
+    with_lines = with_amounts(rows, rules, accounts)
     row_part, blocks = prefix_blocks(with_lines, ["run_id", "invoice_no"], [SORT, "src_row"],
                                      F.col("n_lines"), partitions)
     n = DETAILS_PER_VOUCHER
-    invoices = blocks.groupBy("run_id", "invoice_no").agg(
+    invoices = blocks.where(F.col(BLOCK_WEIGHT) > 0).groupBy("run_id", "invoice_no").agg(
         F.sum(BLOCK_WEIGHT).alias("n_lines"), F.min(BLOCK).alias("first_blk"))
     invoices = invoices.withColumn("n_batches", F.expr(f"(n_lines + {n - 1}) div {n}"))
     local = Window.partitionBy("first_blk", "run_id").orderBy("invoice_no").rowsBetween(
@@ -131,18 +129,18 @@ def numbered_rows(rows: DataFrame, rules: JournalRules = ENGINE,
     first_blocks = first_blocks.withColumn(
         "_blk_before", F.coalesce(F.sum("_blk_batches").over(earlier), F.lit(0).cast("long")))
     invoices = invoices.join(first_blocks.drop("_blk_batches"), ["first_blk", "run_id"]).join(
-        invoice_ic_codes(rows), ["run_id", "invoice_no"])
+        invoice_ic_codes(row_part), ["run_id", "invoice_no"])
     invoices = invoices.select("run_id", "invoice_no", "invoice_ic_code",
                                (F.col("_inv_local") + F.col("_blk_before")).alias("serial_before"))
     block_info = blocks.drop(BLOCK_WEIGHT).join(invoices, ["run_id", "invoice_no"])
     return (
-        row_part.join(block_info, [BLOCK, "run_id", "invoice_no"])
+        row_part.where(F.col("n_lines") > 0).join(block_info, [BLOCK, "run_id", "invoice_no"])
         .withColumn("row_before", F.col(LOCAL) + F.col(BEFORE))
         .drop(BLOCK, LOCAL, BEFORE)
     )
 
 
-def explode_details(numbered: DataFrame, rules: JournalRules = ENGINE,
+def explode_details(numbered: DataFrame, rules: JournalRules | None = ENGINE,
                     accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
     """One row per detail line of numbered rows, with line_seq, batch, line_no, serial.
 
@@ -168,16 +166,16 @@ def explode_details(numbered: DataFrame, rules: JournalRules = ENGINE,
         "serial", F.col("serial_before") + F.col("batch") + F.lit(1)).drop("serial_before")
 
 
-def numbered_details(rows: DataFrame, rules: JournalRules = ENGINE,
+def numbered_details(rows: DataFrame, rules: JournalRules | None = ENGINE,
                      accounts: Sequence[Account] = DEFAULT_ACCOUNTS,
                      partitions: int | None = None) -> DataFrame:
     """Detail lines with line_seq, batch, line_no and serial."""
     return explode_details(numbered_rows(rows, rules, accounts, partitions), rules, accounts)
 
 
-def detail_journal_lines(details: DataFrame, rules: JournalRules = ENGINE) -> DataFrame:
+def detail_journal_lines(details: DataFrame, rules: JournalRules | None = ENGINE) -> DataFrame:
     """Numbered details in journal columns."""
-    ref1 = F.col("ic_code") if rules.detail_ic_from_row else F.col("invoice_ic_code")
+    ref1 = by_rules(rules, lambda r: F.col("ic_code") if r.detail_ic_from_row else F.col("invoice_ic_code"))
     return details.select(
         "run_id", "serial", "line_no", F.lit("detail").alias("line_type"), "invoice_no",
         F.lit(DETAIL_POSTING_KEY).alias("posting_key"), F.col("account").cast("int").alias("account"),
@@ -205,17 +203,19 @@ def offset_journal_lines(totals: DataFrame) -> DataFrame:
     )
 
 
-def build_journal(billing_text: DataFrame, rules: JournalRules = ENGINE,
+def build_journal(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
                   accounts: Sequence[Account] = DEFAULT_ACCOUNTS,
                   partitions: int | None = None) -> DataFrame:
     """The journal of every run in ``billing_text`` under ``rules``.
 
     One row per line: per voucher an offset line (line_no 0) and its
-    details (line_no 1..998). Runs without posting lines give no rows. The
+    details (line_no 1..998). Runs without posting lines give no rows. With
+    ``rules`` None every row follows its run's ``profile`` column, so runs of
+    both rule sets are built in one pass. The
     numbered rows are written once to the shared folder, and both the detail
     lines and the voucher totals are read from that table.
     """
-    rows = posting_rows(spread(billing_text), rules, accounts)
+    rows = posting_rows(billing_text, rules, accounts)
     numbered = materialize(numbered_rows(rows, rules, accounts, partitions), "numbered")
     details = explode_details(numbered, rules, accounts)
     offsets = offset_journal_lines(voucher_totals(details))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.config import ENGINE, PROFILES, SCRIPT, JournalRules
+from ledgerflow.config import ENGINE, SCRIPT, JournalRules
 from ledgerflow.operators.accounts import accounts_from_table
 from ledgerflow.operators.checks import journal_invoice_summary, journal_voucher_findings
 from ledgerflow.operators.runs import latest_runs, resolved_settings, table_runs
@@ -45,21 +45,19 @@ def runs_with_profile(runs: DataFrame) -> DataFrame:
 
 
 def journals_by_profile(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> DataFrame:
-    """Journals of the chosen runs, each built under its own profile.
+    """Journals of the chosen runs, each built under its own profile, in one pass.
 
     ``chosen`` has one row per run with entity, period and resolved profile.
-    Billing rows are restricted to the chosen runs with a semi join, so the
-    rows of other runs are never cleaned or shuffled.
+    Billing rows are restricted to the chosen runs by a join with that run
+    table, which also gives every row its run's profile; the rules then
+    follow each row's profile, so runs of both rule sets share every stage.
     """
     billing = read_billing_lines(spark, tables_dir)
     accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
-    parts = []
-    for name, rules in PROFILES.items():
-        runs = chosen.where(F.col("profile") == F.lit(name)).select("run_id", "entity", "period", "profile")
-        rows = billing.join(runs.select("run_id"), "run_id", "left_semi")
-        journal = build_journal(rows, rules, accounts)
-        parts.append(journal.join(runs, "run_id").select(*CLOSE_COLUMNS))
-    return parts[0].unionByName(parts[1])
+    runs = chosen.select("run_id", "entity", "period", "profile")
+    rows = billing.join(runs.select("run_id", "profile"), "run_id")
+    journal = build_journal(rows, None, accounts)
+    return journal.join(runs, "run_id").select(*CLOSE_COLUMNS)
 
 
 def monthly_close_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.config import ENGINE, PROFILES, SCRIPT
+from ledgerflow.config import ENGINE, SCRIPT
 from ledgerflow.functions.amounts import CENTS
 from ledgerflow.operators import reports
 from ledgerflow.operators.accounts import accounts_from_table
@@ -30,14 +30,9 @@ def details_for(spark: SparkSession, tables_dir: str, rules=ENGINE, billing: Dat
 
 def close_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail lines of the month-end journal: each chosen run under its own profile."""
-    chosen = monthly_close_runs(spark, tables_dir)
-    billing = read_billing_lines(spark, tables_dir)
-    parts = []
-    for name, rules in PROFILES.items():
-        runs = chosen.where(F.col("profile") == F.lit(name)).select("run_id", "entity", "period", "profile")
-        rows = billing.join(runs.select("run_id"), "run_id", "left_semi")
-        parts.append(details_for(spark, tables_dir, rules, rows).join(runs, "run_id"))
-    return parts[0].unionByName(parts[1])
+    chosen = monthly_close_runs(spark, tables_dir).select("run_id", "entity", "period", "profile")
+    rows = read_billing_lines(spark, tables_dir).join(chosen.select("run_id", "profile"), "run_id")
+    return details_for(spark, tables_dir, None, rows).drop("profile").join(chosen, "run_id")
 
 
 def amount_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,11 +27,11 @@ from ledgerflow.operators.sheets import (
 )
 from ledgerflow.operators.vouchers import build_journal
 from ledgerflow.plans.journals import write_journal
-from ledgerflow.sources.tables import read_billing_runs, read_gl_accounts, read_table
+from ledgerflow.sources.tables import read_billing_runs, read_gl_accounts, read_table, spread
 
 
 def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sheet_rows")
+    return spread(read_table(spark, tables_dir, "sheet_rows"))
 
 
 def _mapping(spark: SparkSession, tables_dir: str) -> DataFrame:

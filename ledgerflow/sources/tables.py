@@ -28,7 +28,7 @@ def billing_as_text(billing: DataFrame) -> DataFrame:
 
 def read_billing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed billing table of ``table`` runs, every value column as text."""
-    return billing_as_text(read_table(spark, tables_dir, "billing_lines"))
+    return billing_as_text(spread(read_table(spark, tables_dir, "billing_lines")))
 
 
 def read_billing_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -116,3 +116,17 @@ def test_journal_laws(spark, tables):
     assert journal.groupBy("run_id", "serial", "line_no").count().where("count > 1").count() == 0
     shuffled = build_journal(billing.repartition(5, "src_row").orderBy(F.rand(3)), ENGINE)
     assert rows_of(shuffled) == rows_of(journal)
+
+
+def test_monthly_close_follows_each_runs_profile(spark, tables):
+    from ledgerflow.plans.journals import journal_monthly_close_query, monthly_close_runs
+
+    chosen = {r.run_id: r for r in monthly_close_runs(spark, tables).collect()}
+    got = rows_of(journal_monthly_close_query(spark, tables).drop("entity", "period", "profile"))
+    expected = []
+    for name, rules in (("engine", ENGINE), ("script", SCRIPT)):
+        ids = [k for k, r in chosen.items() if r.profile == name]
+        journal = build_journal(read_billing_lines(spark, tables), rules).where(F.col("run_id").isin(ids))
+        expected += rows_of(journal)
+    assert got == sorted(expected, key=repr)
+    assert {r.profile for r in chosen.values()} == {"engine", "script"}
