@@ -176,3 +176,20 @@ def connected_employee_groups(billing_text: DataFrame, checkpoint) -> DataFrame:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select("workday_id", F.col("label").alias("group_id"), "group_size")
+
+
+def account_reconciliation(lines: DataFrame) -> DataFrame:
+    """Per run and account: billed lines and amounts of the kept rows against
+    what was posted, so that nothing is lost between billing and journal.
+
+    ``lines`` are the account lines of kept rows (posting or not) with
+    ``posted`` and, for posted lines, ``cents``.
+    """
+    return lines.groupBy("run_id", F.col("account").cast("int").alias("account")).agg(
+        F.count(F.lit(1)).alias("billed_lines"),
+        F.count_if("posted").alias("posted_lines"),
+        F.count_if(~F.col("posted") & (F.col("amount") != 0)).alias("skipped_lines"),
+        F.sum(F.when(F.col("posted"), F.abs("amount"))).alias("billed_amount"),
+        (-F.sum(F.when(F.col("posted"), F.col("cents")))).cast(CENTS).alias("posted_total"),
+    ).withColumn("rounding_gap", (F.col("posted_total") - F.col("billed_amount").cast("decimal(20,4)"))
+                 .cast("decimal(18,4)"))

@@ -151,3 +151,17 @@ def test_empty_run_reasons(spark):
     run_ids = spark.createDataFrame([("filtered",), ("tiny",), ("fine",), ("missing",)], "run_id string")
     got = {r.run_id: r.reason for r in empty_runs(run_ids, billing).collect()}
     assert got == {"filtered": "all_filtered", "tiny": "no_lines", "missing": "no_rows"}
+
+
+def test_reconciliation_agrees_with_the_journal(spark, tables, engine_journal):
+    posted = {(r.run_id, r.account): (r.n, r.t) for r in engine_journal.where("line_type = 'detail'").groupBy(
+        "run_id", "account").agg(F.count("*").alias("n"), (-F.sum("amount")).alias("t")).collect()}
+    got = reports.journal_reconciliation_query(spark, tables).collect()
+    for r in got:
+        n, t = posted.get((r.run_id, r.account), (0, None))
+        assert r.posted_lines == n
+        assert (r.posted_total if r.posted_lines else None) == t
+        assert r.billed_lines >= r.posted_lines + r.skipped_lines
+        if r.posted_lines:
+            assert abs(r.rounding_gap) <= 0.005 * r.posted_lines
+    assert {(r.run_id, r.account) for r in got if r.posted_lines} == set(posted)
