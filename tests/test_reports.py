@@ -165,3 +165,41 @@ def test_reconciliation_agrees_with_the_journal(spark, tables, engine_journal):
         if r.posted_lines:
             assert abs(r.rounding_gap) <= 0.005 * r.posted_lines
     assert {(r.run_id, r.account) for r in got if r.posted_lines} == set(posted)
+
+
+def test_invoice_groups_and_journal_order(spark, tables, engine_journal):
+    from ledgerflow.operators.layout import journal_order
+    from ledgerflow.plans.steps import invoice_groups_query
+
+    lines = {(r.run_id, r.invoice_no): r["count"] for r in engine_journal.where("line_type = 'detail'").groupBy(
+        "run_id", "invoice_no").count().collect()}
+    kept = clean_billing(read_billing_lines(spark, tables), ["workday_id", "classification", "billed_status",
+                                                             "invoice_no"]).where(keep_condition(ENGINE))
+    rows = {(r.run_id, r.invoice_no): r["count"] for r in kept.groupBy("run_id", "invoice_no").count().collect()}
+    groups = invoice_groups_query(spark, tables).collect()
+    assert {(g.run_id, g.invoice_no): (g.n_rows, g.n_lines) for g in groups} == {
+        k: (n, lines.get(k, 0)) for k, n in rows.items()}
+    for run_id in {g.run_id for g in groups}:
+        ordered = sorted((g for g in groups if g.run_id == run_id), key=lambda g: g.invoice_rank)
+        assert [g.invoice_rank for g in ordered] == list(range(1, len(ordered) + 1))
+        names = [g.invoice_no for g in ordered]
+        assert names == sorted(names, key=lambda s: s.encode("utf-8"))
+
+    order = journal_order(engine_journal).collect()
+    by_run = defaultdict(list)
+    for r in order:
+        by_run[r.run_id].append(r)
+    for run_rows in by_run.values():
+        run_rows.sort(key=lambda r: r.journal_pos)
+        assert [r.journal_pos for r in run_rows] == list(range(1, len(run_rows) + 1))
+        expected, serial = [], 0
+        for r in run_rows:
+            if r.line_type == "offset":
+                serial += 1
+                assert r.serial == serial and r.line_no == 0
+            elif r.line_type == "detail":
+                assert r.serial == serial and r.line_no == (expected[-1].line_no + 1 if expected[-1].serial else 0)
+            else:
+                assert r.serial is None and expected[-1].line_type == "detail"
+            expected.append(r)
+        assert run_rows[-1].line_type == "spacer"
