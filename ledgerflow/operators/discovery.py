@@ -30,7 +30,7 @@ FIELD_ALIASES: dict[str, tuple[str, ...]] = {
     "billed_status": ("billedstatus", "status", "billingstatus", "billed"),
     "ic_code": ("iccode", "ic", "intercompanycode", "intercompany"),
     "invoice_no": ("invoiceno", "invoicenumber", "invoice", "invno", "documentnumber"),
-    "emp_no_ref": ("empref", "empnoref", "employeeref", "employeereference", "empno", "empnumber"),
+    "emp_no_ref": ("empref", "empnoref", "employeeref", "employeereference", "empnumberref"),
     "cap_center_ref": ("ccref", "capabilitycenterref", "capcenterref", "centreref", "capabilitycenter"),
 }
 
@@ -50,6 +50,10 @@ FIELD_VALUES: dict[str, str] = {
 HEADER_WEIGHT = 1.0
 VALUE_WEIGHT = 1.0
 MIN_SCORE = 0.5
+# When a header repeats within a sheet, the reference fields (which repeat
+# an earlier field's header) lean to later copies and the others to the first.
+REPEAT_BONUS = 0.25
+REFERENCE_FIELDS = ("emp_no_ref", "cap_center_ref")
 
 
 def normalized_header(header: Column) -> Column:
@@ -66,24 +70,34 @@ def _header_score(norm: Column, field: str) -> Column:
 
 def column_profiles(sheets: DataFrame) -> DataFrame:
     """Per sheet column: header, normalized header and the share of the first
-    data values that look like each field."""
+    non-empty data values that look like each field."""
     headers = header_cells(sheets).select("run_id", F.col("pos").cast("int").alias("pos"), "header")
     sample = sheets.where(F.col("src_row").between(FIRST_DATA_ROW, FIRST_DATA_ROW + SAMPLE_ROWS - 1))
     cells = sample.select("run_id", F.posexplode("cells").alias("pos", "value")).select(
         "run_id", F.col("pos").cast("int").alias("pos"), clean_text("value").alias("value"))
     shares = cells.groupBy("run_id", "pos").agg(*[
-        F.avg(F.col("value").rlike(pattern).cast("double")).alias(f"v_{field}")
+        F.avg(F.when(F.col("value") != F.lit(""), F.col("value").rlike(pattern).cast("double"))).alias(f"v_{field}")
         for field, pattern in FIELD_VALUES.items()])
-    return headers.join(shares, ["run_id", "pos"], "left").withColumn("norm", normalized_header(F.col("header")))
+    out = headers.join(shares, ["run_id", "pos"], "left").withColumn("norm", normalized_header(F.col("header")))
+    same = Window.partitionBy("run_id", "norm")
+    return out.withColumn("copies", F.count(F.lit(1)).over(same)).withColumn(
+        "copy", F.row_number().over(same.orderBy("pos")) - F.lit(1))
 
 
 def column_matches(sheets: DataFrame) -> DataFrame:
     """Per sheet: the position found for each field, with its score and header."""
     profiles = column_profiles(sheets)
+    repeated = (F.col("copies") > 1) & (F.col("norm") != F.lit(""))
+
+    def repeat_bonus(field: str) -> Column:
+        prefers = F.col("copy") > 0 if field in REFERENCE_FIELDS else F.col("copy") == 0
+        return F.when(repeated & prefers, F.lit(REPEAT_BONUS)).otherwise(F.lit(0.0))
+
     items = [
         F.struct(F.lit(field).alias("field"),
                  (F.lit(HEADER_WEIGHT) * _header_score(F.col("norm"), field)
-                  + F.lit(VALUE_WEIGHT) * F.coalesce(F.col(f"v_{field}"), F.lit(0.0))).alias("score"))
+                  + F.lit(VALUE_WEIGHT) * F.coalesce(F.col(f"v_{field}"), F.lit(0.0))
+                  + repeat_bonus(field)).alias("score"))
         for field in MAPPED_FIELDS
     ]
     scores = profiles.select("run_id", "pos", "header", F.inline(F.array(*items)))

@@ -46,7 +46,11 @@ def spread(df: DataFrame) -> DataFrame:
     shuffle of its rows lets cleaning and parsing use every core. Inputs
     already split into enough partitions are returned unchanged.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the input as it is
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df

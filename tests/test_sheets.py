@@ -125,3 +125,31 @@ def test_derived_amounts_and_posting(spark):
     # Unbilled rows post on narrow sheets; the 91-wide sheet reads amounts
     # directly and drops the row as Unbilled; 42, 88 are layout errors.
     assert offsets == {"W85": ("356.00", "", ""), "W43": ("356.00", "UNKNOWN", "")}
+
+
+def test_column_match_and_classifier_find_the_fields(spark, tables):
+    from ledgerflow.config import STANDARD_POSITIONS
+    from ledgerflow.operators.discovery import learned_roles
+    from ledgerflow.plans.sheets import _mapping, _sheets, column_match_query
+
+    mapping = {r.run_id: r.asDict() for r in _mapping(spark, tables).collect()}
+    sheets = _sheets(spark, tables)
+    widths = {r.run_id: r.width for r in sheets.where("src_row = 3").selectExpr("run_id", "size(cells) width")
+              .collect()}
+    found = {}
+    for r in column_match_query(spark, tables).collect():
+        found.setdefault(r.run_id, {})[r.field] = r.pos
+    moved = []
+    for run_id, m in mapping.items():
+        truth = {f: m[f] for f in STANDARD_POSITIONS if m[f] is not None and m[f] < widths[run_id]}
+        got = found.get(run_id, {})
+        assert {f: got.get(f) for f in truth} == truth, run_id
+        if any(m[f] != p for f, p in STANDARD_POSITIONS.items()):
+            moved.append((run_id, truth))
+    assert moved
+    learned = {}
+    for r in learned_roles(sheets).collect():
+        learned.setdefault(r.run_id, {})[r.field] = r.pos
+    for run_id, truth in moved:
+        hits = sum(learned.get(run_id, {}).get(f) == p for f, p in truth.items())
+        assert hits >= len(truth) - 1, (run_id, learned.get(run_id), truth)
