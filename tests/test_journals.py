@@ -130,3 +130,29 @@ def test_monthly_close_follows_each_runs_profile(spark, tables):
         expected += rows_of(journal)
     assert got == sorted(expected, key=repr)
     assert {r.profile for r in chosen.values()} == {"engine", "script"}
+
+
+def test_hot_invoice_spread_over_blocks_matches_sql(spark):
+    import random
+
+    import duckdb
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        hot = rng.random() < 0.9
+        amounts = {c: (f"{rng.uniform(-500, 5000):.3f}" if rng.random() < 0.8 else rng.choice(["0", "tbd", ""]))
+                   for c in BILLING_VALUE_COLUMNS[-6:]}
+        rows.append(dict(run_id="R1", src_row=4 + i, workday_id=f"W{rng.randint(0, 400)}",
+                         classification="Billable", billed_status="Billed", ic_code=f"IC{rng.randint(0, 3)}",
+                         invoice_no="INV-HOT" if hot else f"INV-{rng.randint(0, 30)}",
+                         emp_no_ref=f"E{rng.randint(0, 50)}", cap_center_ref="R-1", **amounts))
+    rows += rows[:40]  # exact repeats of the first rows
+    billing = billing_rows(spark, rows)
+    got = rows_of(build_journal(billing, ENGINE, partitions=6))
+    con = duckdb.connect()
+    pdf = billing.toPandas()
+    con.register("billing_lines", pdf)
+    assert got == sql_rows(con, ENGINE_JOURNAL_SQL)
+    hot = [r for r in got if r[4] == "INV-HOT" and r[3] == "offset"]
+    assert len(hot) > 5
