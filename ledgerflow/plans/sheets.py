@@ -176,3 +176,28 @@ def column_role_classifier_query(spark: SparkSession, tables_dir: str) -> DataFr
     from ledgerflow.operators.discovery import learned_roles
 
     return learned_roles(_sheets(spark, tables_dir))
+
+
+def workbook_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Workbook runs held back or posted on fallback positions, with the reason.
+
+    One row per workbook run whose sheet has a layout error (its data rows
+    post nothing) or whose requested discovery reply was rejected (its rows
+    post on the standard layout instead): the sheet width and layout, the
+    reply outcome, the data rows, and how many of them were withheld.
+    """
+    sheets = _sheets(spark, tables_dir)
+    audit = reply_audit(read_billing_runs(spark, tables_dir), read_table(spark, tables_dir, "mapping_replies"),
+                        sheets).select("run_id", "outcome")
+    layouts = sheet_layouts(sheets)
+    counts = data_rows(sheets).groupBy("run_id").agg(F.count(F.lit(1)).alias("data_rows"))
+    out = audit.join(layouts, "run_id", "left").join(counts, "run_id", "left").fillna(0, ["data_rows"])
+    error = F.coalesce(F.col("layout") == F.lit("error"), F.lit(True))
+    rejected = F.col("outcome").isin("not_json", "missing_field", "bad_position", "no_reply")
+    reason = (F.when(error & rejected, F.lit("layout_error_and_reply_rejected"))
+              .when(error, F.lit("layout_error")).when(rejected, F.lit("reply_rejected")))
+    return out.select(
+        "run_id", "width", "layout", F.col("outcome").alias("reply_outcome"), reason.alias("reason"),
+        F.col("data_rows").cast("long"),
+        F.when(error, F.col("data_rows")).otherwise(F.lit(0)).cast("long").alias("withheld_rows"),
+    ).where(F.col("reason").isNotNull())

@@ -153,3 +153,14 @@ def test_column_match_and_classifier_find_the_fields(spark, tables):
     for run_id, truth in moved:
         hits = sum(learned.get(run_id, {}).get(f) == p for f, p in truth.items())
         assert hits >= len(truth) - 1, (run_id, learned.get(run_id), truth)
+
+
+def test_quarantine_report(spark, tables):
+    from ledgerflow.plans.sheets import _sheets, sheet_layouts, workbook_quarantine_query
+
+    got = {r.run_id: r for r in workbook_quarantine_query(spark, tables).collect()}
+    errors = {r.run_id for r in sheet_layouts(_sheets(spark, tables)).collect() if r.layout == "error"}
+    assert errors and errors <= set(got)
+    for run_id, r in got.items():
+        assert (r.withheld_rows == r.data_rows) == (run_id in errors) or r.data_rows == 0
+        assert r.reason in ("layout_error", "reply_rejected", "layout_error_and_reply_rejected")
