@@ -203,3 +203,29 @@ def test_invoice_groups_and_journal_order(spark, tables, engine_journal):
                 assert r.serial is None and expected[-1].line_type == "detail"
             expected.append(r)
         assert run_rows[-1].line_type == "spacer"
+
+
+def test_upload_table_round_trips_through_csv(spark, small_tables):
+    import tempfile
+
+    from ledgerflow.config import UPLOAD_COLUMNS
+    from ledgerflow.operators.runs import resolved_settings
+    from ledgerflow.plans.uploads import upload_table
+
+    journal = materialize(journal_for(spark, small_tables, ENGINE), "journal")
+    table = upload_table(journal, resolved_settings(read_billing_runs(spark, small_tables)))
+    assert table.columns == ["run_id", "journal_pos", *UPLOAD_COLUMNS]
+    rows = table.collect()
+    assert len(rows) == journal.count() + journal.where("line_type = 'offset'").count()
+    sums = defaultdict(int)
+    for r in rows:
+        if r["Posting Key"] is None:
+            assert all(r[c] is None for c in UPLOAD_COLUMNS)
+        else:
+            sums[r.run_id] += r["Amount"]
+            assert r["Assignment Number (20)"] == r["Reference.1"]
+    assert set(sums.values()) == {0}
+    folder = tempfile.mkdtemp(prefix="upload-csv-")
+    table.write.mode("overwrite").option("header", True).csv(folder + "/t")
+    back = spark.read.option("header", True).csv(folder + "/t")
+    assert back.columns == table.columns and back.count() == len(rows)
