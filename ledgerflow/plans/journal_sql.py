@@ -74,8 +74,13 @@ def _lines_sql(source: str) -> str:
     return " UNION ALL ".join(parts)
 
 
-def journal_sql(profile: str = "engine", source: str = "billing_lines") -> str:
-    """The whole journal of every run under one rule set."""
+def journal_with(profile: str = "engine", source: str = "billing_lines") -> str:
+    """The stages of a journal as a WITH clause.
+
+    Stages: ``r`` kept rows with ``sort_key`` and ``row_rank``, ``ic`` invoice
+    IC codes, ``d`` posted detail lines with cents, ``b`` numbered lines with
+    batch and line_no, ``v`` voucher totals, ``s`` vouchers with serials.
+    """
     engine = profile == "engine"
     keep = ENGINE_KEEP if engine else SCRIPT_KEEP
     ref3 = (
@@ -85,7 +90,6 @@ def journal_sql(profile: str = "engine", source: str = "billing_lines") -> str:
     sort_key = "workday_id" if engine else "emp_no_ref"
     skip = "WHERE abs(amount) >= 0.01" if engine else ""
     cents = HALF_UP_SQL if engine else BINARY_SQL
-    ref1 = "ic.invoice_ic_code" if engine else "b.ic_code"
     n = DETAILS_PER_VOUCHER
     return f"""
 WITH c AS ({clean_billing_sql(source)}),
@@ -101,9 +105,16 @@ n AS (SELECT *, row_number() OVER (PARTITION BY run_id, invoice_no ORDER BY row_
       FROM d),
 b AS (SELECT *, CAST((line_seq - 1) // {n} AS INTEGER) AS batch,
              CAST((line_seq - 1) % {n} + 1 AS INTEGER) AS line_no FROM n),
-v AS (SELECT run_id, invoice_no, batch, CAST(-sum(cents) AS DECIMAL(18,2)) AS total FROM b
-      GROUP BY run_id, invoice_no, batch),
+v AS (SELECT run_id, invoice_no, batch, CAST(-sum(cents) AS DECIMAL(18,2)) AS total, count(*) AS detail_count
+      FROM b GROUP BY run_id, invoice_no, batch),
 s AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY invoice_no, batch) AS serial FROM v)
+"""
+
+
+def journal_sql(profile: str = "engine", source: str = "billing_lines") -> str:
+    """The whole journal of every run under one rule set."""
+    ref1 = "ic.invoice_ic_code" if profile == "engine" else "b.ic_code"
+    return journal_with(profile, source) + f"""
 SELECT b.run_id, CAST(s.serial AS BIGINT) AS serial, b.line_no, 'detail' AS line_type, b.invoice_no,
        '50' AS posting_key, CAST(b.account AS INTEGER) AS account, b.cents AS amount,
        {ref1} AS ref_key_1, b.cap_center_ref AS ref_key_2, b.emp_no_ref AS ref_key_3,
@@ -118,3 +129,93 @@ FROM s JOIN ic USING (run_id, invoice_no)
 
 ENGINE_JOURNAL_SQL = journal_sql("engine")
 SCRIPT_JOURNAL_SQL = journal_sql("script")
+
+_ENGINE = journal_with("engine")
+
+BATCH_SPLIT_SQL = _ENGINE + """
+SELECT run_id, invoice_no, CAST(line_seq AS BIGINT) AS line_seq, batch, line_no, CAST(src_row AS BIGINT) AS src_row,
+       CAST(gl_pos AS INTEGER) AS gl_pos FROM b
+"""
+VOUCHER_TOTALS_SQL = _ENGINE + "SELECT run_id, invoice_no, batch, detail_count, total FROM v"
+VOUCHER_SERIALS_SQL = _ENGINE + "SELECT run_id, CAST(serial AS BIGINT) AS serial, invoice_no, batch FROM s"
+ATTACH_SERIAL_SQL = _ENGINE + """
+SELECT b.run_id, CAST(s.serial AS BIGINT) AS serial, b.line_no, CAST(b.src_row AS BIGINT) AS src_row,
+       CAST(b.gl_pos AS INTEGER) AS gl_pos, CAST(b.account AS INTEGER) AS account, b.cents AS amount
+FROM b JOIN s USING (run_id, invoice_no, batch)
+"""
+OFFSET_LINES_SQL = _ENGINE + f"""
+SELECT s.run_id, CAST(s.serial AS BIGINT) AS serial, 0 AS line_no, s.invoice_no, '40' AS posting_key,
+       {OFFSET_ACCOUNT} AS account, s.total AS amount, ic.invoice_ic_code AS ref_key_1,
+       CAST(NULL AS VARCHAR) AS ref_key_2, CAST(NULL AS VARCHAR) AS ref_key_3
+FROM s JOIN ic USING (run_id, invoice_no)
+"""
+DETAIL_LINES_SQL = _ENGINE + """
+SELECT d.run_id, CAST(d.src_row AS BIGINT) AS src_row, CAST(d.gl_pos AS INTEGER) AS gl_pos, d.invoice_no,
+       CAST(d.account AS INTEGER) AS account, d.cents AS amount, '50' AS posting_key,
+       ic.invoice_ic_code AS ref_key_1, d.cap_center_ref AS ref_key_2, d.emp_no_ref AS ref_key_3
+FROM d JOIN ic USING (run_id, invoice_no)
+"""
+INVOICE_GROUPS_SQL = _ENGINE + """
+, g AS (SELECT run_id, invoice_no, count(*) AS n_rows FROM r GROUP BY run_id, invoice_no),
+  dl AS (SELECT run_id, invoice_no, count(*) AS n_lines FROM d GROUP BY run_id, invoice_no)
+SELECT g.run_id, g.invoice_no, row_number() OVER (PARTITION BY g.run_id ORDER BY g.invoice_no) AS invoice_rank,
+       g.n_rows, coalesce(dl.n_lines, 0) AS n_lines
+FROM g LEFT JOIN dl USING (run_id, invoice_no)
+"""
+VOUCHER_SIZE_PROFILE_SQL = _ENGINE + f"""
+SELECT run_id, count(*) AS vouchers, count(*) FILTER (WHERE detail_count = {DETAILS_PER_VOUCHER}) AS full_vouchers,
+       min(detail_count) AS min_lines, max(detail_count) AS max_lines, sum(detail_count) AS detail_lines
+FROM v GROUP BY run_id
+"""
+TOP_INVOICES_SQL = _ENGINE + """
+, t AS (SELECT count(*) AS total FROM d)
+SELECT run_id, invoice_no, count(*) / any_value(t.total) AS share
+FROM d, t GROUP BY run_id, invoice_no HAVING count(*) / any_value(t.total) >= 0.01
+"""
+IC_CODE_CONFLICTS_SQL = _ENGINE + """
+SELECT r.run_id, r.invoice_no, list(DISTINCT r.ic_code ORDER BY r.ic_code) AS codes,
+       any_value(ic.invoice_ic_code) AS chosen, count(*) AS n_rows
+FROM r JOIN ic USING (run_id, invoice_no) GROUP BY r.run_id, r.invoice_no HAVING count(DISTINCT r.ic_code) >= 2
+"""
+
+_PROFILE_TOTALS = """
+SELECT run_id, invoice_no, sum(amount) AS total FROM ({journal}) WHERE line_type = 'offset'
+GROUP BY run_id, invoice_no
+"""
+PROFILE_DIFF_SQL = f"""
+WITH e AS ({_PROFILE_TOTALS.format(journal=journal_sql("engine"))}),
+sc AS ({_PROFILE_TOTALS.format(journal=journal_sql("script"))}),
+j AS (SELECT run_id, invoice_no, coalesce(e.total, 0) AS engine_total, coalesce(sc.total, 0) AS script_total
+      FROM e FULL OUTER JOIN sc USING (run_id, invoice_no))
+SELECT run_id, invoice_no, CAST(engine_total AS DECIMAL(18,2)) AS engine_total,
+       CAST(script_total AS DECIMAL(18,2)) AS script_total,
+       CAST(engine_total - script_total AS DECIMAL(18,2)) AS difference
+FROM j WHERE engine_total <> script_total
+"""
+
+CHOSEN_RUNS_SQL = """
+SELECT run_id, entity, period, coalesce(profile, 'engine') AS profile FROM (
+  SELECT *, row_number() OVER (PARTITION BY entity, period ORDER BY version DESC, received_at DESC, run_id DESC) AS k
+  FROM billing_runs WHERE source_kind = 'table') WHERE k = 1
+"""
+
+
+def _close_part(profile: str) -> str:
+    source = (f"(SELECT * FROM billing_lines WHERE run_id IN (SELECT run_id FROM ({CHOSEN_RUNS_SQL}) "
+              f"WHERE profile = '{profile}'))")
+    return journal_sql(profile, source)
+
+
+MONTHLY_CLOSE_SQL = f"""
+SELECT c.entity, c.period, c.profile, j.*
+FROM (SELECT * FROM ({_close_part("engine")}) UNION ALL SELECT * FROM ({_close_part("script")})) j
+JOIN ({CHOSEN_RUNS_SQL}) c USING (run_id)
+"""
+GL_ACCOUNT_TOTALS_SQL = f"""
+SELECT period, entity, account, CAST(sum(amount) AS DECIMAL(18,2)) AS amount_total, count(*) AS detail_lines
+FROM ({MONTHLY_CLOSE_SQL}) WHERE line_type = 'detail' GROUP BY period, entity, account
+"""
+COST_BY_CAPABILITY_CENTER_SQL = f"""
+SELECT period, ref_key_2, account, CAST(sum(amount) AS DECIMAL(18,2)) AS amount_total, count(*) AS detail_lines
+FROM ({MONTHLY_CLOSE_SQL}) WHERE line_type = 'detail' GROUP BY period, ref_key_2, account
+"""

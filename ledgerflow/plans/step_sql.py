@@ -112,3 +112,26 @@ SELECT r.run_id, CASE WHEN s.run_id IS NULL THEN 'no_rows' WHEN s.kept = 0 THEN
 FROM billing_runs r LEFT JOIN stats s USING (run_id)
 WHERE r.source_kind = 'table' AND (s.run_id IS NULL OR s.kept = 0 OR s.lines = 0)
 """
+
+UNPARSABLE_AMOUNTS_SQL = " UNION ALL ".join(
+    f"SELECT run_id, {code} AS account, {col} AS clean_text, count(*) AS occurrences "
+    f"FROM ({CLEAN_BILLING_SQL}) WHERE {ENGINE_KEEP} AND {col} <> '' AND NOT {parsed_sql(col)} "
+    f"GROUP BY run_id, {col}"
+    for pos, col, code, *_ in GL_ACCOUNTS
+)
+
+TOTAL_BILLABLE_CHECK_SQL = f"""
+SELECT run_id, src_row, amount_sum, total_billable, amount_sum - total_billable AS difference FROM (
+  SELECT run_id, src_row, """ + " + ".join(amount_sql(col) for _, col, *_ in GL_ACCOUNTS) + f""" AS amount_sum,
+         {amount_sql('total_billable')} AS total_billable
+  FROM ({CLEAN_BILLING_SQL}) WHERE {ENGINE_KEEP})
+WHERE abs(amount_sum - total_billable) >= 0.01
+"""
+
+_VALUES = ", ".join(BILLING_VALUE_COLUMNS)
+DUPLICATE_CHARGES_SQL = f"""
+SELECT run_id, min(src_row) AS first_src_row, workday_id, invoice_no, count(*) AS n_rows,
+       list(src_row ORDER BY src_row) AS src_rows
+FROM ({CLEAN_BILLING_SQL}) WHERE {ENGINE_KEEP}
+GROUP BY run_id, {_VALUES} HAVING count(*) >= 2
+"""
