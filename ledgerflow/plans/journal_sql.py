@@ -67,7 +67,7 @@ SCRIPT_KEEP = (
 
 def _lines_sql(source: str) -> str:
     parts = [
-        f"SELECT run_id, src_row, row_rank, invoice_no, sort_key, ic_code, cap_center_ref, emp_no_ref, "
+        f"SELECT run_id, src_row, row_rank, invoice_no, sort_key, workday_id, ic_code, cap_center_ref, emp_no_ref, "
         f"{a[0]} AS gl_pos, {a[2]} AS account, {a[1]} AS amount FROM {source}"
         for a in GL_ACCOUNTS
     ]
@@ -219,3 +219,64 @@ COST_BY_CAPABILITY_CENTER_SQL = f"""
 SELECT period, ref_key_2, account, CAST(sum(amount) AS DECIMAL(18,2)) AS amount_total, count(*) AS detail_lines
 FROM ({MONTHLY_CLOSE_SQL}) WHERE line_type = 'detail' GROUP BY period, ref_key_2, account
 """
+
+
+def _close_details(profile: str) -> str:
+    source = (f"(SELECT * FROM billing_lines WHERE run_id IN (SELECT run_id FROM ({CHOSEN_RUNS_SQL}) "
+              f"WHERE profile = '{profile}'))")
+    return journal_with(profile, source) + "SELECT run_id, workday_id, account, cents FROM d"
+
+
+EMPLOYEE_PERIOD_COSTS_SQL = f"""
+SELECT c.period, d.workday_id, CAST(d.account AS INTEGER) AS account,
+       CAST(sum(d.cents) AS DECIMAL(18,2)) AS amount_total, count(*) AS detail_lines
+FROM (SELECT * FROM ({_close_details("engine")}) UNION ALL SELECT * FROM ({_close_details("script")})) d
+JOIN ({CHOSEN_RUNS_SQL}) c USING (run_id)
+GROUP BY c.period, d.workday_id, d.account
+"""
+
+_ALL_RUNS_SQL = """
+SELECT run_id, entity, period, coalesce(profile, 'engine') AS profile FROM billing_runs WHERE source_kind = 'table'
+"""
+
+
+def _runs_part(profile: str) -> str:
+    source = (f"(SELECT * FROM billing_lines WHERE run_id IN (SELECT run_id FROM ({_ALL_RUNS_SQL}) "
+              f"WHERE profile = '{profile}'))")
+    return journal_sql(profile, source)
+
+
+ALL_RUNS_JOURNAL_SQL = f"""
+SELECT c.entity, c.period, c.profile, j.*
+FROM (SELECT * FROM ({_runs_part("engine")}) UNION ALL SELECT * FROM ({_runs_part("script")})) j
+JOIN ({_ALL_RUNS_SQL}) c USING (run_id)
+"""
+
+RESUBMISSION_DIFF_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY entity, period ORDER BY version DESC, received_at DESC, run_id DESC) AS k
+  FROM billing_runs WHERE source_kind = 'table'),
+pairs AS (SELECT entity, period, max(CASE WHEN k = 1 THEN run_id END) AS latest_run,
+                 max(CASE WHEN k = 2 THEN run_id END) AS previous_run
+          FROM ranked WHERE k <= 2 GROUP BY entity, period HAVING count(*) = 2),
+t AS (SELECT run_id, invoice_no, sum(amount) AS total FROM ({ENGINE_JOURNAL_SQL}) WHERE line_type = 'offset'
+      GROUP BY run_id, invoice_no),
+lt AS (SELECT p.entity, p.period, t.invoice_no, t.total FROM pairs p JOIN t ON t.run_id = p.latest_run),
+pt AS (SELECT p.entity, p.period, t.invoice_no, t.total FROM pairs p JOIN t ON t.run_id = p.previous_run),
+j AS (SELECT entity, period, invoice_no, coalesce(lt.total, 0) AS latest_total, coalesce(pt.total, 0) AS previous_total
+      FROM lt FULL OUTER JOIN pt USING (entity, period, invoice_no))
+SELECT j.entity, j.period, j.invoice_no, p.latest_run, p.previous_run,
+       CAST(j.latest_total AS DECIMAL(18,2)) AS latest_total, CAST(j.previous_total AS DECIMAL(18,2)) AS previous_total,
+       CAST(j.latest_total - j.previous_total AS DECIMAL(18,2)) AS change
+FROM j JOIN pairs p USING (entity, period)
+"""
+
+JOURNAL_ORDER_SQL = f"""
+WITH j AS ({ENGINE_JOURNAL_SQL}),
+rows AS (SELECT run_id, line_type, serial, line_no, serial AS o1, line_no AS o2 FROM j
+         UNION ALL
+         SELECT run_id, 'spacer', CAST(NULL AS BIGINT), CAST(NULL AS INTEGER), serial, 1000000 FROM j
+         WHERE line_type = 'offset')
+SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY o1, o2) AS journal_pos, line_type, serial, line_no
+FROM rows
+"""

@@ -135,3 +135,34 @@ SELECT run_id, min(src_row) AS first_src_row, workday_id, invoice_no, count(*) A
 FROM ({CLEAN_BILLING_SQL}) WHERE {ENGINE_KEEP}
 GROUP BY run_id, {_VALUES} HAVING count(*) >= 2
 """
+
+STAGE_COUNTS_SQL = f"""
+WITH c AS ({CLEAN_BILLING_SQL}),
+per_row AS (
+  SELECT run_id, invoice_no, workday_id = '' AS blank_id, {ENGINE_KEEP} AS kept,
+         """ + " + ".join(f"CAST(abs({amount_sql(col)}) >= 0.01 AS INTEGER)" for _, col, *_ in GL_ACCOUNTS) + """ AS lines,
+         """ + " + ".join(f"CAST({amount_sql(col)} < 0 AS INTEGER)" for _, col, *_ in GL_ACCOUNTS) + """ AS negative,
+         """ + " + ".join(f"CAST({col} <> '' AND NOT {parsed_sql(col)} AS INTEGER)" for _, col, *_ in GL_ACCOUNTS) + f"""
+         AS unparsable
+  FROM c),
+inv AS (SELECT run_id, invoice_no, count(*) AS rows, count(*) FILTER (WHERE blank_id) AS blank,
+               count(*) FILTER (WHERE kept) AS kept,
+               sum(CASE WHEN kept THEN lines ELSE 0 END) AS lines,
+               sum(CASE WHEN kept THEN negative ELSE 0 END) AS negative,
+               sum(CASE WHEN kept THEN unparsable ELSE 0 END) AS unparsable
+        FROM per_row GROUP BY run_id, invoice_no),
+per_run AS (SELECT run_id, sum(rows) AS rows_loaded, sum(blank) AS rows_blank_id, sum(kept) AS rows_kept,
+                   count(*) FILTER (WHERE kept > 0) AS invoices, sum(lines) AS detail_lines,
+                   sum((lines + 997) // 998) AS vouchers, sum(negative) AS negative_amounts,
+                   sum(unparsable) AS unparsable_amounts
+            FROM inv GROUP BY run_id)
+SELECT r.run_id, CAST(coalesce(rows_loaded, 0) AS BIGINT) AS rows_loaded,
+       CAST(coalesce(rows_blank_id, 0) AS BIGINT) AS rows_blank_id,
+       CAST(coalesce(rows_loaded, 0) - coalesce(rows_blank_id, 0) - coalesce(rows_kept, 0) AS BIGINT) AS rows_filtered,
+       CAST(coalesce(rows_kept, 0) AS BIGINT) AS rows_kept, CAST(coalesce(invoices, 0) AS BIGINT) AS invoices,
+       CAST(coalesce(detail_lines, 0) AS BIGINT) AS detail_lines, CAST(coalesce(vouchers, 0) AS BIGINT) AS vouchers,
+       CAST(coalesce(negative_amounts, 0) AS BIGINT) AS negative_amounts,
+       CAST(coalesce(unparsable_amounts, 0) AS BIGINT) AS unparsable_amounts,
+       CAST(coalesce(detail_lines, 0) + 2 * coalesce(vouchers, 0) AS BIGINT) AS journal_rows
+FROM billing_runs r LEFT JOIN per_run USING (run_id) WHERE r.source_kind = 'table'
+"""
