@@ -178,6 +178,11 @@ def connected_employee_groups(billing_text: DataFrame, checkpoint) -> DataFrame:
     return labels.join(sizes, "label").select("workday_id", F.col("label").alias("group_id"), "group_size")
 
 
+# Unrounded amounts are summed exactly as decimals with six places, taken from
+# each amount's shortest decimal form, so the sum does not depend on order.
+BILLED = "decimal(24,6)"
+
+
 def account_reconciliation(lines: DataFrame) -> DataFrame:
     """Per run and account: billed lines and amounts of the kept rows against
     what was posted, so that nothing is lost between billing and journal.
@@ -189,7 +194,6 @@ def account_reconciliation(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("billed_lines"),
         F.count_if("posted").alias("posted_lines"),
         F.count_if(~F.col("posted") & (F.col("amount") != 0)).alias("skipped_lines"),
-        F.sum(F.when(F.col("posted"), F.abs("amount"))).alias("billed_amount"),
+        F.sum(F.when(F.col("posted"), F.abs("amount").cast(BILLED))).cast(BILLED).alias("billed_amount"),
         (-F.sum(F.when(F.col("posted"), F.col("cents")))).cast(CENTS).alias("posted_total"),
-    ).withColumn("rounding_gap", (F.col("posted_total") - F.col("billed_amount").cast("decimal(20,4)"))
-                 .cast("decimal(18,4)"))
+    ).withColumn("rounding_gap", (F.col("posted_total") - F.col("billed_amount")).cast(BILLED))

@@ -280,3 +280,88 @@ rows AS (SELECT run_id, line_type, serial, line_no, serial AS o1, line_no AS o2
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY o1, o2) AS journal_pos, line_type, serial, line_no
 FROM rows
 """
+
+RECONCILIATION_SQL = journal_with("engine") + """
+SELECT run_id, CAST(account AS INTEGER) AS account, count(*) AS billed_lines,
+       count(*) FILTER (WHERE abs(amount) >= 0.01) AS posted_lines,
+       count(*) FILTER (WHERE abs(amount) < 0.01 AND amount <> 0) AS skipped_lines,
+       CAST(sum(CASE WHEN abs(amount) >= 0.01 THEN CAST(CAST(abs(amount) AS VARCHAR) AS DECIMAL(24,6)) END)
+            AS DECIMAL(24,6)) AS billed_amount,
+       CAST(sum(CASE WHEN abs(amount) >= 0.01 THEN -(""" + HALF_UP_SQL + """) END) AS DECIMAL(18,2)) AS posted_total,
+       CAST(CAST(sum(CASE WHEN abs(amount) >= 0.01 THEN -(""" + HALF_UP_SQL + """) END) AS DECIMAL(18,2))
+            - sum(CASE WHEN abs(amount) >= 0.01 THEN CAST(CAST(abs(amount) AS VARCHAR) AS DECIMAL(24,6)) END)
+            AS DECIMAL(24,6)) AS rounding_gap
+FROM l GROUP BY run_id, account
+"""
+
+_SETTINGS = """
+SELECT run_id, coalesce(month_end_date, '28022026') AS month_end_date, coalesce(doc_type, 'SA') AS doc_type,
+       coalesce(company_code, 6000) AS company_code, coalesce(currency, 'INR') AS currency,
+       coalesce(cost_center, '682490C510') AS cost_center, coalesce(profit_center, '682490C5') AS profit_center,
+       'Revenue Reclass ' || coalesce(month_label, 'Feb''26') AS header_text
+FROM billing_runs
+"""
+
+UPLOAD_COLUMNS_SQL = f"""
+WITH j AS ({ENGINE_JOURNAL_SQL}), o AS ({JOURNAL_ORDER_SQL})
+SELECT o.run_id, o.journal_pos,
+       j.serial AS "Reference", CASE WHEN j.run_id IS NOT NULL THEN st.month_end_date END AS "Document Date",
+       CASE WHEN j.run_id IS NOT NULL THEN st.doc_type END AS "Document Type",
+       CASE WHEN j.run_id IS NOT NULL THEN st.company_code END AS "Company Code",
+       CASE WHEN j.run_id IS NOT NULL THEN st.month_end_date END AS "Posting Date",
+       j.invoice_no AS "Reference.1", CASE WHEN j.run_id IS NOT NULL THEN st.header_text END AS "Document Header Text",
+       CASE WHEN j.run_id IS NOT NULL THEN st.currency END AS "Currency", CAST(NULL AS VARCHAR) AS "Exchange rate",
+       j.amount AS "Amount", j.posting_key AS "Posting Key", j.account AS "Account",
+       CAST(NULL AS VARCHAR) AS "Special G/L ind.", CASE WHEN j.run_id IS NOT NULL THEN st.cost_center END
+       AS "Cost Center", CAST(NULL AS VARCHAR) AS "Internal Order",
+       CASE WHEN j.run_id IS NOT NULL THEN st.profit_center END AS "Profit Center",
+       CAST(NULL AS VARCHAR) AS "Business Area", j.invoice_no AS "Assignment Number (20)",
+       CASE WHEN j.run_id IS NOT NULL THEN st.header_text END AS "Item Text (50)", j.ref_key_1 AS "Ref Key 1",
+       j.ref_key_2 AS "Ref Key 2", j.ref_key_3 AS "Ref Key 3 (20)",
+       """ + ", ".join(f'CAST(NULL AS VARCHAR) AS "{c}"' for c in (
+    "Material", "Trading Partner", "Tax Code", "Withholding tax code",
+    "Withholding tax base amount in document currency", "Customer", "Contracts", "Revenue Period",
+    "Core Consultant", "Revenue Month", "Reversal Date", "LEDGER", "WT CODE1", "WT Amount")) + f""",
+       CASE WHEN j.run_id IS NOT NULL THEN st.month_end_date END AS "Inovice Receipt Date"
+FROM o LEFT JOIN j ON o.run_id = j.run_id AND o.serial = j.serial AND o.line_no = j.line_no
+JOIN ({_SETTINGS}) st ON st.run_id = o.run_id
+"""
+
+# File parts: greedy packing of whole vouchers (lines + spacer) into parts of
+# at most 1,048,572 journal rows, walked voucher by voucher per run.
+SHEET_LAYOUT_SQL = f"""
+WITH RECURSIVE
+o AS ({JOURNAL_ORDER_SQL}),
+v AS (SELECT run_id, serial, count(*) + 1 AS size,
+             row_number() OVER (PARTITION BY run_id ORDER BY serial) AS k
+      FROM ({ENGINE_JOURNAL_SQL}) GROUP BY run_id, serial),
+walk(run_id, k, serial, size, part, used, part_start, rows_before) AS (
+  SELECT run_id, k, serial, size, 1, size, 0, 0 FROM v WHERE k = 1
+  UNION ALL
+  SELECT v.run_id, v.k, v.serial, v.size,
+         CASE WHEN w.used + v.size > 1048572 THEN w.part + 1 ELSE w.part END,
+         CASE WHEN w.used + v.size > 1048572 THEN v.size ELSE w.used + v.size END,
+         CASE WHEN w.used + v.size > 1048572 THEN w.rows_before + w.size ELSE w.part_start END,
+         w.rows_before + w.size
+  FROM walk w JOIN v ON v.run_id = w.run_id AND v.k = w.k + 1),
+parts AS (SELECT run_id, part, min(part_start) AS part_start, max(rows_before + size) AS part_end
+          FROM walk GROUP BY run_id, part),
+body AS (
+  SELECT o.run_id, CAST(w.part AS INTEGER) AS file_part, 3 + o.journal_pos - w.part_start AS sheet_row,
+         o.line_type AS row_kind, o.serial, o.line_no, CAST(NULL AS VARCHAR) AS formula
+  FROM o JOIN walk w ON w.run_id = o.run_id
+   AND o.journal_pos > w.rows_before AND o.journal_pos <= w.rows_before + w.size),
+frame AS (
+  SELECT run_id, CAST(part AS INTEGER) AS file_part, r.sheet_row, r.row_kind, CAST(NULL AS BIGINT) AS serial,
+         CAST(NULL AS INTEGER) AS line_no,
+         CASE WHEN r.row_kind = 'formula'
+              THEN '=ROUND(SUM(J4:J' || CAST(3 + part_end - part_start - 1 AS VARCHAR) || '),2)' END AS formula
+  FROM parts, (SELECT 1 AS sheet_row, 'label' AS row_kind UNION ALL SELECT 2, 'blank' UNION ALL SELECT 3, 'names'
+               UNION ALL SELECT -1, 'formula') r0,
+       LATERAL (SELECT CASE WHEN r0.sheet_row = -1 THEN 3 + part_end - part_start + 1 ELSE r0.sheet_row END
+                       AS sheet_row, r0.row_kind) r)
+SELECT run_id, file_part, CAST(sheet_row AS BIGINT) AS sheet_row, row_kind, CAST(serial AS BIGINT) AS serial,
+       CAST(line_no AS INTEGER) AS line_no, formula FROM body
+UNION ALL
+SELECT run_id, file_part, CAST(sheet_row AS BIGINT), row_kind, serial, line_no, formula FROM frame
+"""

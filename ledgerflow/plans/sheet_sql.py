@@ -143,3 +143,17 @@ _WORKBOOK_BILLING = f"""
 """
 
 WORKBOOK_JOURNAL_SQL = journal_sql("engine", _WORKBOOK_BILLING)
+
+QUARANTINE_SQL = f"""
+WITH a AS (SELECT run_id, outcome FROM ({REPLY_AUDIT_SQL})),
+n AS (SELECT run_id, count(*) AS data_rows FROM sheet_rows WHERE src_row >= 4 GROUP BY run_id),
+j AS (SELECT a.run_id, l.width, l.layout, a.outcome, coalesce(n.data_rows, 0) AS data_rows,
+             coalesce(l.layout = 'error', true) AS err,
+             a.outcome IN ('not_json', 'missing_field', 'bad_position', 'no_reply') AS rejected
+      FROM a LEFT JOIN ({LAYOUTS_SQL}) l USING (run_id) LEFT JOIN n USING (run_id))
+SELECT run_id, width, layout, outcome AS reply_outcome,
+       CASE WHEN err AND rejected THEN 'layout_error_and_reply_rejected' WHEN err THEN 'layout_error'
+            ELSE 'reply_rejected' END AS reason,
+       CAST(data_rows AS BIGINT) AS data_rows, CAST(CASE WHEN err THEN data_rows ELSE 0 END AS BIGINT) AS withheld_rows
+FROM j WHERE err OR rejected
+"""
