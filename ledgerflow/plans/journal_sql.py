@@ -365,3 +365,17 @@ SELECT run_id, file_part, CAST(sheet_row AS BIGINT) AS sheet_row, row_kind, CAST
 UNION ALL
 SELECT run_id, file_part, CAST(sheet_row AS BIGINT), row_kind, serial, line_no, formula FROM frame
 """
+
+EXPORT_MANIFEST_SQL = f"""
+WITH lay AS ({SHEET_LAYOUT_SQL}),
+j AS ({ENGINE_JOURNAL_SQL}),
+amounts AS (SELECT l.run_id, l.file_part, j.amount FROM lay l JOIN j
+            ON l.run_id = j.run_id AND l.serial = j.serial AND l.line_no = j.line_no),
+names AS (SELECT run_id, 'SAP_JV_Upload_' || replace(replace(coalesce(month_label, 'Feb''26'), '''', ''), ' ', '_')
+                 AS stem FROM billing_runs)
+SELECT l.run_id, l.file_part, n.stem || '_' || l.run_id || '_part' || CAST(l.file_part AS VARCHAR) || '.xlsx'
+       AS file_name, count(*) AS sheet_rows, count(*) FILTER (WHERE l.row_kind = 'offset') AS vouchers,
+       CAST(coalesce((SELECT sum(a.amount) FROM amounts a WHERE a.run_id = l.run_id AND a.file_part = l.file_part), 0)
+            AS DECIMAL(18,2)) AS control_total
+FROM lay l JOIN names n USING (run_id) GROUP BY l.run_id, l.file_part, n.stem
+"""
