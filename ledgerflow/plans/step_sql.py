@@ -166,3 +166,16 @@ SELECT r.run_id, CAST(coalesce(rows_loaded, 0) AS BIGINT) AS rows_loaded,
        CAST(coalesce(detail_lines, 0) + 2 * coalesce(vouchers, 0) AS BIGINT) AS journal_rows
 FROM billing_runs r LEFT JOIN per_run USING (run_id) WHERE r.source_kind = 'table'
 """
+
+IDENTITY_GROUPS_SQL = f"""
+WITH RECURSIVE
+c AS ({_clean_all()}),
+edges AS (SELECT DISTINCT workday_id AS w, emp_no AS e FROM c WHERE workday_id <> '' AND emp_no <> ''),
+ids AS (SELECT DISTINCT workday_id AS w FROM c WHERE workday_id <> ''),
+reach(w, label) AS (
+  SELECT w, w FROM ids
+  UNION
+  SELECT e2.w, r.label FROM reach r JOIN edges e1 ON e1.w = r.w JOIN edges e2 ON e2.e = e1.e),
+groups AS (SELECT w, min(label) AS group_id FROM reach GROUP BY w)
+SELECT w AS workday_id, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM groups
+"""
