@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import BILLING_VALUE_COLUMNS, ENGINE, JournalRules
-from ledgerflow.functions import clean_text, coerce_amount, normalize_missing, strip_text
+from ledgerflow.functions import clean_text, coerce_amount, normalize_missing
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 
 # Texts that the script rules treat as a missing id, invoice or reference.
@@ -31,10 +31,6 @@ def normalize_billing(billing: DataFrame) -> DataFrame:
     return billing.select(*keys, *[normalize_missing(c).alias(c) for c in _value_columns(billing)])
 
 
-def strip_billing(billing: DataFrame) -> DataFrame:
-    """Strip white space at both ends of every value column."""
-    keys = [c for c in ("run_id", "src_row") if c in billing.columns]
-    return billing.select(*keys, *[strip_text(c).alias(c) for c in _value_columns(billing)])
 
 
 def clean_billing(billing: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -47,12 +43,8 @@ def clean_billing(billing: DataFrame, columns: Sequence[str] | None = None) -> D
     return billing.select(*others, *[clean_text(c).alias(c) for c in wanted])
 
 
-def has_id(clean: DataFrame) -> Column:
-    return F.col("workday_id") != F.lit("")
 
 
-def is_billable_billed(clean: DataFrame) -> Column:
-    return (F.col("classification") == F.lit("Billable")) & (F.col("billed_status") == F.lit("Billed"))
 
 
 PROFILE = "profile"

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerflow.config import ENGINE, SCRIPT, JournalRules
 from ledgerflow.operators.accounts import accounts_from_table

@@ -12,7 +12,7 @@ from ledgerflow.operators.accounts import accounts_from_table
 from ledgerflow.operators.billing import clean_billing, keep_condition
 from ledgerflow.operators.runs import latest_runs, table_runs
 from ledgerflow.operators.vouchers import detail_candidates, posting_rows
-from ledgerflow.plans.journals import monthly_close_runs, runs_with_profile
+from ledgerflow.plans.journals import monthly_close_runs
 from ledgerflow.session import materialize
 from ledgerflow.sources.tables import read_billing_lines, read_billing_runs, read_gl_accounts
 
@@ -139,24 +139,3 @@ def employee_identity_groups_query(spark: SparkSession, tables_dir: str) -> Data
     """Employee ids linked through shared employee numbers, across all runs."""
     return reports.connected_employee_groups(read_billing_lines(spark, tables_dir),
                                              lambda df: materialize(df, "labels"))
-
-
-def all_runs_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return runs_with_profile(table_runs(read_billing_runs(spark, tables_dir)))
-
-
-def journal_reconciliation_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per run and GL account under the engine rules: billed versus posted amounts.
-
-    Billed lines are all account lines of kept rows; posted lines are those
-    of at least one cent. The posted total is the exact sum of the details,
-    the billed amount the unrounded sum of the same lines, and the gap
-    between them is rounding alone.
-    """
-    from ledgerflow.operators.vouchers import account_lines, posts, rounded_cents
-
-    accounts = _accounts(spark, tables_dir)
-    rows = posting_rows(read_billing_lines(spark, tables_dir), ENGINE, accounts)
-    lines = account_lines(rows, accounts).withColumn("posted", posts(F.col("amount"), ENGINE))
-    lines = lines.withColumn("cents", F.when(F.col("posted"), rounded_cents(F.col("amount"), ENGINE)))
-    return reports.account_reconciliation(lines)
