@@ -31,8 +31,6 @@ def normalize_billing(billing: DataFrame) -> DataFrame:
     return billing.select(*keys, *[normalize_missing(c).alias(c) for c in _value_columns(billing)])
 
 
-
-
 def clean_billing(billing: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Clean text of the chosen value columns (all by default).
 
@@ -43,10 +41,6 @@ def clean_billing(billing: DataFrame, columns: Sequence[str] | None = None) -> D
     return billing.select(*others, *[clean_text(c).alias(c) for c in wanted])
 
 
-
-
-
-
 PROFILE = "profile"
 
 
