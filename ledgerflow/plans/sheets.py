@@ -201,3 +201,31 @@ def workbook_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame
         F.col("data_rows").cast("long"),
         F.when(error, F.col("data_rows")).otherwise(F.lit(0)).cast("long").alias("withheld_rows"),
     ).where(F.col("reason").isNotNull())
+
+
+def reply_consistency_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of used discovery replies that the sheet's own evidence contradicts.
+
+    A well-formed reply can still swap two fields. For every workbook run
+    whose reply is used, each replied position is compared with the position
+    that headers and sample values point to (``column_match``); one row per
+    field where they differ, with both headers, so the run can be held back
+    before posting.
+    """
+    from ledgerflow.config import MAPPED_FIELDS
+    from ledgerflow.operators.discovery import column_matches
+
+    sheets = _sheets(spark, tables_dir)
+    audit = reply_audit(read_billing_runs(spark, tables_dir), read_table(spark, tables_dir, "mapping_replies"),
+                        sheets).where(F.col("used"))
+    replied = audit.select("run_id", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).alias("replied_pos")) for f in MAPPED_FIELDS])))
+    replied = replied.where(F.col("replied_pos").isNotNull())
+    found = column_matches(sheets).select("run_id", "field", F.col("pos").alias("evidence_pos"))
+    headers = header_cells(sheets).select("run_id", F.col("pos").cast("int").alias("pos"), "header")
+    out = replied.join(found, ["run_id", "field"]).where(F.col("replied_pos") != F.col("evidence_pos"))
+    out = out.join(headers.withColumnsRenamed({"pos": "replied_pos", "header": "replied_header"}),
+                   ["run_id", "replied_pos"], "left")
+    out = out.join(headers.withColumnsRenamed({"pos": "evidence_pos", "header": "evidence_header"}),
+                   ["run_id", "evidence_pos"], "left")
+    return out.select("run_id", "field", "replied_pos", "replied_header", "evidence_pos", "evidence_header")

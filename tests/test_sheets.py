@@ -164,3 +164,15 @@ def test_quarantine_report(spark, tables):
     for run_id, r in got.items():
         assert (r.withheld_rows == r.data_rows) == (run_id in errors) or r.data_rows == 0
         assert r.reason in ("layout_error", "reply_rejected", "layout_error_and_reply_rejected")
+
+
+def test_reply_consistency_flags_a_swapped_reply(spark, data_root):
+    import os
+
+    from ledgerflow.plans.sheets import reply_consistency_query
+
+    assert reply_consistency_query(spark, os.path.join(data_root, "sf0.01")).count() == 0
+    flagged = reply_consistency_query(spark, os.path.join(data_root, "sf0.1")).collect()
+    # The sf0.1 tables hold one used reply that swaps two fields.
+    assert sorted((r.field, r.replied_pos, r.evidence_pos) for r in flagged) == [
+        ("cap_center", 0, 6), ("workday_id", 6, 0)]
