@@ -31,7 +31,7 @@ def document_lines(docs: DataFrame, site: str) -> DataFrame:
     """One row per line: the keys of its text and of the line, its place and its site; blank lines are left out."""
     lines = docs.select(F.col(site).cast("string").alias("site"), *_pair(F.col("text"), TEXT_KEY),
                         F.posexplode(F.split("text", "\n", -1)).alias("place", "line"))
-    trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
+    trimmed = F.btrim("line", F.lit(" \t\r\v\f"))
     return lines.withColumn("line", trimmed).where("line != ''").select("site", *TEXT_KEY, "place", *_pair(F.col("line"), LINE_KEY))
 
 
@@ -56,7 +56,8 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", least_sites: int =
     stays null with no lines. A null site counts for no spread, but its lines are
     cleaned too. Repeated rows are cleaned alike. An empty table stays empty.
     """
-    lines = document_lines(docs, site)
+    # Only hashes are written; the texts are split and hashed once.
+    lines = materialize(document_lines(docs, site), "lines")
     shared = shared_lines(lines, least_sites).withColumn("shared", F.lit(True))
     places = (lines.select(*TEXT_KEY, "place", *LINE_KEY).join(shared, LINE_KEY).select(*TEXT_KEY, "place").distinct()
              .groupBy(*TEXT_KEY).agg(F.array_sort(F.collect_list("place")).alias("_places")))
