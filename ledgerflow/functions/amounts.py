@@ -34,11 +34,16 @@ def coerce_amount(clean: Column | str) -> Column:
 
 
 def round_half_up_cents(amount: Column | str) -> Column:
-    """Minus |amount| in cents, from its shortest decimal form, ties away from zero."""
-    return -(F.abs(_col(amount)).cast(CENTS))
+    """Minus |amount| in cents, from its shortest decimal form, ties away from zero; 0.00 if too large to post."""
+    return -F.coalesce(F.abs(_col(amount)).try_cast(CENTS), F.lit(0).cast(CENTS))
 
 
 def round_binary_cents(amount: Column | str) -> Column:
-    """Minus |amount| in cents, by the exact binary value, exact ties to even."""
+    """Minus |amount| in cents, by the exact binary value, exact ties to even; 0.00 if too large to post."""
     text = F.call_function("format_number", F.abs(_col(amount)), F.lit("0.00"))
-    return -(text.cast(CENTS))
+    return -F.coalesce(text.try_cast(CENTS), F.lit(0).cast(CENTS))
+
+
+def is_too_large(amount: Column | str) -> Column:
+    """True when an amount has more digits than a posted amount can hold."""
+    return F.abs(_col(amount)).try_cast(CENTS).isNull() & _col(amount).isNotNull()

@@ -1,7 +1,7 @@
 """Finding the nine text fields of a sheet without a discovery reply.
 
 ``column_matches`` scores every column of every sheet against every field
-from its header text and its first data values, and accepts a (field,
+from its header text and its data values, and accepts a (field,
 column) pair when each is the other's best match. ``ColumnRoleModel`` learns
 the same roles from sheets whose layout is standard: a multinomial naive
 Bayes over header words and value shapes, trained with Spark aggregations,
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import MAPPED_FIELDS, STANDARD_POSITIONS
 from ledgerflow.functions import clean_text
-from ledgerflow.operators.sheets import FIRST_DATA_ROW, SAMPLE_ROWS, data_rows, header_cells
+from ledgerflow.operators.sheets import data_rows, header_cells
 
 # Header spellings of each field, compared after lower-casing and keeping
 # letters and digits only.
@@ -34,7 +34,7 @@ FIELD_ALIASES: dict[str, tuple[str, ...]] = {
     "cap_center_ref": ("ccref", "capabilitycenterref", "capcenterref", "centreref", "capabilitycenter"),
 }
 
-# What sample values of each field look like (evidence, not rules).
+# What values of each field look like (evidence, not rules).
 FIELD_VALUES: dict[str, str] = {
     "workday_id": r"^[A-Za-z]+[0-9]{4,}$",
     "cap_center": r"(?i)delivery|centre|center",
@@ -69,11 +69,10 @@ def _header_score(norm: Column, field: str) -> Column:
 
 
 def column_profiles(sheets: DataFrame) -> DataFrame:
-    """Per sheet column: header, normalized header and the share of the first
+    """Per sheet column: header, normalized header and the share of its
     non-empty data values that look like each field."""
     headers = header_cells(sheets).select("run_id", F.col("pos").cast("int").alias("pos"), "header")
-    sample = sheets.where(F.col("src_row").between(FIRST_DATA_ROW, FIRST_DATA_ROW + SAMPLE_ROWS - 1))
-    cells = sample.select("run_id", F.posexplode("cells").alias("pos", "value")).select(
+    cells = data_rows(sheets).select("run_id", F.posexplode("cells").alias("pos", "value")).select(
         "run_id", F.col("pos").cast("int").alias("pos"), clean_text("value").alias("value"))
     shares = cells.groupBy("run_id", "pos").agg(*[
         F.avg(F.when(F.col("value") != F.lit(""), F.col("value").rlike(pattern).cast("double"))).alias(f"v_{field}")
@@ -142,7 +141,7 @@ def column_features(sheets: DataFrame) -> DataFrame:
     """Feature counts of every sheet column: (run_id, pos, feature, n).
 
     Features are the header's words and, over all data rows, the shapes of
-    the column's values and its short alphabetic values.
+    the column's values and its alphabetic values.
     """
     headers = header_cells(sheets).select(
         "run_id", F.col("pos").cast("int").alias("pos"),
@@ -153,7 +152,7 @@ def column_features(sheets: DataFrame) -> DataFrame:
     cells = data_rows(sheets).select("run_id", F.posexplode("cells").alias("pos", "value")).select(
         "run_id", F.col("pos").cast("int").alias("pos"), clean_text("value").alias("value"))
     cells = cells.where(F.col("value") != "")
-    words = F.when(F.col("value").rlike("^[A-Za-z ]{1,20}$"), F.concat(F.lit("w:"), F.lower("value")))
+    words = F.when(F.col("value").rlike("^[A-Za-z ]+$"), F.concat(F.lit("w:"), F.lower("value")))
     value_features = cells.select(
         "run_id", "pos", F.array_compact(F.array(F.concat(F.lit("s:"), value_shape(F.col("value"))), words))
         .alias("fs"))
@@ -223,17 +222,19 @@ class ColumnRoleModel:
         return best.select("run_id", "role", "pos", "score")
 
 
-def standard_sheets(sheets: DataFrame, min_agreement: int = 8) -> DataFrame:
+def standard_sheets(sheets: DataFrame, most_misses: int = 1) -> DataFrame:
     """Sheets whose columns at the standard positions look like their fields.
 
-    A sheet counts as standard when the header-and-value matcher places at
-    least ``min_agreement`` of the nine fields at their standard positions.
+    Only fields whose standard position lies within the sheet's width count. A
+    sheet is standard when the header-and-value matcher places all of them but
+    ``most_misses`` there.
     """
-    found = column_matches(sheets)
     std = F.create_map(*[x for f, p in STANDARD_POSITIONS.items() for x in (F.lit(f), F.lit(p))])
-    agree = found.where(F.element_at(std, F.col("field")) == F.col("pos")).groupBy("run_id").agg(
+    within = F.sum(F.col("pos").isin(*STANDARD_POSITIONS.values()).cast("int"))
+    fitting = header_cells(sheets).groupBy("run_id").agg(within.alias("fitting"))
+    agree = column_matches(sheets).where(F.element_at(std, F.col("field")) == F.col("pos")).groupBy("run_id").agg(
         F.count(F.lit(1)).alias("agree"))
-    return agree.where(F.col("agree") >= min_agreement).select("run_id")
+    return agree.join(fitting, "run_id").where(F.col("agree") >= F.col("fitting") - most_misses).select("run_id")
 
 
 def learned_roles(sheets: DataFrame, training_runs: DataFrame | None = None) -> DataFrame:

@@ -50,22 +50,14 @@ def prefix_blocks(
     should only occur between identical rows.
 
     The block count is fixed by ``partitions`` (the session's shuffle
-    partitions by default). The input is cached while the range bounds are
-    sampled and the rows are written, so it is computed once.
+    partitions by default).
     """
     group_cols = list(group_cols)
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     w = (weight if weight is not None else F.lit(1)).cast("long")
     n = _partitions(df, partitions)
-    source = df.withColumn("_w", w).persist()
-    try:
-        ranged = (
-            source.repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
-            .withColumn(BLOCK, F.spark_partition_id())
-        )
-        ranged = materialize(ranged, "blocks")
-    finally:
-        source.unpersist()
+    ranged = df.withColumn("_w", w).repartitionByRange(n, *[F.col(c) for c in group_cols], *order)
+    ranged = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()), "blocks")
     in_block = Window.partitionBy(BLOCK, *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = ranged.withColumn(LOCAL, F.coalesce(F.sum("_w").over(in_block), F.lit(0).cast("long")))
     blocks = ranged.groupBy(BLOCK, *group_cols).agg(F.sum("_w").alias(BLOCK_WEIGHT))

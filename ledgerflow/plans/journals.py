@@ -2,7 +2,7 @@
 
 Each ``*_query`` function takes a session and the folder holding the tables
 and returns the result as a DataFrame. The ``write_*`` jobs build the same
-results and write them as tables, partitioned as downstream readers need.
+results and write them as tables; journals are read back with ``read_journal``.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from ledgerflow.operators.accounts import accounts_from_table
 from ledgerflow.operators.checks import journal_invoice_summary, journal_voucher_findings
 from ledgerflow.operators.runs import latest_runs, resolved_settings, table_runs
 from ledgerflow.operators.vouchers import JOURNAL_COLUMNS, build_journal
+from ledgerflow.sources.journal_table import read_journal, write_journal
 from ledgerflow.sources.tables import read_billing_lines, read_billing_runs, read_gl_accounts
 
 CLOSE_COLUMNS: tuple[str, ...] = ("entity", "period", "profile", *JOURNAL_COLUMNS)
@@ -76,12 +77,6 @@ def all_runs_by_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return journals_by_profile(spark, tables_dir, runs)
 
 
-def write_journal(journal: DataFrame, path: str, partition_by: str = "run_id") -> None:
-    """Write a journal table; only the partitions present in ``journal`` are replaced."""
-    (journal.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_by).parquet(path))
-
-
 def empty_chosen_runs(chosen: DataFrame, journal: DataFrame) -> DataFrame:
     """Chosen runs that yield no voucher."""
     return chosen.join(journal.select("run_id").distinct(), "run_id", "left_anti")
@@ -93,9 +88,9 @@ def write_engine_journal(spark: SparkSession, tables_dir: str, out_dir: str) ->
 
     journal = journal_engine_query(spark, tables_dir)
     paths = {"journal": os.path.join(out_dir, "journal"), "empty_runs": os.path.join(out_dir, "empty_runs")}
-    write_journal(journal, paths["journal"])
-    written = spark.read.parquet(paths["journal"])
     runs = table_runs(read_billing_runs(spark, tables_dir))
+    write_journal(journal, paths["journal"], runs)
+    written = read_journal(spark, paths["journal"])
     empty_runs(runs, read_billing_lines(spark, tables_dir), written).write.mode("overwrite").parquet(
         paths["empty_runs"])
     return paths
@@ -109,21 +104,21 @@ def write_script_journal(spark: SparkSession, tables_dir: str, out_dir: str) ->
     """
     journal = journal_script_query(spark, tables_dir)
     paths = {name: os.path.join(out_dir, name) for name in ("journal", "findings", "invoice_summary")}
-    write_journal(journal, paths["journal"])
-    written = spark.read.parquet(paths["journal"])
+    write_journal(journal, paths["journal"], table_runs(read_billing_runs(spark, tables_dir)))
+    written = read_journal(spark, paths["journal"])
     journal_voucher_findings(written).write.mode("overwrite").parquet(paths["findings"])
     journal_invoice_summary(written).write.mode("overwrite").parquet(paths["invoice_summary"])
     return paths
 
 
 def write_monthly_close(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Month-end job: journal partitioned by period, replacing only the periods
-    of the chosen runs; the chosen runs; and chosen runs without a voucher."""
+    """Month-end job: the journal, replacing the result of each entity and period that
+    has a chosen run; the chosen runs; and chosen runs without a voucher."""
     chosen = monthly_close_runs(spark, tables_dir)
     journal = journals_by_profile(spark, tables_dir, chosen)
     paths = {name: os.path.join(out_dir, name) for name in ("journal", "chosen_runs", "empty_runs")}
-    write_journal(journal, paths["journal"], partition_by="period")
+    write_journal(journal, paths["journal"], chosen, ("entity", "period"))
     chosen.write.mode("overwrite").parquet(paths["chosen_runs"])
-    written = spark.read.parquet(paths["journal"])
+    written = read_journal(spark, paths["journal"])
     empty_chosen_runs(chosen, written).write.mode("overwrite").parquet(paths["empty_runs"])
     return paths

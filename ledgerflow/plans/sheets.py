@@ -26,12 +26,12 @@ from ledgerflow.operators.sheets import (
     with_optional_defaults,
 )
 from ledgerflow.operators.vouchers import build_journal
-from ledgerflow.plans.journals import write_journal
-from ledgerflow.sources.tables import read_billing_runs, read_gl_accounts, read_table, spread
+from ledgerflow.sources.journal_table import write_journal
+from ledgerflow.sources.tables import read_billing_runs, read_gl_accounts, read_table
 
 
 def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "sheet_rows"))
+    return read_table(spark, tables_dir, "sheet_rows")
 
 
 def _mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +160,8 @@ def write_workbook_journal(spark: SparkSession, tables_dir: str, out_dir: str) -
     sheet_layouts(sheets).where(F.col("layout") == F.lit("error")).write.mode("overwrite").parquet(
         paths["quarantine"])
     accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
-    write_journal(build_journal(workbook_billing(sheets, mapping, accounts), ENGINE, accounts), paths["journal"])
+    write_journal(build_journal(workbook_billing(sheets, mapping, accounts), ENGINE, accounts), paths["journal"],
+                  sheets.select("run_id"))
     return paths
 
 

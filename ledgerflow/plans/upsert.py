@@ -1,10 +1,10 @@
 """A journal table keyed by (entity, period) that later submissions replace.
 
-The table is a folder with two parts: ``lines``, every applied run's journal
-partitioned by run, and ``applied``, one record per application of a run.
+The table is a folder with two parts: ``lines``, the latest journal of every
+applied run, and ``applied``, one record per application of a run.
 The current journal of an (entity, period) is the lines of its applied run
 with the latest (received_at, run_id). Applying a run writes its whole
-journal in one job (its partition is replaced as a unit) before its record
+journal in one job (it replaces the run's earlier one as a unit) before its record
 is appended, so a voucher is never partly replaced, and applying a run
 again, or a whole sequence again, leaves the current journal unchanged.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.runs import table_runs
-from ledgerflow.plans.journals import CLOSE_COLUMNS, journals_by_profile, runs_with_profile, write_journal
+from ledgerflow.plans.journals import CLOSE_COLUMNS, journals_by_profile, runs_with_profile
+from ledgerflow.sources.journal_table import read_journal, write_journal
 from ledgerflow.sources.tables import read_billing_runs
 
 APPLIED_SCHEMA = "entity string, period string, run_id string, received_at timestamp_ntz"
@@ -32,7 +33,7 @@ def apply_runs(spark: SparkSession, tables_dir: str, table_dir: str, runs: DataF
     lines_path, applied_path = _paths(table_dir)
     chosen = runs_with_profile(runs).select("entity", "period", "run_id", "received_at", "profile")
     journal = journals_by_profile(spark, tables_dir, chosen)
-    write_journal(journal, lines_path)
+    write_journal(journal, lines_path, chosen)
     records = chosen.select("entity", "period", "run_id", F.col("received_at").cast("timestamp_ntz"))
     records.write.mode("append").parquet(applied_path)
 
@@ -48,7 +49,7 @@ def current_runs(spark: SparkSession, table_dir: str) -> DataFrame:
 def current_journal(spark: SparkSession, table_dir: str) -> DataFrame:
     """The table's journal: the lines of each (entity, period)'s current run."""
     lines_path, _ = _paths(table_dir)
-    lines = spark.read.parquet(lines_path)
+    lines = read_journal(spark, lines_path)
     return lines.join(current_runs(spark, table_dir).select("run_id"), "run_id", "left_semi").select(
         *CLOSE_COLUMNS)
 

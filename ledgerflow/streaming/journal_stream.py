@@ -3,11 +3,10 @@
 Run records (rows of ``billing_runs``) arrive as files in a landing folder;
 a file stream picks them up oldest first. Each micro-batch builds the
 journals of its table runs, each under its own profile, and writes them into
-a journal table partitioned by run, replacing only those runs' partitions in
-one job. If a batch is replayed after a stop, it rewrites the same
-partitions with the same lines, so no run goes missing, is doubled or is
-half-written. The stream's checkpoint records which files were processed,
-and a log table records which runs each batch built.
+a journal table as the new result of those runs, in one job. If a batch is
+replayed after a stop, it replaces the same runs with the same lines, so no
+run goes missing, is doubled or is half-written. The stream's checkpoint
+records which files were processed.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.runs import table_runs
-from ledgerflow.plans.journals import CLOSE_COLUMNS, journals_by_profile, runs_with_profile, write_journal
+from ledgerflow.plans.journals import CLOSE_COLUMNS, journals_by_profile, runs_with_profile
+from ledgerflow.sources.journal_table import read_journal, write_journal
 from ledgerflow.sources.tables import read_billing_runs
 
 
@@ -27,10 +26,6 @@ def journal_table_path(out_dir: str) -> str:
     return os.path.join(out_dir, "journal")
 
 
-def build_log_path(out_dir: str) -> str:
-    return os.path.join(out_dir, "built_runs")
-
-
 def start_journal_stream(spark: SparkSession, tables_dir: str, landing_dir: str, out_dir: str,
                          checkpoint_dir: str, runs_per_batch: int = 16,
                          available_now: bool = True) -> StreamingQuery:
@@ -43,8 +38,7 @@ def start_journal_stream(spark: SparkSession, tables_dir: str, landing_dir: str,
         if chosen.isEmpty():
             return
         journal = journals_by_profile(spark, tables_dir, chosen)
-        write_journal(journal, journal_table_path(out_dir))
-        chosen.withColumn("batch_id", F.lit(epoch_id)).write.mode("append").parquet(build_log_path(out_dir))
+        write_journal(journal, journal_table_path(out_dir), chosen)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", runs_per_batch)
               .parquet(landing_dir))
@@ -55,4 +49,4 @@ def start_journal_stream(spark: SparkSession, tables_dir: str, landing_dir: str,
 
 def streamed_journal(spark: SparkSession, out_dir: str) -> DataFrame:
     """The journal table the stream has written so far."""
-    return spark.read.parquet(journal_table_path(out_dir)).select(*CLOSE_COLUMNS)
+    return read_journal(spark, journal_table_path(out_dir)).select(*CLOSE_COLUMNS)
