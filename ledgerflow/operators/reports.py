@@ -7,14 +7,14 @@ directly (partial aggregation before every shuffle) and never rank lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import BILLING_VALUE_COLUMNS, DETAILS_PER_VOUCHER, ENGINE
 from ledgerflow.functions import coerce_amount, is_parsable_amount
-from ledgerflow.functions.amounts import CENTS
+from ledgerflow.functions.amounts import CENTS, is_too_large
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 from ledgerflow.operators.billing import clean_billing, keep_condition
 from ledgerflow.operators.vouchers import invoice_ic_codes
@@ -79,14 +79,22 @@ def duplicate_charges(billing_text: DataFrame) -> DataFrame:
         "run_id", "first_src_row", "workday_id", "invoice_no", "n_rows", "src_rows")
 
 
-def unparsable_amount_texts(rows: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
-    """Distinct non-empty amount texts that do not parse, per run and account."""
+def _amount_texts(rows: DataFrame, accounts: Sequence[Account], chosen: Callable[[Column], Column]) -> DataFrame:
     items = [F.struct(F.lit(a.gl_code).alias("account"), F.col(a.amount_column).alias("clean_text"))
              for a in accounts]
     cells = rows.select("run_id", F.inline(F.array(*items)))
-    bad = cells.where((F.col("clean_text") != F.lit("")) & ~is_parsable_amount(F.col("clean_text")))
-    return bad.groupBy("run_id", F.col("account").cast("int").alias("account"), "clean_text").agg(
-        F.count(F.lit(1)).alias("occurrences"))
+    return cells.where(chosen(F.col("clean_text"))).groupBy(
+        "run_id", F.col("account").cast("int").alias("account"), "clean_text").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
+def unparsable_amount_texts(rows: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+    """Distinct non-empty amount texts that do not parse, per run and account."""
+    return _amount_texts(rows, accounts, lambda text: (text != F.lit("")) & ~is_parsable_amount(text))
+
+
+def oversized_amount_texts(rows: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+    """Distinct amount texts that parse but are too large to post, per run and account."""
+    return _amount_texts(rows, accounts, lambda text: is_too_large(coerce_amount(text)))
 
 
 def billable_total_mismatches(rows: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:

@@ -71,6 +71,13 @@ def unparsable_amounts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unparsable_amount_texts(rows, accounts)
 
 
+def oversized_amounts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct amount texts that post as zero because a posted amount cannot hold them, per run and account."""
+    accounts = _accounts(spark, tables_dir)
+    rows = posting_rows(read_billing_lines(spark, tables_dir), ENGINE, accounts)
+    return reports.oversized_amount_texts(rows, accounts)
+
+
 def total_billable_check_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rows whose six amounts do not add up to the stated billable total."""
     accounts = _accounts(spark, tables_dir)
