@@ -21,8 +21,8 @@ from ledgerflow.llm.components import connected_components, lowest_linked
 from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.tables import read_table
 
-TABLES = 48
-SIGNS = 16
+TABLES = 56
+SIGNS = 18
 BLOCK_MEMBERS = 512
 
 HASHED = "vec_id long, label string, vector_key binary, vector binary, codes array<long>"
@@ -93,7 +93,7 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
     null, empty, zero, or holds null or non-finite values, or has no label, is
     linked with nothing; so are vectors of different lengths. Repeated rows
     are copies. Every reported link is exact; a pair at the threshold meets in
-    some table with a probability of 0.998, a closer one with more.
+    some table with a probability of 0.997, a closer one with more.
     """
     ship_package(embeddings.sparkSession)
     source = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"),
