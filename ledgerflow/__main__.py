@@ -22,6 +22,7 @@ JOBS = {
     "script-journal": journals.write_script_journal,
     "monthly-close": journals.write_monthly_close,
     "workbook-journal": sheets.write_workbook_journal,
+    "script-workbook-journal": sheets.write_script_workbook_journal,
     "validate-uploads": received.write_validation,
 }
 

@@ -62,6 +62,15 @@ STANDARD_POSITIONS: dict[str, int] = {
     "cap_center_ref": 84,
 }
 
+# Fixed sheet positions of the script rules' text fields (0-based); the six
+# amounts follow at the accounts' direct positions.
+SCRIPT_POSITIONS: dict[str, int] = {
+    "workday_id": 0, "emp_no": 1, "emp_name": 2, "cap_center": 6, "total_billable": 37,
+    "client": 38, "source_cost_center": 40, "legal_entity": 41, "classification": 42,
+    "billed_status": 79, "ic_code": 80, "customer_code": 81, "invoice_no": 82,
+    "emp_no_ref": 83, "cap_center_ref": 84,
+}
+
 # Sheet widths: amounts are read at 85-90 from this width on, derived from
 # cost components for widths in [DERIVED_MIN_WIDTH, DERIVED_MAX_WIDTH].
 DIRECT_MIN_WIDTH = 91

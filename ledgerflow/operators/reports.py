@@ -8,6 +8,7 @@ directly (partial aggregation before every shuffle) and never rank lines.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from ledgerflow.functions import coerce_amount, is_parsable_amount
 from ledgerflow.functions.amounts import CENTS, is_too_large
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 from ledgerflow.operators.billing import clean_billing, keep_condition
-from ledgerflow.operators.vouchers import invoice_ic_codes
+from ledgerflow.operators.components import connected_components
+from ledgerflow.operators.vouchers import invoice_ic_codes, numbered_details, posting_rows, posts, rounded_cents
+from ledgerflow.session import materialize
 
 # Relative standard error of the distinct-count sketch (0.4%: five standard
 # errors inside a 2% tolerance).
@@ -156,34 +159,70 @@ def compare_totals(left: DataFrame, right: DataFrame, keys: Sequence[str], left_
                          F.coalesce(right_name, zero).alias(right_name))
 
 
-def connected_employee_groups(billing_text: DataFrame, checkpoint) -> DataFrame:
+def connected_employee_groups(billing_text: DataFrame) -> DataFrame:
     """Components of the graph linking employee ids through shared employee numbers.
 
-    Min-label propagation on the bipartite id/number graph: each number takes
-    the smallest id label among its ids, each id the smallest label among its
-    numbers, until no label changes. Every round is two joins and two
-    aggregations on the edge list, and ``checkpoint`` (a DataFrame ->
-    DataFrame function) cuts the lineage of the labels each round.
+    Every id of a number is linked with the smallest id of that number, so a
+    number that very many ids share gives one link for each of them.
     """
-    clean = clean_billing(billing_text, ["workday_id", "emp_no"])
-    ids = clean.where(F.col("workday_id") != F.lit("")).select("workday_id").distinct()
-    edges = clean.where((F.col("workday_id") != F.lit("")) & (F.col("emp_no") != F.lit(""))).select(
-        "workday_id", "emp_no").distinct()
-    edges = checkpoint(edges)
-    labels = checkpoint(ids.select("workday_id", F.col("workday_id").alias("label")))
-    while True:
-        num_labels = edges.join(labels, "workday_id").groupBy("emp_no").agg(F.min("label").alias("label"))
-        from_nums = edges.join(num_labels, "emp_no").groupBy("workday_id").agg(F.min("label").alias("nl"))
-        updated = labels.join(from_nums, "workday_id", "left").select(
-            "workday_id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
-            (F.col("nl") < F.col("label")).alias("changed"))
-        updated = checkpoint(updated)
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("workday_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("workday_id", F.col("label").alias("group_id"), "group_size")
+    clean = clean_billing(billing_text, ["workday_id", "emp_no"]).where(F.col("workday_id") != F.lit(""))
+    pairs = materialize(clean.select("workday_id", "emp_no").distinct(), "identities")
+    numbered = pairs.where(F.col("emp_no") != F.lit(""))
+    lowest = numbered.groupBy("emp_no").agg(F.min("workday_id").alias("lowest"))
+    groups = connected_components(numbered.join(lowest, "emp_no"), "workday_id", "lowest")
+    labels = pairs.select("workday_id").distinct().join(
+        groups.withColumnRenamed("node", "workday_id"), "workday_id", "left").select(
+        "workday_id", F.coalesce("component", "workday_id").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("workday_id", "group_id", "group_size")
+
+
+def status_case_losses(billing_text: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+    """Charges that miss the journal only because a status is written in another letter case.
+
+    Per run and pair of statuses: the rows, and what they would add to the
+    run's offset lines under the engine rules.
+    """
+    clean = clean_billing(billing_text, ["workday_id", "classification", "billed_status", *[a.amount_column for a in accounts]])
+
+    def in_lower_case(name: str) -> Column:
+        return F.translate(name, ascii_uppercase, ascii_lowercase)
+
+    lost = clean.where((F.col("workday_id") != F.lit("")) & ~keep_condition(ENGINE)
+                       & (in_lower_case("classification") == F.lit("billable"))
+                       & (in_lower_case("billed_status") == F.lit("billed")))
+    zero = F.lit(0).cast(CENTS)
+    sizes = [F.sum(F.when(posts(coerce_amount(a.amount_column), ENGINE), F.abs(rounded_cents(coerce_amount(a.amount_column), ENGINE)))
+                   .otherwise(zero)) for a in accounts]
+    return lost.groupBy("run_id", "classification", "billed_status").agg(
+        F.count(F.lit(1)).alias("n_rows"), sum(sizes[1:], sizes[0]).cast(CENTS).alias("amount"))
+
+
+def posting_trace(billing_text: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+    """Every amount of every billing row with the journal line that posts it, or why none does.
+
+    Lines come from the engine numbering itself, so each copy of a repeated
+    row keeps its own. All other amounts are explained from the clean row.
+    """
+    lines = numbered_details(posting_rows(billing_text, ENGINE, accounts), ENGINE, accounts)
+    posted = lines.select(
+        "run_id", "src_row", F.col("account").cast("int").alias("account"), F.col("amount").alias("stated"),
+        F.when(is_too_large(F.col("amount")), F.lit("too_large")).otherwise(F.lit("posted")).alias("fate"),
+        F.col("serial").cast("long").alias("serial"), F.col("line_no").cast("int").alias("line_no"),
+        F.col("cents").cast(CENTS).alias("posted"))
+    clean = clean_billing(billing_text, ["workday_id", "classification", "billed_status", *[a.amount_column for a in accounts]])
+    why = (F.when(F.col("workday_id") == F.lit(""), F.lit("blank_id"))
+           .when(F.col("classification") != F.lit("Billable"), F.lit("not_billable"))
+           .when(F.col("billed_status") != F.lit("Billed"), F.lit("not_billed")))
+    cells = clean.select("run_id", "src_row", why.alias("why"), F.inline(F.array(*[
+        F.struct(F.lit(a.gl_code).cast("int").alias("account"), F.col(a.amount_column).alias("text")) for a in accounts])))
+    cells = cells.withColumn("stated", coerce_amount("text")).where(F.col("why").isNotNull() | ~posts(F.col("stated"), ENGINE))
+    unparsable = (F.col("text") != F.lit("")) & ~is_parsable_amount("text")
+    unposted = cells.select(
+        "run_id", "src_row", "account", "stated",
+        F.coalesce("why", F.when(unparsable, F.lit("unparsable")).otherwise(F.lit("below_cent"))).alias("fate"),
+        F.lit(None).cast("long").alias("serial"), F.lit(None).cast("int").alias("line_no"), F.lit(None).cast(CENTS).alias("posted"))
+    return posted.unionByName(unposted)
 
 
 # Unrounded amounts are summed exactly as decimals with six places, taken from

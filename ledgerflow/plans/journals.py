@@ -44,20 +44,21 @@ def runs_with_profile(runs: DataFrame) -> DataFrame:
     return runs.drop("profile").join(settings, "run_id")
 
 
-def journals_by_profile(spark: SparkSession, tables_dir: str, chosen: DataFrame) -> DataFrame:
+def journals_by_profile(spark: SparkSession, tables_dir: str, chosen: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Journals of the chosen runs, each built under its own profile, in one pass.
 
     ``chosen`` has one row per run with entity, period and resolved profile.
     Billing rows are restricted to the chosen runs by a join with that run
     table, which also gives every row its run's profile; the rules then
     follow each row's profile, so runs of both rule sets share every stage.
+    ``carry`` names further columns of ``chosen`` to add to every line.
     """
     billing = read_billing_lines(spark, tables_dir)
     accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
-    runs = chosen.select("run_id", "entity", "period", "profile")
+    runs = chosen.select("run_id", "entity", "period", "profile", *carry)
     rows = billing.join(runs.select("run_id", "profile"), "run_id")
     journal = build_journal(rows, None, accounts)
-    return journal.join(runs, "run_id").select(*CLOSE_COLUMNS)
+    return journal.join(runs, "run_id").select(*CLOSE_COLUMNS, *carry)
 
 
 def monthly_close_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,10 +103,14 @@ def write_script_journal(spark: SparkSession, tables_dir: str, out_dir: str) ->
     Findings never block the journal: it is written first, and the checks
     read the written table.
     """
-    journal = journal_script_query(spark, tables_dir)
+    return write_checked_journal(journal_script_query(spark, tables_dir), table_runs(read_billing_runs(spark, tables_dir)), out_dir)
+
+
+def write_checked_journal(journal: DataFrame, built: DataFrame, out_dir: str) -> dict[str, str]:
+    """Writes a journal of the ``built`` runs, then its findings per voucher and its offset summary."""
     paths = {name: os.path.join(out_dir, name) for name in ("journal", "findings", "invoice_summary")}
-    write_journal(journal, paths["journal"], table_runs(read_billing_runs(spark, tables_dir)))
-    written = read_journal(spark, paths["journal"])
+    write_journal(journal, paths["journal"], built)
+    written = read_journal(journal.sparkSession, paths["journal"])
     journal_voucher_findings(written).write.mode("overwrite").parquet(paths["findings"])
     journal_invoice_summary(written).write.mode("overwrite").parquet(paths["invoice_summary"])
     return paths

@@ -13,7 +13,6 @@ from ledgerflow.operators.billing import clean_billing, keep_condition
 from ledgerflow.operators.runs import latest_runs, table_runs
 from ledgerflow.operators.vouchers import detail_candidates, posting_rows
 from ledgerflow.plans.journals import monthly_close_runs
-from ledgerflow.session import materialize
 from ledgerflow.sources.tables import read_billing_lines, read_billing_runs, read_gl_accounts
 
 
@@ -144,8 +143,17 @@ def employee_period_costs_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 def employee_identity_groups_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Employee ids linked through shared employee numbers, across all runs."""
-    return reports.connected_employee_groups(read_billing_lines(spark, tables_dir),
-                                             lambda df: materialize(df, "labels"))
+    return reports.connected_employee_groups(read_billing_lines(spark, tables_dir))
+
+
+def status_case_losses_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed charges lost to the letter case of a status, per run and spelling."""
+    return reports.status_case_losses(read_billing_lines(spark, tables_dir), _accounts(spark, tables_dir))
+
+
+def posting_trace_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every billed amount with its journal line, or the reason why it has none."""
+    return reports.posting_trace(read_billing_lines(spark, tables_dir), _accounts(spark, tables_dir))
 
 
 def journal_reconciliation_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.config import ENGINE, MAPPED_FIELDS
+from ledgerflow.config import ENGINE, MAPPED_FIELDS, SCRIPT, SCRIPT_POSITIONS
 from ledgerflow.operators.accounts import Account, accounts_from_table
 from ledgerflow.operators.mapping import reply_audit, resolved_mapping
 from ledgerflow.operators.sheets import (
@@ -26,6 +26,7 @@ from ledgerflow.operators.sheets import (
     with_optional_defaults,
 )
 from ledgerflow.operators.vouchers import build_journal
+from ledgerflow.plans.journals import write_checked_journal
 from ledgerflow.sources.journal_table import write_journal
 from ledgerflow.sources.tables import read_billing_runs, read_gl_accounts, read_table
 
@@ -165,6 +166,34 @@ def write_workbook_journal(spark: SparkSession, tables_dir: str, out_dir: str) -
     return paths
 
 
+def script_billing(sheets: DataFrame, accounts: Sequence[Account]) -> DataFrame:
+    """The 21 fields of the script rules from every data row of full-width sheets.
+
+    Fields sit at fixed positions whatever the headers say. Narrower sheets
+    give no rows, since these rules never derive amounts.
+    """
+    full = sheet_layouts(sheets).where(F.col("layout") == F.lit("direct"))
+    return data_rows(sheets).join(full, "run_id", "left_semi").select(
+        "run_id", "src_row", *[cell_at(pos).alias(name) for name, pos in SCRIPT_POSITIONS.items()],
+        *[cell_at(a.direct_pos).alias(a.amount_column) for a in accounts])
+
+
+def script_workbook_journal_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Script journal vouchers of every workbook run, from its raw sheet."""
+    accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
+    return build_journal(script_billing(_sheets(spark, tables_dir), accounts), SCRIPT, accounts)
+
+
+def write_script_workbook_journal(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
+    """Script workbook job: runs with a layout error, the journal, its findings and its offset summary."""
+    sheets = _sheets(spark, tables_dir)
+    runs = sheets.select("run_id").distinct()
+    full = sheet_layouts(sheets).where(F.col("layout") == F.lit("direct"))
+    quarantine = os.path.join(out_dir, "quarantine")
+    runs.join(full, "run_id", "left_anti").write.mode("overwrite").parquet(quarantine)
+    return {"quarantine": quarantine} | write_checked_journal(script_workbook_journal_query(spark, tables_dir), runs, out_dir)
+
+
 def column_match_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions of the nine text fields in every sheet from headers and sample values."""
     from ledgerflow.operators.discovery import column_matches
