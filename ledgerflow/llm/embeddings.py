@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import connected_components, lowest_linked
+from ledgerflow.llm.block_links import lowest_linked
+from ledgerflow.operators.components import connected_components
 from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.tables import read_table
 

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from ledgerflow.llm.components import connected_components, lowest_linked
+from ledgerflow.llm.block_links import lowest_linked
 from ledgerflow.llm.words import hashed_texts, mix, shingles
+from ledgerflow.operators.components import connected_components
 from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.tables import read_table
 
