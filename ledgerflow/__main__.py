@@ -16,6 +16,7 @@ import json
 from pyspark.sql import SparkSession
 
 from ledgerflow.plans import journals, received, sheets
+from ledgerflow.plans.workbook_upload import upload_workbooks
 
 JOBS = {
     "engine-journal": journals.write_engine_journal,
@@ -26,15 +27,27 @@ JOBS = {
     "validate-uploads": received.write_validation,
 }
 
+UPLOAD = "upload-workbooks"
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="ledgerflow", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted([*JOBS, UPLOAD]))
     parser.add_argument("--tables", required=True, help="folder holding the Parquet tables")
     parser.add_argument("--out", required=True, help="folder for the written tables")
+    parser.add_argument("--workbooks", help=f"folder of billing workbooks ({UPLOAD})")
+    for name, kind in (("month-label", str), ("month-end-date", str), ("company-code", int)):
+        parser.add_argument(f"--{name}", type=kind, help=f"holds for every run ({UPLOAD})")
     args = parser.parse_args(argv)
+    if (args.job == UPLOAD) != bool(args.workbooks):
+        parser.error(f"--workbooks belongs to {UPLOAD}")
     spark = SparkSession.builder.appName(f"ledgerflow-{args.job}").getOrCreate()
-    print(json.dumps(JOBS[args.job](spark, args.tables, args.out)))
+    if args.job == UPLOAD:
+        given = {name: getattr(args, name) for name in ("month_label", "month_end_date", "company_code")}
+        given = {name: value for name, value in given.items() if value is not None}
+        print(json.dumps(upload_workbooks(spark, args.workbooks, args.tables, args.out, given)))
+    else:
+        print(json.dumps(JOBS[args.job](spark, args.tables, args.out)))
 
 
 if __name__ == "__main__":

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,12 @@ def resolved_settings(runs: DataFrame, defaults: RunDefaults = RunDefaults()) ->
     return out.withColumn("header_text", F.concat(F.lit(HEADER_TEXT_PREFIX), F.col("month_label")))
 
 
+def settings_for(run_ids: DataFrame, runs: DataFrame, overrides: Mapping[str, object] | None = None) -> DataFrame:
+    """Resolved settings of the given runs, those that ``runs`` lacks included; ``overrides`` hold for all."""
+    known = run_ids.select("run_id").distinct().join(runs.dropDuplicates(["run_id"]), "run_id", "left")
+    return resolved_settings(known.withColumns({name: F.lit(value) for name, value in (overrides or {}).items()}))
+
+
 def export_file_name(month_label: Column) -> Column:
     """Upload file name of a month label: apostrophes dropped, spaces to '_'."""
     cleaned = F.replace(F.replace(month_label, F.lit("'"), F.lit("")), F.lit(" "), F.lit("_"))
