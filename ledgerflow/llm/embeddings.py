@@ -2,22 +2,23 @@
 
 Equal vectors of a label form one class. Each class is hashed by the signs of
 its products with random hyperplanes, in several tables. Classes that agree on
-all signs of a table share a bucket; only those vectors are moved, and large
-buckets are compared in blocks. Cosines are exact, in double precision. A pair
-is counted in the first table in which it meets, so no pair is ever written.
+all signs of a table share a bucket; only those vectors are moved. Large buckets
+are compared in blocks, and small ones share a task's batch, since most hold two
+or three vectors. Cosines are exact, in double precision. A pair is counted in the
+first table in which it meets, so no pair is ever written.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.block_links import lowest_linked
 from ledgerflow.operators.components import connected_components
 from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.tables import read_table
@@ -25,15 +26,21 @@ from ledgerflow.sources.tables import read_table
 TABLES = 56
 SIGNS = 18
 BLOCK_MEMBERS = 512
+#: Vectors that one call compares, on average; a block adds at most twice BLOCK_MEMBERS to them.
+BATCH_MEMBERS = 4096
 
-HASHED = "vec_id long, label string, vector_key binary, vector binary, codes array<long>"
+HASHED = "vec_id long, label string, vector_key binary, vector binary, codes array<int>"
+
+
+@cache
+def _planes(size: int) -> np.ndarray:
+    return np.random.default_rng(size).standard_normal((size, TABLES * SIGNS))
 
 
 def sign_codes(vectors: np.ndarray) -> np.ndarray:
     """The sign pattern of every vector in every table, as one integer each."""
-    planes = np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], TABLES * SIGNS))
-    signs = (vectors @ planes > 0).reshape(len(vectors), TABLES, SIGNS)
-    return signs @ (1 << np.arange(SIGNS, dtype=np.int64))
+    signs = (vectors @ _planes(vectors.shape[1]) > 0).reshape(len(vectors), TABLES, SIGNS)
+    return signs @ (1 << np.arange(SIGNS, dtype=np.int32))
 
 
 def _hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,26 +65,46 @@ def _hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 codes[i] = code
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), labels, pa.array(keys, pa.binary()), pa.array(vectors, pa.binary()),
-             pa.array(codes, pa.list_(pa.int64()))], names=["vec_id", "label", "vector_key", "vector", "codes"])
+             pa.array(codes, pa.list_(pa.int32()))], names=["vec_id", "label", "vector_key", "vector", "codes"])
+
+
+def _lowest_reached(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of n places, the lowest place that the links between i and j reach."""
+    root = np.arange(n)
+    while True:
+        lower = root.copy()
+        np.minimum.at(lower, i, root[j])
+        np.minimum.at(lower, j, root[i])
+        lower = lower[lower]
+        if (lower == root).all():
+            return root
+        root = lower
 
 
-def _bucket_links(cosine: float):
+def _batch_links(cosine: float):
+    """Compares the vectors of each block of a batch of whole blocks."""
     def link(members: pa.Table) -> pa.Table:
-        members = members.sort_by("node")
-        node, own, copies = (members.column(c).to_numpy() for c in ("node", "own", "copies"))
-        table = members.column("table")[0].as_py()
-        unit = np.stack([np.frombuffer(v, np.float64) for v in members.column("vector").to_pylist()])
-        linked = unit @ unit.T >= cosine
-        i, j = np.nonzero(np.triu(linked, 1))
-        codes = sign_codes(unit)
-        counted = np.ones(len(i), dtype=bool)
-        if members.column("a")[0].as_py() != members.column("b")[0].as_py():
-            counted = own[i] != own[j]
-        for earlier in range(table):
-            counted &= codes[i, earlier] != codes[j, earlier]
+        members = members.sort_by([(c, "ascending") for c in ("bucket", "a", "b", "node")])
+        node, own, copies, table, *block = (
+            members.column(c).to_numpy() for c in ("node", "own", "copies", "table", "bucket", "a", "b"))
+        vectors = members.column("vector").to_pylist()
+        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in block], axis=0)) + 1
+        codes = np.zeros((len(node), TABLES), dtype=np.int32)
+        lefts, rights = [cuts[:0]], [cuts[:0]]
+        for start, stop in zip([0, *cuts], [*cuts, len(node)]):
+            unit = np.frombuffer(b"".join(vectors[start:stop]), np.float64).reshape(stop - start, -1)
+            i, j = np.nonzero(np.triu(unit @ unit.T >= cosine, 1))
+            if len(i):
+                codes[start:stop] = sign_codes(unit)
+                lefts.append(i + start)
+                rights.append(j + start)
+        i, j = np.concatenate(lefts), np.concatenate(rights)
+        root = node[_lowest_reached(len(node), i, j)]
+        counted = (block[1][i] == block[2][i]) | (own[i] != own[j])
+        for earlier in range(TABLES):
+            counted &= (table[i] <= earlier) | (codes[i, earlier] != codes[j, earlier])
         i, j = i[counted], j[counted]
         links = (np.bincount(i, copies[j], len(node)) + np.bincount(j, copies[i], len(node))).astype(np.int64)
-        root = node[lowest_linked(linked)]
         told = (links > 0) | (root != node)
         return pa.table({"node": node[told], "root": root[told], "links": links[told]},
                         schema=pa.schema([("node", pa.int64()), ("root", pa.int64()), ("links", pa.int64())]))
@@ -115,8 +142,11 @@ def similar_vectors(embeddings: DataFrame, cosine: float = 0.93) -> DataFrame:
            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
            .select("node", "table", "bucket", "own", F.least("own", "other").alias("a"),
                    F.greatest("own", "other").alias("b")))
-    found = met.join(classes.select("node", "copies", "vector"), "node").groupBy("bucket", "a", "b").applyInArrow(
-        _bucket_links(cosine), "node long, root long, links long")
+    met = materialize(met, "met")
+    batches = met.count() // BATCH_MEMBERS + 1
+    met = met.withColumn("batch", F.pmod(F.xxhash64("bucket", "a", "b"), F.lit(batches)))
+    found = met.join(classes.select("node", "copies", "vector"), "node").groupBy("batch").applyInArrow(
+        _batch_links(cosine), "node long, root long, links long")
     found = materialize(found, "links")
     groups = connected_components(found.where("node != root").select(F.col("node").alias("src"), F.col("root").alias("dst")))
 
