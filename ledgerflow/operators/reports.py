@@ -13,7 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.config import BILLING_VALUE_COLUMNS, DETAILS_PER_VOUCHER, ENGINE
+from ledgerflow.config import BILLING_VALUE_COLUMNS, DETAILS_PER_VOUCHER, ENGINE, SCRIPT, JournalRules
 from ledgerflow.functions import coerce_amount, is_parsable_amount
 from ledgerflow.functions.amounts import CENTS, is_too_large
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
@@ -34,6 +34,28 @@ def invoice_totals(details: DataFrame, keys: Sequence[str] = ("run_id", "invoice
     return details.groupBy(*keys).agg((-F.sum("cents")).cast(CENTS).alias("total"))
 
 
+def rule_differences(billing_text: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+    """Invoices whose offset totals differ between the engine and the script rules.
+
+    Both totals come from one pass over the rows; a rule set that keeps no row
+    of an invoice posts 0.00.
+    """
+    clean = clean_billing(billing_text, ["workday_id", "classification", "billed_status", "invoice_no",
+                                         *[a.amount_column for a in accounts]])
+    rows = clean.select("run_id", "invoice_no", keep_condition(ENGINE).alias("engine"), keep_condition(SCRIPT).alias("script"),
+                        *[coerce_amount(a.amount_column).alias(a.amount_column) for a in accounts])
+
+    def total(rules: JournalRules) -> Column:
+        zero = F.lit(0).cast(CENTS)
+        sums = [F.sum(F.when(F.col(rules.name) & posts(F.col(a.amount_column), rules), rounded_cents(F.col(a.amount_column), rules))
+                      .otherwise(zero)) for a in accounts]
+        return (-sum(sums[1:], sums[0])).cast(CENTS)
+
+    totals = rows.where("engine or script").groupBy("run_id", "invoice_no").agg(
+        total(ENGINE).alias("engine_total"), total(SCRIPT).alias("script_total"))
+    return totals.withColumn("difference", (F.col("engine_total") - F.col("script_total")).cast(CENTS)).where("difference != 0")
+
+
 def detail_quantiles(details: DataFrame) -> DataFrame:
     """Per account: p50, p90 and p99 of the absolute detail amount."""
     q = F.percentile_approx(F.abs("cents"), [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
@@ -50,12 +72,12 @@ def distinct_employees(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def invoice_line_shares(details: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Invoices holding at least ``min_share`` of all detail lines.
 
-    Counts are exact (partial aggregation per invoice); the total is one
-    scalar read back from a global count.
+    Counts are exact (partial aggregation per invoice) and written once; the
+    total is one scalar summed from them.
     """
-    counts = details.groupBy("run_id", "invoice_no").agg(F.count(F.lit(1)).alias("n"))
-    total = details.count()
-    if total == 0:
+    counts = materialize(details.groupBy("run_id", "invoice_no").agg(F.count(F.lit(1)).alias("n")), "invoice_lines")
+    total = counts.agg(F.sum("n")).first()[0]
+    if not total:
         return counts.select("run_id", "invoice_no", F.lit(0.0).alias("share")).where(F.lit(False))
     shares = counts.select("run_id", "invoice_no", (F.col("n") / F.lit(float(total))).alias("share"))
     return shares.where(F.col("share") >= F.lit(min_share))

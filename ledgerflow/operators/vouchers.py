@@ -28,7 +28,7 @@ from ledgerflow.functions import coerce_amount, round_binary_cents, round_half_u
 from ledgerflow.functions.amounts import CENTS
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 from ledgerflow.operators.billing import PROFILE, amount_struct_array, by_rules, clean_billing, kept_rows
-from ledgerflow.operators.ranking import BEFORE, BLOCK, BLOCK_WEIGHT, LOCAL, prefix_blocks
+from ledgerflow.operators.ranking import BEFORE, BLOCK, BLOCK_WEIGHT, LOCAL, exclusive_prefix_sum, prefix_blocks
 from ledgerflow.session import materialize
 
 JOURNAL_COLUMNS: tuple[str, ...] = (
@@ -45,17 +45,18 @@ SORT = "sort_key"
 
 
 def posting_rows(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
-                 accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+                 accounts: Sequence[Account] = DEFAULT_ACCOUNTS, carry: Sequence[str] = ()) -> DataFrame:
     """Kept rows under ``rules`` with the columns that voucher building needs.
 
     ``sort_key`` is the second ordering key of the rule set (after the
     invoice); the clean reference columns are carried for the detail lines.
-    With ``rules`` None, each row follows its own ``profile`` column.
+    With ``rules`` None, each row follows its own ``profile`` column. ``carry``
+    names further columns to keep.
     """
     needed = ["workday_id", "classification", "billed_status", "ic_code", "invoice_no",
               "emp_no_ref", "cap_center_ref", *[a.amount_column for a in accounts]]
     rows = kept_rows(clean_billing(billing_text, needed), rules)
-    extra = [PROFILE] if rules is None else []
+    extra = dict.fromkeys([PROFILE, *carry] if rules is None else carry)
     return rows.select(
         "run_id", "src_row", *extra, "invoice_no", by_rules(rules, lambda r: F.col(r.sort_key)).alias(SORT),
         "workday_id", "ic_code", "cap_center_ref", "emp_no_ref", *[a.amount_column for a in accounts],
@@ -173,39 +174,50 @@ def numbered_details(rows: DataFrame, rules: JournalRules | None = ENGINE,
     return explode_details(numbered_rows(rows, rules, accounts, partitions), rules, accounts)
 
 
-def detail_journal_lines(details: DataFrame, rules: JournalRules | None = ENGINE) -> DataFrame:
-    """Numbered details in journal columns."""
+def detail_journal_lines(details: DataFrame, rules: JournalRules | None = ENGINE, carry: Sequence[str] = ()) -> DataFrame:
+    """Numbered details in journal columns, then the ``carry`` columns."""
     ref1 = by_rules(rules, lambda r: F.col("ic_code") if r.detail_ic_from_row else F.col("invoice_ic_code"))
     return details.select(
         "run_id", "serial", "line_no", F.lit("detail").alias("line_type"), "invoice_no",
         F.lit(DETAIL_POSTING_KEY).alias("posting_key"), F.col("account").cast("int").alias("account"),
         F.col("cents").alias("amount"), ref1.alias("ref_key_1"), F.col("cap_center_ref").alias("ref_key_2"),
-        F.col("emp_no_ref").alias("ref_key_3"), "src_row", F.col("gl_pos").cast("int").alias("gl_pos"),
+        F.col("emp_no_ref").alias("ref_key_3"), "src_row", F.col("gl_pos").cast("int").alias("gl_pos"), *carry,
     )
 
 
-def voucher_totals(details: DataFrame) -> DataFrame:
-    """One row per voucher: serial, invoice, batch, detail count and exact total."""
-    return details.groupBy("run_id", "serial", "invoice_no", "batch", "invoice_ic_code").agg(
+def voucher_totals(details: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per voucher: serial, invoice, batch, detail count and exact total.
+
+    ``carry`` names columns that are the same on all lines of a run.
+    """
+    return details.groupBy("run_id", "serial", "invoice_no", "batch", "invoice_ic_code", *carry).agg(
         F.count(F.lit(1)).alias("detail_count"),
         (-F.sum("cents")).cast(CENTS).alias("total"),
     )
 
 
-def offset_journal_lines(totals: DataFrame) -> DataFrame:
-    """One balancing line per voucher, in journal columns."""
+def serials_of_invoices(invoices: DataFrame) -> DataFrame:
+    """Serial of every voucher from the line count (``n_lines``) of every invoice alone."""
+    counted = invoices.withColumn("n_batches", F.ceil(F.col("n_lines") / F.lit(DETAILS_PER_VOUCHER)).cast("int"))
+    counted = exclusive_prefix_sum(counted.where("n_batches > 0"), ["run_id"], ["invoice_no"], "before", weight=F.col("n_batches"))
+    batches = counted.select("run_id", "invoice_no", "before", F.explode(F.sequence(F.lit(0), F.col("n_batches") - 1)).alias("batch"))
+    return batches.select("run_id", (F.col("before") + F.col("batch") + F.lit(1)).alias("serial"), "invoice_no", "batch")
+
+
+def offset_journal_lines(totals: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One balancing line per voucher, in journal columns, then the ``carry`` columns."""
     return totals.select(
         "run_id", "serial", F.lit(0).alias("line_no"), F.lit("offset").alias("line_type"), "invoice_no",
         F.lit(OFFSET_POSTING_KEY).alias("posting_key"), F.lit(OFFSET_ACCOUNT).alias("account"),
         F.col("total").alias("amount"), F.col("invoice_ic_code").alias("ref_key_1"),
         F.lit(None).cast("string").alias("ref_key_2"), F.lit(None).cast("string").alias("ref_key_3"),
-        F.lit(None).cast("long").alias("src_row"), F.lit(None).cast("int").alias("gl_pos"),
+        F.lit(None).cast("long").alias("src_row"), F.lit(None).cast("int").alias("gl_pos"), *carry,
     )
 
 
 def build_journal(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
                   accounts: Sequence[Account] = DEFAULT_ACCOUNTS,
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """The journal of every run in ``billing_text`` under ``rules``.
 
     One row per line: per voucher an offset line (line_no 0) and its
@@ -213,10 +225,11 @@ def build_journal(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
     ``rules`` None every row follows its run's ``profile`` column, so runs of
     both rule sets are built in one pass. The
     numbered rows are written once to the shared folder, and both the detail
-    lines and the voucher totals are read from that table.
+    lines and the voucher totals are read from that table. ``carry`` names
+    columns of the run that every line keeps.
     """
-    rows = posting_rows(billing_text, rules, accounts)
+    rows = posting_rows(billing_text, rules, accounts, carry)
     numbered = materialize(numbered_rows(rows, rules, accounts, partitions), "numbered")
     details = explode_details(numbered, rules, accounts)
-    offsets = offset_journal_lines(voucher_totals(details))
-    return detail_journal_lines(details, rules).unionByName(offsets)
+    offsets = offset_journal_lines(voucher_totals(details, carry), carry)
+    return detail_journal_lines(details, rules, carry).unionByName(offsets)

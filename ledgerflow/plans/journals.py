@@ -49,16 +49,15 @@ def journals_by_profile(spark: SparkSession, tables_dir: str, chosen: DataFrame,
 
     ``chosen`` has one row per run with entity, period and resolved profile.
     Billing rows are restricted to the chosen runs by a join with that run
-    table, which also gives every row its run's profile; the rules then
+    table, which also gives every row its run's columns; the rules then
     follow each row's profile, so runs of both rule sets share every stage.
     ``carry`` names further columns of ``chosen`` to add to every line.
     """
     billing = read_billing_lines(spark, tables_dir)
     accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
-    runs = chosen.select("run_id", "entity", "period", "profile", *carry)
-    rows = billing.join(runs.select("run_id", "profile"), "run_id")
-    journal = build_journal(rows, None, accounts)
-    return journal.join(runs, "run_id").select(*CLOSE_COLUMNS, *carry)
+    run_columns = ("entity", "period", "profile", *carry)
+    rows = billing.join(chosen.select("run_id", *run_columns), "run_id")
+    return build_journal(rows, None, accounts, carry=run_columns).select(*CLOSE_COLUMNS, *carry)
 
 
 def monthly_close_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.config import ENGINE, SCRIPT
+from ledgerflow.config import ENGINE
 from ledgerflow.functions.amounts import CENTS
 from ledgerflow.operators import reports
 from ledgerflow.operators.accounts import accounts_from_table
@@ -20,18 +20,19 @@ def _accounts(spark: SparkSession, tables_dir: str):
     return accounts_from_table(read_gl_accounts(spark, tables_dir))
 
 
-def details_for(spark: SparkSession, tables_dir: str, rules=ENGINE, billing: DataFrame | None = None) -> DataFrame:
+def details_for(spark: SparkSession, tables_dir: str, rules=ENGINE, billing: DataFrame | None = None,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Posted detail lines (cents, not numbered) of every run under one rule set."""
     billing = billing if billing is not None else read_billing_lines(spark, tables_dir)
     accounts = _accounts(spark, tables_dir)
-    return detail_candidates(posting_rows(billing, rules, accounts), rules, accounts)
+    return detail_candidates(posting_rows(billing, rules, accounts, carry), rules, accounts)
 
 
 def close_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detail lines of the month-end journal: each chosen run under its own profile."""
     chosen = monthly_close_runs(spark, tables_dir).select("run_id", "entity", "period", "profile")
-    rows = read_billing_lines(spark, tables_dir).join(chosen.select("run_id", "profile"), "run_id")
-    return details_for(spark, tables_dir, None, rows).drop("profile").join(chosen, "run_id")
+    rows = read_billing_lines(spark, tables_dir).join(chosen, "run_id")
+    return details_for(spark, tables_dir, None, rows, carry=("entity", "period"))
 
 
 def amount_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,12 +93,7 @@ def voucher_size_profile_query(spark: SparkSession, tables_dir: str) -> DataFram
 
 def profile_diff_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per invoice: where the engine and script rules post different totals."""
-    keys = ["run_id", "invoice_no"]
-    engine = reports.invoice_totals(details_for(spark, tables_dir, ENGINE), keys)
-    script = reports.invoice_totals(details_for(spark, tables_dir, SCRIPT), keys)
-    both = reports.compare_totals(engine, script, keys, "engine_total", "script_total")
-    both = both.withColumn("difference", (F.col("engine_total") - F.col("script_total")).cast(CENTS))
-    return both.where(F.col("difference") != F.lit(0))
+    return reports.rule_differences(read_billing_lines(spark, tables_dir), _accounts(spark, tables_dir))
 
 
 def resubmission_diff_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from ledgerflow.operators.vouchers import (
     numbered_details,
     offset_journal_lines,
     posting_rows,
+    serials_of_invoices,
     voucher_totals,
 )
 from ledgerflow.sources.tables import read_billing_lines, read_gl_accounts
@@ -188,8 +189,9 @@ def voucher_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def voucher_serials_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gap-free serials 1..N per run in invoice, then batch order."""
-    t = voucher_totals(_details(spark, tables_dir))
-    return t.select("run_id", "serial", "invoice_no", "batch")
+    accounts = _accounts(spark, tables_dir)
+    lines = detail_candidates(posting_rows(_billing(spark, tables_dir), ENGINE, accounts), ENGINE, accounts)
+    return serials_of_invoices(lines.groupBy("run_id", "invoice_no").agg(F.count(F.lit(1)).alias("n_lines")))
 
 
 def attach_serial_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ledgerflow.operators.runs import settings_for
 from ledgerflow.operators.sheets import sheet_layouts
 from ledgerflow.operators.vouchers import build_journal
 from ledgerflow.plans.sheets import script_billing, workbook_billing
-from ledgerflow.plans.uploads import export_workbooks
+from ledgerflow.plans.uploads import LINE_VALUES, export_workbooks
 from ledgerflow.session import local_path, materialize
 from ledgerflow.sources.tables import read_billing_runs, read_gl_accounts, read_table
 from ledgerflow.sources.workbooks import scan_workbooks, unreadable_files, workbook_rows
@@ -55,10 +55,10 @@ def upload_workbooks(spark: SparkSession, workbooks: str, tables_dir: str, out_d
     journal_voucher_findings(script).write.parquet(paths["findings"])
 
     def layout(journal: DataFrame) -> DataFrame:
-        return sheet_layout(journal, lambda df: materialize(df, "parts"))
+        return sheet_layout(journal, lambda df: materialize(df, "parts"), values=LINE_VALUES)
 
-    written = export_workbooks(engine, layout(engine), settings, paths["files"]).unionByName(
-        export_workbooks(script, formula_in_last_spacer(layout(script)), settings, paths["files"], script_format=True))
+    written = export_workbooks(layout(engine), settings, paths["files"]).unionByName(
+        export_workbooks(formula_in_last_spacer(layout(script)), settings, paths["files"], script_format=True))
     written = materialize(written, "written")
     readable = F.when(is_script, F.col("layout") == F.lit("direct")).otherwise(F.col("layout") != F.lit("error"))
     silent = settings.join(written, "run_id", "left_anti").join(sheet_layouts(sheets), "run_id", "left").select(
