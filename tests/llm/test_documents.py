@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerflow.llm import embeddings
 from ledgerflow.llm.containment import contained_items, drop_contaminated
 from ledgerflow.llm.embeddings import similar_vectors
 from ledgerflow.llm.mixing import mix_sources, poisson_steps
@@ -71,7 +72,10 @@ def test_near_duplicate_groups(spark, size):
     assert left.count() == len({g for i, g in enumerate(group) if sets[i]}) + sum(not s for s in sets)
 
 
-def test_similar_vectors(spark):
+@pytest.mark.parametrize("block, batch", [(embeddings.BLOCK_MEMBERS, embeddings.BATCH_MEMBERS), (2, 50)])
+def test_similar_vectors(spark, monkeypatch, block, batch):
+    monkeypatch.setattr(embeddings, "BLOCK_MEMBERS", block)
+    monkeypatch.setattr(embeddings, "BATCH_MEMBERS", batch)
     rng = np.random.default_rng(5)
     rows = []
     for base in range(20):
