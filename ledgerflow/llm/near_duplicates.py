@@ -3,9 +3,11 @@
 1. Every text becomes its set of hashed word shingles. Texts with equal sets
    form one class, so exact copies cost nothing further.
 2. Each class gets many universal hash minima, cut into bands. Classes that
-   agree on a band share a bucket. Every member is paired with a leader of the
-   bucket, never with every other member, and pairs whose signatures are far
-   apart are dropped. Connected components of these pairs are the families.
+   agree on a band share a bucket. Every member is compared with a leader of the
+   bucket, which settles those that are very close to it: whatever is similar to
+   them is near the leader too. The other members are compared with each other,
+   so a leader that is unlike them hides no link. Connected components of the
+   pairs with similar signatures are the families.
 3. Inside a family all sets are compared exactly, in blocks of members, so a
    large family is spread over many tasks. Each block returns a spanning
    forest of its confirmed links, not the links.
@@ -33,10 +35,14 @@ from ledgerflow.sources.tables import read_table
 
 BANDS = 40
 ROWS_PER_BAND = 6
-#: Pairs whose estimated similarity is lower than this do not join families.
+#: Members whose estimated similarity to their leader is lower than this do not join its family.
 FAMILY_SIMILARITY = 0.5
-#: Members of a family compared in one task come from two blocks of about this size.
+#: How far an estimate may lie from the similarity; more than four standard deviations at 0.8.
+ESTIMATE_ERROR = 0.12
+#: Members of a family or bucket that are compared with each other come from two blocks of about this size.
 BLOCK_MEMBERS = 512
+#: Bucket members that one call compares, on average; a block adds at most twice BLOCK_MEMBERS to them.
+BATCH_MEMBERS = 1024
 LEADER_ORDERS = 4
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS_PER_BAND + 1, dtype=np.uint64)).astype(np.uint32)
 MULTIPLIERS, SHIFTS = _SEEDS[::2] | np.uint32(1), _SEEDS[1::2]
@@ -99,6 +105,63 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(((x == y).mean(axis=1) - 1 / 256) / (1 - 1 / 256))
 
 
+def _signature_links(least: float) -> Callable[[pa.Table], pa.Table]:
+    """Links the members of each block of a batch whose estimated similarity is ``least`` or more."""
+    width = BANDS * ROWS_PER_BAND
+    needed = width * (least * (1 - 1 / 256) + 1 / 256)
+
+    def link(members: pa.Table) -> pa.Table:
+        members = members.sort_by([(c, "ascending") for c in ("bucket", "a", "b", "node")])
+        node, *block = (members.column(c).to_numpy() for c in ("node", "bucket", "a", "b"))
+        signatures = np.frombuffer(b"".join(members.column("signature").to_pylist()), np.uint8).reshape(-1, width)
+        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in block], axis=0)) + 1
+        root = node.copy()
+        for start, stop in zip([0, *cuts], [*cuts, len(node)]):
+            own = signatures[start:stop]
+            linked = np.array([np.count_nonzero(own == one, axis=1) for one in own]) >= needed
+            if np.count_nonzero(linked) > len(own):
+                root[start:stop] = node[start:stop][lowest_linked(linked)]
+        joined = root != node
+        return pa.table({"node": node[joined], "leader": root[joined]},
+                        schema=pa.schema([("node", pa.int64()), ("leader", pa.int64())]))
+    return link
+
+
+def _family_links(classes: DataFrame, percent: int) -> DataFrame:
+    """(node, leader) links that join any two classes of a bucket whose similarity is ``percent`` / 100 or more.
+
+    Distances of signatures obey the triangle inequality. So a class similar to a
+    settled one is close enough to the leader to be linked with it, and two that
+    are not settled are compared directly.
+    """
+    similar = percent / 100 - ESTIMATE_ERROR
+    settled = FAMILY_SIMILARITY + 1 - similar
+    buckets = classes.select("node", F.posexplode("bands").alias("band", "bucket"))
+    order = F.struct(F.xxhash64("node", F.col("band") % LEADER_ORDERS).alias("rank"), "node")
+    leaders = buckets.groupBy("bucket").agg(F.min(order).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    met = materialize(buckets.join(leaders, "bucket").select("bucket", "node", F.col("leader.node").alias("leader"))
+                      .where("node != leader"), "met")
+    signature = classes.select("node", "signature")
+    compared = materialize(
+        met.select("node", "leader").distinct().join(signature, "node")
+        .join(signature.select(F.col("node").alias("leader"), F.col("signature").alias("other")), "leader")
+        .select("node", "leader", _agreement("signature", "other").alias("similarity")), "compared")
+
+    far = met.join(compared.where(F.col("similarity") < settled), ["node", "leader"]).select("bucket", "node")
+    shared = (far.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+              .select("bucket", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks")))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    dealt = (far.join(shared, "bucket").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .where("blocks = 1 or own != other")
+             .select("node", "bucket", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
+    dealt = materialize(dealt, "unsettled")
+    batch = F.pmod(F.xxhash64("bucket", "a", "b"), F.lit(dealt.count() // BATCH_MEMBERS + 1))
+    direct = (dealt.withColumn("batch", batch).join(signature, "node").groupBy("batch")
+              .applyInArrow(_signature_links(similar), "node long, leader long"))
+    return compared.where(F.col("similarity") >= FAMILY_SIMILARITY).select("node", "leader").union(direct)
+
+
 def confirmed_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the lowest index it is linked to, over links with 100 * shared >= percent * union."""
     n, sizes = len(sets), np.array([len(s) for s in sets], dtype=np.float64)
@@ -157,16 +220,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         least, F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    buckets = classes.select("node", F.posexplode("bands").alias("band", "bucket"))
-    order = F.struct(F.xxhash64("node", F.col("band") % LEADER_ORDERS).alias("rank"), "node")
-    leaders = buckets.groupBy("bucket").agg(F.min(order).alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = (buckets.join(leaders, "bucket").select("node", F.col("leader.node").alias("leader"))
-             .where("node != leader").distinct())
-    signature = classes.select("node", "signature")
-    close = (pairs.join(signature, "node")
-             .join(signature.select(F.col("node").alias("leader"), F.col("signature").alias("other")), "leader")
-             .where(_agreement("signature", "other") >= FAMILY_SIMILARITY).select("node", "leader"))
-    families = connected_components(close, "node", "leader").withColumnRenamed("component", "family")
+    families = connected_components(_family_links(classes, percent), "node", "leader").withColumnRenamed("component", "family")
 
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks"))
     members = families.join(blocks, "family").join(classes.select("node", "least.doc_id", "least.text_hash"), "node")

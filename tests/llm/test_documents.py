@@ -8,14 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgerflow.llm import embeddings
+from ledgerflow.llm import embeddings, near_duplicates
 from ledgerflow.llm.containment import contained_items, drop_contaminated
 from ledgerflow.llm.embeddings import similar_vectors
 from ledgerflow.llm.mixing import mix_sources, poisson_steps
-from ledgerflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from ledgerflow.llm.near_duplicates import (
+    ROWS_PER_BAND, band_keys, drop_near_duplicates, minima, near_duplicate_groups)
 from ledgerflow.llm.packing import RANK_FILE, best_fit, encode, id_matrix, load_encoding, pack_documents
 from ledgerflow.llm.quality import drop_poor, score_quality, fit_quality
-from ledgerflow.llm.words import hashed_texts
+from ledgerflow.llm.words import hashed_texts, shingles
 
 DOCS = "doc_id long, text string, source string, node string, component string, bucket long"
 
@@ -72,6 +73,28 @@ def test_near_duplicate_groups(spark, size):
     assert left.count() == len({g for i, g in enumerate(group) if sets[i]}) + sum(not s for s in sets)
 
 
+def test_near_duplicates_among_long_documents_with_the_same_template(spark, monkeypatch):
+    """Made-up texts: two are almost only the template; long ones that hold it too fill every bucket the two share."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 32)
+    rng = random.Random(5)
+    template = sentence(rng, 50, 10**6)
+    texts = [template + " " + sentence(rng, 4, 10**6) for _ in range(2)]
+    first, second = (minima(shingles(words, 2)) for _, words in hashed_texts(pa.array(texts)))
+    pool = [template.split()[-1], *sentence(rng, 5000, 10**6).split()]
+    (_, hashes), = hashed_texts(pa.array([" ".join(pool)]))
+    for band in np.flatnonzero(band_keys(first) == band_keys(second)):
+        rows = slice(band * ROWS_PER_BAND, (band + 1) * ROWS_PER_BAND)
+        for _ in range(60):
+            chain = [0]
+            while len(chain) < 80:
+                after = rng.randrange(1, len(pool))
+                if (minima(shingles(hashes[[chain[-1], after]], 2))[rows] >= first[rows]).all():
+                    chain.append(after)
+            texts.append(" ".join([template, *(pool[i] for i in chain[1:])]))
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), 2).where("component_id != doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(1, 0)]
+
+
 @pytest.mark.parametrize("block, batch", [(embeddings.BLOCK_MEMBERS, embeddings.BATCH_MEMBERS), (2, 50)])
 def test_similar_vectors(spark, monkeypatch, block, batch):
     monkeypatch.setattr(embeddings, "BLOCK_MEMBERS", block)
