@@ -3,14 +3,17 @@
 Words that occur once in both a stretch of text and a template are anchors.
 The longest increasing run of anchors aligns the two; the gaps between anchors
 are aligned in the same way. The share of the template that is aligned is its
-coverage, so a notice with changed or missing words is still found.
+coverage, so a notice with changed or missing words is still found. Words that
+tell one licence from another must all be there, side by side.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +26,56 @@ from ledgerflow.sources.tables import read_table
 
 LEAST_COVERAGE = 0.8
 
-#: Notices by licence identifier.
+_GNU_HEADER = (
+    "This %s is free software; you can redistribute it and/or modify it under the terms of the {GNU %s} License "
+    "as published by the Free Software Foundation, either version {%s} of the License, or (at your option) any later version.")
+_GNU = {
+    "GPL-2.0": ("program", "General Public", "2"), "GPL-3.0": ("program", "General Public", "3"),
+    "LGPL-2.1": ("library", "Lesser General Public", "2.1"), "LGPL-3.0": ("library", "Lesser General Public", "3"),
+    "AGPL-3.0": ("program", "Affero General Public", "3"),
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Notices by licence identifier. Words in one pair of braces name the licence or its version.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "MIT": "Released under the MIT License.",
+    "All-Rights-Reserved": ("{All rights reserved}.",),
+    "Apache-2.0": (
+        "Licensed under the {Apache} License, Version {2.0}.",
+        "Licensed under the {Apache} License, Version {2.0} (the \"License\"); you may not use this file except in "
+        "compliance with the License. You may obtain a copy of the License at"),
+    "BSD": (
+        "Released under the {BSD} License.",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met"),
+    "BSD-2-Clause": ("Released under the {BSD 2-Clause} License.", "Released under the {2-Clause BSD} License."),
+    "BSD-3-Clause": (
+        "Released under the {BSD 3-Clause} License.", "Released under the {3-Clause BSD} License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+        "products derived from this software without specific prior written permission."),
+    "ISC": (
+        "Released under the {ISC} License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    "MIT": (
+        "Released under the {MIT} License.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    "MPL-2.0": (
+        "Licensed under the {Mozilla Public} License, version {2.0}.",
+        "This Source Code Form is subject to the terms of the {Mozilla Public} License, v. {2.0}."),
+} | {
+    name: ("This work is licensed under the {GNU %s} License, version {%s}." % (title, version),
+           _GNU_HEADER % (work, title, version))
+    for name, (work, title, version) in _GNU.items()
+} | {
+    f"CC-{short}-{version}": (f"Licensed under {{CC {short} {version}}}.",
+                              f"This work is licensed under a {{Creative Commons {title} {version}}} International License.")
+    for short, title in _CREATIVE_COMMONS.items() for version in ("2.0", "2.5", "3.0", "4.0")
 }
 
 _BETWEEN = SPACE.copy()
@@ -86,43 +133,79 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, words[at[i]:at[i + 1]]
 
 
-def find_notices(words: np.ndarray, template: np.ndarray, least: float) -> Iterator[tuple[float, int, int]]:
-    """(coverage, first word, end word) of each place where a text follows the template.
+class Template(NamedTuple):
+    """A notice's words, and the (first, end) positions of those that name its licence."""
+
+    name: str
+    words: np.ndarray
+    naming: list[tuple[int, int]]
+
+
+def read_templates(notices: Mapping[str, Sequence[str]]) -> list[Template]:
+    templates = []
+    for name, texts in notices.items():
+        for text in texts:
+            parts = re.split(r"[{}]", text)
+            words = [w for _, w in _words(pa.array(parts, pa.string()))]
+            ends = np.cumsum([len(w) for w in words]).tolist()
+            if ends[-1]:
+                templates.append(Template(name, np.concatenate(words), list(zip(ends[0::2], ends[1::2]))))
+    return templates
+
+
+def find_notices(words: np.ndarray, template: Template, least: float) -> Iterator[tuple[int, int, int]]:
+    """(aligned words, first word, end word) of each place where a text follows the template.
 
     A stretch is aligned only where it holds enough words of the template for
     the coverage asked for, so no place is lost.
     """
-    needed = int(np.ceil(least * len(template) - 1e-9))
-    hits = np.flatnonzero(np.isin(words, template))
-    reach = 2 * len(template)
-    at, wanted = 0, template.tolist()
+    needed = int(np.ceil(least * len(template.words) - 1e-9))
+    hits = np.flatnonzero(np.isin(words, template.words))
+    reach = 2 * len(template.words)
+    at, wanted = 0, template.words.tolist()
     while at + needed <= len(hits):
         if hits[at + needed - 1] - hits[at] >= reach:
             at += 1
             continue
         low = int(hits[at])
         pairs = align(words[low:low + reach].tolist(), wanted)
-        if len(pairs) >= needed and pairs[0][0] == 0:
+        place = {k: i for i, k in pairs}
+        named = all(place.get(k, -1) == place.get(first, -2) + k - first for first, end in template.naming for k in range(first, end))
+        if len(pairs) >= needed and pairs[0][0] == 0 and named:
             end = low + pairs[-1][0] + 1
-            yield len(pairs) / len(template), low, end
+            yield len(pairs), low, end
             at = int(np.searchsorted(hits, end))
         else:
             at += 1
 
 
-def _scanner(templates: dict[str, np.ndarray], least: float):
+def best_notices(words: np.ndarray, templates: list[Template], least: float) -> list[tuple[str, float, int, int]]:
+    """(licence, coverage, first word, end word) of each notice; where several templates fit, the one with most words aligned."""
+    present = set(np.unique(words).tolist())
+    found = []
+    for template in templates:
+        wanted = template.words.tolist()
+        if (all(present.issuperset(wanted[first:end]) for first, end in template.naming)
+                and sum(w in present for w in wanted) >= least * len(wanted) - 1e-9):
+            found += [(-n, -n / len(wanted), low, end, template.name) for n, low, end in find_notices(words, template, least)]
+    kept: list[tuple[str, float, int, int]] = []
+    for _, coverage, low, end, name in sorted(found):
+        if all(end <= first or low >= last for _, _, first, last in kept):
+            kept.append((name, -coverage, low, end))
+    return sorted(kept, key=lambda notice: notice[2])
+
+
+def _scanner(templates: list[Template], least: float):
     known = np.zeros(1 << 16, dtype=bool)
-    for template in templates.values():
-        known[template & np.uint64(0xFFFF)] = True
+    for template in templates:
+        known[template.words & np.uint64(0xFFFF)] = True
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for i, words in _words(batch.column(1)):
-                if not known[words & np.uint64(0xFFFF)].any():
-                    continue
-                for name, template in templates.items():
-                    rows += [(i, name, *place) for place in find_notices(words, template, least)]
+                if known[words & np.uint64(0xFFFF)].any():
+                    rows += [(i, *notice) for notice in best_notices(words, templates, least)]
             if rows:
                 at, names, coverage, start, end = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
@@ -132,20 +215,22 @@ def _scanner(templates: dict[str, np.ndarray], least: float):
     return scan
 
 
-def license_notices(docs: DataFrame, templates: Mapping[str, str] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
-    """Every place where a document follows a licence template.
+def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
+    """Every place where a document follows a licence notice.
+
+    ``notices`` has the texts of each licence; words in braces must stand in the
+    document side by side. Licences without a text in it are not found.
 
     ``docs`` needs ``doc_id`` and ``text``. Words are letters and digits, A-Z
     read as a-z. Returns ``doc_id``, ``license``, ``coverage`` (aligned share of
     the template, at least ``least``), ``first_word`` and ``end_word`` (word
-    numbers in the text). Places of one template don't overlap. Null and empty
-    texts have no notice, templates without words none either; repeated rows are
+    numbers in the text). Places don't overlap: the notice with most words aligned
+    is kept. Null and empty texts have no notice, templates without words none either; repeated rows are
     reported as often as they occur. An empty table gives an empty result.
     """
     ship_package(docs.sparkSession)
-    hashed = {name: words for name, (_, words) in zip(templates, _words(pa.array(list(templates.values()), pa.string()))) if len(words)}
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _scanner(hashed, least), "doc_id long, license string, coverage double, first_word long, end_word long")
+        _scanner(read_templates(notices), least), "doc_id long, license string, coverage double, first_word long, end_word long")
 
 
 def license_notices_query(spark: SparkSession, tables_dir: str) -> DataFrame:

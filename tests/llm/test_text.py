@@ -89,15 +89,28 @@ def test_alignment():
 
 
 def test_license_notices(spark):
-    rows = [(i, "made up text before. %s And after it." % notice, name) for i, (name, notice) in enumerate(sorted(NOTICES.items()))]
-    changed = [(10, "Licensed under the APACHE licence, version 2.0", "Apache-2.0")]
-    clean = [(20, None, "a"), (21, "", "a"), (22, "the work is under the public version of the licence " * 30, "a")]
+    notices = [(name, notice) for name, texts in sorted(NOTICES.items()) for notice in texts]
+    rows = [(i, "made up text before. %s And after it." % notice, name) for i, (name, notice) in enumerate(notices)]
+    changed = [(1000, "Licensed under the APACHE licence, version 2.0", "Apache-2.0")]
+    clean = [(2000, None, "a"), (2001, "", "a"), (2002, "the work is under the public version of the licence " * 30, "a")]
     found = license_notices(table(spark, rows + changed + clean)).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, _, name in rows + changed]
-    assert all(r.coverage == 1 and r.first_word == 4 for r in found if r.doc_id < 10)
+    assert all(r.coverage == 1 and r.first_word == 4 for r in found if r.doc_id < 1000)
     assert license_notices(table(spark, [])).count() == 0
 
 
+def test_license_notices_tell_licences_apart(spark):
+    texts = {
+        "Released under the BSD License.": ["BSD"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "Released under the Foo License.": [], "Licensed under the Apache License, Version 1.1.": [],
+        "Copyright 2020 A. All rights reserved. Distributed under the terms of the MIT license.": ["All-Rights-Reserved", "MIT"],
+    }
+    found = license_notices(table(spark, [(i, text, "a") for i, text in enumerate(texts)])).collect()
+    assert [sorted(r.license for r in found if r.doc_id == i) for i in range(len(texts))] == list(texts.values())
+
+
 def test_url_verdicts(spark):
     urls = [
         ("https://a.Example.ORG/es/1?x", "example.org/es/", "block"), ("https://example.org/en/17", "example.org/en/1", "block"),
