@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.words import hashed_texts, runs
+from ledgerflow.llm.words import hashed_texts, runs, shingles
 from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.tables import read_table
 
@@ -36,25 +36,26 @@ def _item_shingles(percent: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, words in hashed_texts(batch.column(2), fold_case=True):
-                items = np.unique(runs(words, SHINGLE_WORDS))
+                items = shingles(words, SHINGLE_WORDS)
                 if len(items):
                     partition = 1 << int(len(items) - 1).bit_length()
                     least = np.arange(len(items)) < kept_minima(partition, percent)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([batch.column(c)[i].as_py()] * len(items), kind) for c, kind in
                          ((0, pa.int64()), (1, pa.int64()))]
-                        + [pa.array(items.view(np.int64)), pa.array(least), pa.array([len(items)] * len(items), pa.int64())],
-                        names=["item_id", "item_hash", "shingle", "least", "n_item"])
+                        + [pa.array(items.view(np.int64)), pa.array(least), pa.array([len(items)] * len(items), pa.int64()),
+                           pa.array([min(len(words), SHINGLE_WORDS)] * len(items), pa.int64())],
+                        names=["item_id", "item_hash", "shingle", "least", "n_item", "n_words"])
     return read
 
 
-def _document_shingles(marked: Broadcast):
+def _document_shingles(marked: Broadcast, sizes: list[int]):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(marked.value, np.uint8)
         for batch in batches:
             rows, found = [], []
             for i, words in hashed_texts(batch.column(2), fold_case=True):
-                items = runs(words, SHINGLE_WORDS)
+                items = np.concatenate([words[:0], *(runs(words, size) for size in sizes)])
                 at = (items % np.uint64(FILTER_BITS)).astype(np.int64)
                 items = np.unique(items[(bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1])
                 rows.append(np.full(len(items), i))
@@ -83,8 +84,8 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> Dat
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``. Returns ``doc_id``, ``item_id``, ``n_shared``, ``n_item``,
     ``containment`` and ``text_hash`` (hash of the document's text). Words are
-    runs of bytes other than white space, A-Z read as a-z. Items with fewer
-    than five words, null and empty texts match nothing. Repeated rows of a
+    runs of bytes other than white space, A-Z read as a-z. An item with
+    fewer than five words is one shingle; null and empty texts match nothing. Repeated rows of a
     document or an item give one row; rows that share an id but not a text are
     judged apart. Empty tables give an empty result.
     """
@@ -94,9 +95,10 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> Dat
         return table.select(F.col(key).cast("long").alias(key), F.xxhash64("text").alias("text_hash"), "text")
 
     wanted = materialize(keyed(items, "item_id").distinct().mapInArrow(
-        _item_shingles(percent), "item_id long, item_hash long, shingle long, least boolean, n_item long"), "items")
+        _item_shingles(percent), "item_id long, item_hash long, shingle long, least boolean, n_item long, n_words long"), "items")
+    sizes = [row.n_words for row in wanted.select("n_words").distinct().collect()]
     present = keyed(docs, "doc_id").mapInArrow(
-        _document_shingles(_filter_of(wanted)), "doc_id long, text_hash long, shingle long").distinct()
+        _document_shingles(_filter_of(wanted), sizes), "doc_id long, text_hash long, shingle long").distinct()
     shared = (present.join(wanted, "shingle").groupBy("doc_id", "text_hash", "item_id", "item_hash", "n_item")
               .agg(F.count(F.lit(1)).alias("n_shared"), F.max("least").alias("candidate")))
     return shared.where(F.col("candidate") & (100 * F.col("n_shared") >= percent * F.col("n_item"))).select(

@@ -138,6 +138,13 @@ def test_contained_items(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(d for d, _ in rows if d not in {x for x, _ in want})
 
 
+def test_contained_items_of_few_words(spark):
+    items = spark.createDataFrame([(1, "Forty two"), (2, "yes"), (3, "a b c d"), (4, "")], "item_id long, text string")
+    rows = [(10, "it is forty TWO today"), (11, "forty and two"), (12, "yes"), (13, "x a b c d"), (14, "a b c"), (15, "")]
+    found = contained_items(documents(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(10, 1), (12, 2), (13, 3)]
+
+
 def test_poisson_mixing(spark):
     for mean in (0.0, 0.3, 4.0, 2000.0):
         steps = poisson_steps(mean)
