@@ -21,7 +21,7 @@ from ledgerflow.plans.sheets import script_billing, workbook_billing
 from ledgerflow.plans.uploads import LINE_VALUES, export_workbooks
 from ledgerflow.session import local_path, materialize
 from ledgerflow.sources.tables import read_billing_runs, read_gl_accounts, read_table
-from ledgerflow.sources.workbooks import scan_workbooks, unreadable_files, workbook_rows
+from ledgerflow.sources.workbooks import readable_runs, scan_workbooks, unreadable_files, workbook_rows
 
 
 def upload_workbooks(spark: SparkSession, workbooks: str, tables_dir: str, out_dir: str,
@@ -39,7 +39,7 @@ def upload_workbooks(spark: SparkSession, workbooks: str, tables_dir: str, out_d
     scanned = materialize(scan_workbooks(spark, workbooks), "scanned")
     unreadable_files(scanned).write.parquet(paths["unreadable"])
     sheets = workbook_rows(scanned)
-    found = materialize(sheets.select("run_id").distinct(), "runs")
+    found = materialize(readable_runs(scanned), "runs")
     runs = read_billing_runs(spark, tables_dir)
     settings = materialize(settings_for(found, runs, overrides), "settings")
     is_script = F.col("profile") == F.lit("script")

@@ -11,7 +11,7 @@ from ledgerflow.functions.amounts import coerce_amount, round_binary_cents, roun
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS
 from ledgerflow.operators.reports import oversized_amount_texts
 from ledgerflow.sources.journal_table import read_journal, write_journal
-from ledgerflow.sources.workbooks import decode_text, encode_text, read_sheet_cells, sheet_grid, xml_text
+from ledgerflow.sources.workbooks import decode_text, encode_text, read_sheet, xml_text
 
 
 def test_a_run_rebuilt_without_lines_has_none(spark):
@@ -44,7 +44,7 @@ def test_cells_without_references_keep_their_rows():
     with zipfile.ZipFile(buffer, "w") as z:
         for name, text in HAND_WRITTEN.items():
             z.writestr(name, sheet if name.endswith("sheet2.xml") else text)
-    assert list(sheet_grid(read_sheet_cells(buffer.getvalue()))) == [
+    assert list(read_sheet(buffer.getvalue())) == [
         (1, ["1", None, "9"]), (2, ["2", None, None]), (3, [None] * 3), (4, ["4", None, None])]
 
 
