@@ -44,6 +44,11 @@ def round_binary_cents(amount: Column | str) -> Column:
     return -F.coalesce(text.try_cast(CENTS), F.lit(0).cast(CENTS))
 
 
+def total_cents(total: Column) -> Column:
+    """A sum of cents as a posted amount; null if no posted amount can hold it."""
+    return total.try_cast(CENTS)
+
+
 def is_too_large(amount: Column | str) -> Column:
     """True when an amount has more digits than a posted amount can hold."""
     return F.abs(_col(amount)).try_cast(CENTS).isNull() & _col(amount).isNotNull()

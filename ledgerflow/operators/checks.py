@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import BALANCE_TOLERANCE, DETAILS_PER_VOUCHER, ENGINE, MAX_LINES_PER_VOUCHER
 from ledgerflow.functions import clean_text, coerce_amount, is_parsable_amount
-from ledgerflow.functions.amounts import CENTS
+from ledgerflow.functions.amounts import CENTS, total_cents
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 from ledgerflow.operators.billing import keep_condition
 
 
 def voucher_stats(lines: DataFrame, file_col: str, ref_col: str) -> DataFrame:
-    """Sum (nulls as 0, rounded to cents) and line count of every voucher."""
+    """Sum (nulls as 0, rounded to cents; null if beyond any amount) and line count of every voucher."""
     return (
         lines.where(F.col(ref_col).isNotNull())
         .groupBy(file_col, ref_col)
         .agg(
-            F.sum(F.coalesce(F.col("amount"), F.lit(0).cast(CENTS))).cast(CENTS).alias("difference"),
+            total_cents(F.sum(F.coalesce(F.col("amount"), F.lit(0).cast(CENTS)))).alias("difference"),
             F.count(F.lit(1)).alias("line_count"),
         )
-        .withColumn("unbalanced", F.abs("difference") > F.lit(BALANCE_TOLERANCE).cast(CENTS))
+        .withColumn("unbalanced", F.coalesce(F.abs("difference") > F.lit(BALANCE_TOLERANCE).cast(CENTS), F.lit(True)))
         .withColumn("too_long", F.col("line_count") > F.lit(MAX_LINES_PER_VOUCHER))
     )
 
@@ -48,7 +48,7 @@ def line_limit_findings(uploads: DataFrame) -> DataFrame:
 def control_totals(uploads: DataFrame) -> DataFrame:
     """Per file: total of all amounts and the formula cell that shows it."""
     out = uploads.groupBy("file_name").agg(
-        F.sum(F.coalesce(F.col("amount"), F.lit(0).cast(CENTS))).cast(CENTS).alias("control_total"),
+        total_cents(F.sum(F.coalesce(F.col("amount"), F.lit(0).cast(CENTS)))).alias("control_total"),
         F.max(F.when(F.col("amount").isNotNull(), F.col("sheet_row"))).cast("long").alias("last_amount_row"),
     )
     formula = F.concat(F.lit("=ROUND(SUM(J4:J"), F.col("last_amount_row").cast("string"), F.lit("),2)"))
@@ -65,7 +65,7 @@ def file_verdicts(uploads: DataFrame) -> DataFrame:
     )
     totals = uploads.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.sum(F.coalesce(F.col("amount"), F.lit(0).cast(CENTS))).cast(CENTS).alias("control_total"),
+        total_cents(F.sum(F.coalesce(F.col("amount"), F.lit(0).cast(CENTS)))).alias("control_total"),
     )
     out = totals.join(per_file, "file_name", "left").select(
         "file_name", "row_count",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.config import OFFSET_ACCOUNT
-from ledgerflow.functions.amounts import CENTS
+from ledgerflow.functions.amounts import CENTS, total_cents
 from ledgerflow.operators.runs import latest_runs, utc_instant
 
 
@@ -37,8 +37,8 @@ def changed_totals(details: DataFrame, chosen: DataFrame, late: DataFrame) -> Da
         F.struct("account", "total"), F.struct(F.lit(OFFSET_ACCOUNT).alias("account"), (-F.col("total")).alias("total")))))
     zero = F.lit(0).cast(CENTS)
     totals = lines.join(chosen, "run_id").groupBy("period", "currency", "account").agg(
-        F.sum(F.when(F.col("at_close"), F.col("total")).otherwise(zero)).cast(CENTS).alias("total_at_close"),
-        F.sum(F.when(F.col("now"), F.col("total")).otherwise(zero)).cast(CENTS).alias("total_now"))
-    changed = totals.withColumn("change", (F.col("total_now") - F.col("total_at_close")).cast(CENTS)).where("change != 0")
+        F.sum(F.when(F.col("at_close"), F.col("total")).otherwise(zero)).alias("total_at_close"),
+        F.sum(F.when(F.col("now"), F.col("total")).otherwise(zero)).alias("total_now"))
+    changed = totals.withColumn("change", F.col("total_now") - F.col("total_at_close")).where("change != 0")
     return changed.join(late, "period").select(
-        "period", "currency", "account", "total_at_close", "total_now", "change", "late_runs")
+        "period", "currency", "account", *[total_cents(F.col(c)).alias(c) for c in ("total_at_close", "total_now", "change")], "late_runs")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import BILLING_VALUE_COLUMNS, DETAILS_PER_VOUCHER, ENGINE, SCRIPT, JournalRules
 from ledgerflow.functions import coerce_amount, is_parsable_amount
-from ledgerflow.functions.amounts import CENTS, is_too_large
+from ledgerflow.functions.amounts import CENTS, is_too_large, total_cents
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 from ledgerflow.operators.billing import clean_billing, keep_condition
 from ledgerflow.operators.components import connected_components
@@ -30,15 +30,15 @@ QUANTILE_ACCURACY = 10_000
 
 
 def invoice_totals(details: DataFrame, keys: Sequence[str] = ("run_id", "invoice_no")) -> DataFrame:
-    """Sum of the offsets of every invoice: the absolute sum of its detail cents."""
-    return details.groupBy(*keys).agg((-F.sum("cents")).cast(CENTS).alias("total"))
+    """Sum of the offsets of every invoice: the absolute sum of its detail cents, of any size."""
+    return details.groupBy(*keys).agg((-F.sum("cents")).alias("total"))
 
 
 def rule_differences(billing_text: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
     """Invoices whose offset totals differ between the engine and the script rules.
 
     Both totals come from one pass over the rows; a rule set that keeps no row
-    of an invoice posts 0.00.
+    of an invoice posts 0.00. A total too large for a posted amount is null.
     """
     clean = clean_billing(billing_text, ["workday_id", "classification", "billed_status", "invoice_no",
                                          *[a.amount_column for a in accounts]])
@@ -49,11 +49,12 @@ def rule_differences(billing_text: DataFrame, accounts: Sequence[Account] = DEFA
         zero = F.lit(0).cast(CENTS)
         sums = [F.sum(F.when(F.col(rules.name) & posts(F.col(a.amount_column), rules), rounded_cents(F.col(a.amount_column), rules))
                       .otherwise(zero)) for a in accounts]
-        return (-sum(sums[1:], sums[0])).cast(CENTS)
+        return -sum(sums[1:], sums[0])
 
     totals = rows.where("engine or script").groupBy("run_id", "invoice_no").agg(
         total(ENGINE).alias("engine_total"), total(SCRIPT).alias("script_total"))
-    return totals.withColumn("difference", (F.col("engine_total") - F.col("script_total")).cast(CENTS)).where("difference != 0")
+    differing = totals.withColumn("difference", F.col("engine_total") - F.col("script_total")).where("difference != 0")
+    return differing.select("run_id", "invoice_no", *[total_cents(F.col(c)).alias(c) for c in ("engine_total", "script_total", "difference")])
 
 
 def detail_quantiles(details: DataFrame) -> DataFrame:
@@ -217,7 +218,7 @@ def status_case_losses(billing_text: DataFrame, accounts: Sequence[Account] = DE
     sizes = [F.sum(F.when(posts(coerce_amount(a.amount_column), ENGINE), F.abs(rounded_cents(coerce_amount(a.amount_column), ENGINE)))
                    .otherwise(zero)) for a in accounts]
     return lost.groupBy("run_id", "classification", "billed_status").agg(
-        F.count(F.lit(1)).alias("n_rows"), sum(sizes[1:], sizes[0]).cast(CENTS).alias("amount"))
+        F.count(F.lit(1)).alias("n_rows"), total_cents(sum(sizes[1:], sizes[0])).alias("amount"))
 
 
 def posting_trace(billing_text: DataFrame, accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
@@ -257,12 +258,16 @@ def account_reconciliation(lines: DataFrame) -> DataFrame:
     what was posted, so that nothing is lost between billing and journal.
 
     ``lines`` are the account lines of kept rows (posting or not) with
-    ``posted`` and, for posted lines, ``cents``.
+    ``posted`` and, for posted lines, ``cents``. Amounts too large to post, which
+    post 0.00, are counted in ``oversized_lines`` and left out of the totals. A
+    total that its column can't hold is null.
     """
+    fits = F.col("posted") & ~is_too_large(F.col("amount"))
     return lines.groupBy("run_id", F.col("account").cast("int").alias("account")).agg(
         F.count(F.lit(1)).alias("billed_lines"),
         F.count_if("posted").alias("posted_lines"),
         F.count_if(~F.col("posted") & (F.col("amount") != 0)).alias("skipped_lines"),
-        F.sum(F.when(F.col("posted"), F.abs("amount").cast(BILLED))).cast(BILLED).alias("billed_amount"),
-        (-F.sum(F.when(F.col("posted"), F.col("cents")))).cast(CENTS).alias("posted_total"),
-    ).withColumn("rounding_gap", (F.col("posted_total") - F.col("billed_amount")).cast(BILLED))
+        F.count_if(F.col("posted") & is_too_large(F.col("amount"))).alias("oversized_lines"),
+        F.sum(F.when(fits, F.abs("amount").cast(BILLED))).try_cast(BILLED).alias("billed_amount"),
+        total_cents(-F.sum(F.when(fits, F.col("cents")))).alias("posted_total"),
+    ).withColumn("rounding_gap", (F.col("posted_total") - F.col("billed_amount")).try_cast(BILLED))

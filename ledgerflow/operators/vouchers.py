@@ -12,6 +12,7 @@ over many tasks rather than held by one window partition.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,13 @@ from ledgerflow.config import (
     DETAIL_POSTING_KEY,
     DETAILS_PER_VOUCHER,
     ENGINE,
+    MAX_LINES_PER_VOUCHER,
     OFFSET_ACCOUNT,
     OFFSET_POSTING_KEY,
     JournalRules,
 )
 from ledgerflow.functions import coerce_amount, round_binary_cents, round_half_up_cents
-from ledgerflow.functions.amounts import CENTS
+from ledgerflow.functions.amounts import total_cents
 from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS, Account
 from ledgerflow.operators.billing import PROFILE, amount_struct_array, by_rules, clean_billing, kept_rows
 from ledgerflow.operators.ranking import BEFORE, BLOCK, BLOCK_WEIGHT, LOCAL, exclusive_prefix_sum, prefix_blocks
@@ -192,10 +194,38 @@ def voucher_totals(details: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """
     return details.groupBy("run_id", "serial", "invoice_no", "batch", "invoice_ic_code", *carry).agg(
         F.count(F.lit(1)).alias("detail_count"),
-        (-F.sum("cents")).cast(CENTS).alias("total"),
+        total_cents(-F.sum("cents")).alias("total"),
     )
 
 
+def may_exceed(accounts: Sequence[Account]) -> Column:
+    """True for rows with an amount so large that a voucher of such amounts could exceed a posted one."""
+    limit = F.lit(float(10 ** 16 // MAX_LINES_PER_VOUCHER))
+    large = [(F.col(f"amount_{a.gl_pos}") >= limit) | (F.col(f"amount_{a.gl_pos}") <= -limit) for a in accounts]
+    return reduce(Column.__or__, large)
+
+
+def oversized_vouchers(numbered: DataFrame, rules: JournalRules | None, accounts: Sequence[Account]) -> DataFrame:
+    """Vouchers whose balancing amount no posted amount can hold, with their exact totals.
+
+    Only runs with very large amounts are totalled, so there is mostly nothing to do.
+    """
+    runs = numbered.where(may_exceed(accounts)).select("run_id").distinct()
+    details = explode_details(numbered.join(runs, "run_id", "left_semi"), rules, accounts)
+    totals = details.groupBy("run_id", "serial", "invoice_no").agg(
+        F.count(F.lit(1)).alias("detail_count"), (-F.sum("cents")).cast("decimal(28,2)").alias("total"))
+    return totals.where(total_cents(F.col("total")).isNull())
+
+
+def held_back_vouchers(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
+                       accounts: Sequence[Account] = DEFAULT_ACCOUNTS) -> DataFrame:
+    """The vouchers for which ``build_journal`` holds back their whole run."""
+    rows = posting_rows(billing_text, rules, accounts)
+    suspects = materialize(with_amounts(rows, rules, accounts).where(may_exceed(accounts)).select("run_id").distinct(), "suspects")
+    numbered = materialize(numbered_rows(rows.join(suspects, "run_id", "left_semi"), rules, accounts), "numbered")
+    return oversized_vouchers(numbered, rules, accounts)
+
+
 def serials_of_invoices(invoices: DataFrame) -> DataFrame:
     """Serial of every voucher from the line count (``n_lines``) of every invoice alone."""
     counted = invoices.withColumn("n_batches", F.ceil(F.col("n_lines") / F.lit(DETAILS_PER_VOUCHER)).cast("int"))
@@ -221,7 +251,9 @@ def build_journal(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
     """The journal of every run in ``billing_text`` under ``rules``.
 
     One row per line: per voucher an offset line (line_no 0) and its
-    details (line_no 1..998). Runs without posting lines give no rows. With
+    details (line_no 1..998). Runs without posting lines give no rows, nor do runs
+    with a voucher whose total is too large to post: ``held_back_vouchers`` lists
+    those, and all other runs post. With
     ``rules`` None every row follows its run's ``profile`` column, so runs of
     both rule sets are built in one pass. The
     numbered rows are written once to the shared folder, and both the detail
@@ -230,6 +262,9 @@ def build_journal(billing_text: DataFrame, rules: JournalRules | None = ENGINE,
     """
     rows = posting_rows(billing_text, rules, accounts, carry)
     numbered = materialize(numbered_rows(rows, rules, accounts, partitions), "numbered")
+    if not numbered.where(may_exceed(accounts)).isEmpty():
+        held_back = materialize(oversized_vouchers(numbered, rules, accounts).select("run_id").distinct(), "held_back")
+        numbered = numbered.join(held_back, "run_id", "left_anti")
     details = explode_details(numbered, rules, accounts)
     offsets = offset_journal_lines(voucher_totals(details, carry), carry)
     return detail_journal_lines(details, rules, carry).unionByName(offsets)

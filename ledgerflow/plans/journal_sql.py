@@ -281,17 +281,17 @@ SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY o1, o2) AS journa
 FROM rows
 """
 
-RECONCILIATION_SQL = journal_with("engine") + """
+RECONCILIATION_SQL = journal_with("engine") + """,
+sized AS (SELECT *, abs(amount) >= 0.01 AS posted, abs(amount) >= 1e16 AS oversized FROM l),
+exact AS (SELECT *, CASE WHEN posted AND NOT oversized THEN CAST(CAST(abs(amount) AS VARCHAR) AS DECIMAL(24,6)) END AS billed,
+                 CASE WHEN posted AND NOT oversized THEN -(""" + HALF_UP_SQL + """) END AS cents FROM sized)
 SELECT run_id, CAST(account AS INTEGER) AS account, count(*) AS billed_lines,
-       count(*) FILTER (WHERE abs(amount) >= 0.01) AS posted_lines,
-       count(*) FILTER (WHERE abs(amount) < 0.01 AND amount <> 0) AS skipped_lines,
-       CAST(sum(CASE WHEN abs(amount) >= 0.01 THEN CAST(CAST(abs(amount) AS VARCHAR) AS DECIMAL(24,6)) END)
-            AS DECIMAL(24,6)) AS billed_amount,
-       CAST(sum(CASE WHEN abs(amount) >= 0.01 THEN -(""" + HALF_UP_SQL + """) END) AS DECIMAL(18,2)) AS posted_total,
-       CAST(CAST(sum(CASE WHEN abs(amount) >= 0.01 THEN -(""" + HALF_UP_SQL + """) END) AS DECIMAL(18,2))
-            - sum(CASE WHEN abs(amount) >= 0.01 THEN CAST(CAST(abs(amount) AS VARCHAR) AS DECIMAL(24,6)) END)
-            AS DECIMAL(24,6)) AS rounding_gap
-FROM l GROUP BY run_id, account
+       count(*) FILTER (WHERE posted) AS posted_lines,
+       count(*) FILTER (WHERE NOT posted AND amount <> 0) AS skipped_lines,
+       count(*) FILTER (WHERE oversized) AS oversized_lines,
+       CAST(sum(billed) AS DECIMAL(24,6)) AS billed_amount, CAST(sum(cents) AS DECIMAL(18,2)) AS posted_total,
+       CAST(CAST(sum(cents) AS DECIMAL(18,2)) - sum(billed) AS DECIMAL(24,6)) AS rounding_gap
+FROM exact GROUP BY run_id, account
 """
 
 _SETTINGS = """

@@ -15,7 +15,7 @@ from ledgerflow.config import ENGINE, SCRIPT, JournalRules
 from ledgerflow.operators.accounts import accounts_from_table
 from ledgerflow.operators.checks import journal_invoice_summary, journal_voucher_findings
 from ledgerflow.operators.runs import latest_runs, resolved_settings, table_runs
-from ledgerflow.operators.vouchers import JOURNAL_COLUMNS, build_journal
+from ledgerflow.operators.vouchers import JOURNAL_COLUMNS, build_journal, held_back_vouchers
 from ledgerflow.sources.journal_table import read_journal, write_journal
 from ledgerflow.sources.tables import read_billing_lines, read_billing_runs, read_gl_accounts
 
@@ -39,6 +39,12 @@ def journal_script_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return journal_for(spark, tables_dir, SCRIPT)
 
 
+def held_back_vouchers_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vouchers whose total is too large to post; the engine journal holds back their runs, so that all others post."""
+    accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
+    return held_back_vouchers(read_billing_lines(spark, tables_dir), ENGINE, accounts)
+
+
 def runs_with_profile(runs: DataFrame) -> DataFrame:
     settings = resolved_settings(runs).select("run_id", "profile")
     return runs.drop("profile").join(settings, "run_id")
@@ -83,11 +89,12 @@ def empty_chosen_runs(chosen: DataFrame, journal: DataFrame) -> DataFrame:
 
 
 def write_engine_journal(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Engine journal job: the journal by run, and the runs without a voucher."""
+    """Engine journal job: the journal by run, the runs without a voucher and the vouchers that hold back theirs."""
     from ledgerflow.operators.checks import empty_runs
 
     journal = journal_engine_query(spark, tables_dir)
-    paths = {"journal": os.path.join(out_dir, "journal"), "empty_runs": os.path.join(out_dir, "empty_runs")}
+    paths = {name: os.path.join(out_dir, name) for name in ("journal", "empty_runs", "held_back")}
+    held_back_vouchers_query(spark, tables_dir).write.mode("overwrite").parquet(paths["held_back"])
     runs = table_runs(read_billing_runs(spark, tables_dir))
     write_journal(journal, paths["journal"], runs)
     written = read_journal(spark, paths["journal"])

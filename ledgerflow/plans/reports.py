@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import ENGINE
-from ledgerflow.functions.amounts import CENTS
+from ledgerflow.functions.amounts import total_cents
 from ledgerflow.operators import reports
 from ledgerflow.operators.accounts import accounts_from_table
 from ledgerflow.operators.billing import clean_billing, keep_condition
@@ -110,14 +110,16 @@ def resubmission_diff_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = ["entity", "period", "invoice_no"]
     both = reports.compare_totals(latest, previous, keys, "latest_total", "previous_total")
     both = both.join(pairs, ["entity", "period"])
-    return both.select("entity", "period", "invoice_no", "latest_run", "previous_run", "latest_total",
-                       "previous_total", (F.col("latest_total") - F.col("previous_total")).cast(CENTS).alias("change"))
+    amounts = {"latest_total": F.col("latest_total"), "previous_total": F.col("previous_total"),
+               "change": F.col("latest_total") - F.col("previous_total")}
+    return both.select("entity", "period", "invoice_no", "latest_run", "previous_run",
+                       *[total_cents(amount).alias(name) for name, amount in amounts.items()])
 
 
 def _close_totals(spark: SparkSession, tables_dir: str, keys: list) -> DataFrame:
     details = close_details(spark, tables_dir)
     return details.groupBy(*keys).agg(
-        F.sum("cents").cast(CENTS).alias("amount_total"), F.count(F.lit(1)).alias("detail_lines"))
+        total_cents(F.sum("cents")).alias("amount_total"), F.count(F.lit(1)).alias("detail_lines"))
 
 
 def gl_account_totals_query(spark: SparkSession, tables_dir: str) -> DataFrame:
