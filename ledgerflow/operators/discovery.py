@@ -125,6 +125,8 @@ HEADER_FEATURE_WEIGHT = 25
 # Scores are mean log-likelihoods per feature times this factor, so columns
 # with many values do not saturate every posterior at 0 or 1.
 TEMPER = 10.0
+# Features are numbers below this, so the model has the same size however many words and shapes there are.
+FEATURES = 4096
 # A role is placed only where its posterior is at least this.
 MIN_POSTERIOR = 0.5
 
@@ -141,13 +143,16 @@ def column_features(sheets: DataFrame) -> DataFrame:
     """Feature counts of every sheet column: (run_id, pos, feature, n).
 
     Features are the header's words and, over all data rows, the shapes of
-    the column's values and its alphabetic values.
+    the column's values and its alphabetic values, each hashed to a number.
     """
+    def number(text: Column) -> Column:
+        return F.pmod(F.xxhash64(text), F.lit(FEATURES)).cast("int")
+
     headers = header_cells(sheets).select(
         "run_id", F.col("pos").cast("int").alias("pos"),
         F.explode(F.split(F.lower(F.coalesce(F.col("header"), F.lit("blank"))), "[^a-z0-9]+")).alias("w"))
     header_features = headers.where(F.col("w") != "").select(
-        "run_id", "pos", F.concat(F.lit("h:"), F.col("w")).alias("feature"),
+        "run_id", "pos", number(F.concat(F.lit("h:"), F.col("w"))).alias("feature"),
         F.lit(HEADER_FEATURE_WEIGHT).cast("long").alias("n"))
     cells = data_rows(sheets).select("run_id", F.posexplode("cells").alias("pos", "value")).select(
         "run_id", F.col("pos").cast("int").alias("pos"), clean_text("value").alias("value"))
@@ -156,7 +161,8 @@ def column_features(sheets: DataFrame) -> DataFrame:
     value_features = cells.select(
         "run_id", "pos", F.array_compact(F.array(F.concat(F.lit("s:"), value_shape(F.col("value"))), words))
         .alias("fs"))
-    value_features = value_features.select("run_id", "pos", F.explode("fs").alias("feature")).groupBy(
+    value_features = value_features.select("run_id", "pos", F.explode("fs").alias("text")).select(
+        "run_id", "pos", number(F.col("text")).alias("feature")).groupBy(
         "run_id", "pos", "feature").agg(F.count(F.lit(1)).alias("n"))
     return header_features.unionByName(value_features)
 
@@ -172,8 +178,8 @@ class ColumnRoleModel:
     """Multinomial naive Bayes over column features, fitted and applied on Spark.
 
     ``fit`` needs columns labelled with roles; the model is two small tables
-    (role priors and per-role feature log-likelihoods), so applying it is a
-    join of column features with the likelihood table on the feature.
+    (role priors and per-role feature log-likelihoods) of at most ``FEATURES`` rows a
+    role, so it is broadcast to the column features.
     """
 
     def __init__(self, priors: DataFrame, likelihoods: DataFrame, unseen: DataFrame):
@@ -186,11 +192,10 @@ class ColumnRoleModel:
         labelled = features.join(labels, ["run_id", "pos"])
         counts = labelled.groupBy("role", "feature").agg(F.sum("n").alias("c"))
         totals = counts.groupBy("role").agg(F.sum("c").alias("total"))
-        vocab = counts.select("feature").distinct().count()
         likelihoods = counts.join(totals, "role").select(
             "role", "feature",
-            F.log((F.col("c") + F.lit(SMOOTHING)) / (F.col("total") + F.lit(SMOOTHING * vocab))).alias("loglik"))
-        unseen = totals.select("role", F.log(F.lit(SMOOTHING) / (F.col("total") + F.lit(SMOOTHING * vocab)))
+            F.log((F.col("c") + F.lit(SMOOTHING)) / (F.col("total") + F.lit(SMOOTHING * FEATURES))).alias("loglik"))
+        unseen = totals.select("role", F.log(F.lit(SMOOTHING) / (F.col("total") + F.lit(SMOOTHING * FEATURES)))
                                .alias("unseen"))
         n_cols = labels.count()
         priors = labels.groupBy("role").agg(F.log(F.count(F.lit(1)) / F.lit(float(n_cols))).alias("logprior"))
@@ -200,7 +205,7 @@ class ColumnRoleModel:
         """Posterior probability of every role for every column."""
         feats = features.withColumn("_n_total", F.sum("n").over(Window.partitionBy("run_id", "pos")))
         roles = self.priors.join(self.unseen, "role")
-        known = feats.join(self.likelihoods, "feature").groupBy("run_id", "pos", "role").agg(
+        known = feats.join(F.broadcast(self.likelihoods), "feature").groupBy("run_id", "pos", "role").agg(
             F.sum(F.col("n") * F.col("loglik")).alias("known"), F.sum("n").alias("n_known"))
         totals = feats.groupBy("run_id", "pos").agg(F.first("_n_total").alias("n_total"))
         role_names = [r["role"] for r in roles.select("role").collect()]

@@ -94,11 +94,17 @@ def ic_code_conflicts(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_charges(billing_text: DataFrame) -> DataFrame:
-    """Kept rows of a run that agree on every clean value: charges posted twice."""
+    """Kept rows of a run that agree on every clean value: charges posted twice.
+
+    Rows are first counted by a hash of their values, so only those that may
+    have a copy are grouped by the values themselves.
+    """
     clean = clean_billing(billing_text)
     rows = clean.where(keep_condition(ENGINE))
     values = [c for c in BILLING_VALUE_COLUMNS if c in rows.columns]
-    groups = rows.groupBy("run_id", *values).agg(
+    rows = rows.withColumn("charge", F.xxhash64(*values))
+    copied = rows.groupBy("run_id", "charge").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run_id", "charge")
+    groups = rows.join(copied, ["run_id", "charge"], "left_semi").groupBy("run_id", *values).agg(
         F.min("src_row").alias("first_src_row"), F.count(F.lit(1)).alias("n_rows"),
         F.array_sort(F.collect_list("src_row")).alias("src_rows"))
     return groups.where(F.col("n_rows") >= 2).select(

@@ -17,7 +17,7 @@ from ledgerflow.operators.checks import journal_invoice_summary, journal_voucher
 from ledgerflow.operators.runs import latest_runs, resolved_settings, table_runs
 from ledgerflow.operators.vouchers import JOURNAL_COLUMNS, build_journal, held_back_vouchers
 from ledgerflow.sources.journal_table import read_journal, write_journal
-from ledgerflow.sources.tables import read_billing_lines, read_billing_runs, read_gl_accounts
+from ledgerflow.sources.tables import billing_as_text, read_billing_lines, read_billing_runs, read_gl_accounts
 
 CLOSE_COLUMNS: tuple[str, ...] = ("entity", "period", "profile", *JOURNAL_COLUMNS)
 
@@ -50,7 +50,8 @@ def runs_with_profile(runs: DataFrame) -> DataFrame:
     return runs.drop("profile").join(settings, "run_id")
 
 
-def journals_by_profile(spark: SparkSession, tables_dir: str, chosen: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def journals_by_profile(spark: SparkSession, tables_dir: str, chosen: DataFrame, carry: tuple[str, ...] = (),
+                        billing: DataFrame | None = None) -> DataFrame:
     """Journals of the chosen runs, each built under its own profile, in one pass.
 
     ``chosen`` has one row per run with entity, period and resolved profile.
@@ -58,8 +59,9 @@ def journals_by_profile(spark: SparkSession, tables_dir: str, chosen: DataFrame,
     table, which also gives every row its run's columns; the rules then
     follow each row's profile, so runs of both rule sets share every stage.
     ``carry`` names further columns of ``chosen`` to add to every line.
+    ``billing`` are the rows to use instead of the whole billing table.
     """
-    billing = read_billing_lines(spark, tables_dir)
+    billing = read_billing_lines(spark, tables_dir) if billing is None else billing_as_text(billing)
     accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
     run_columns = ("entity", "period", "profile", *carry)
     rows = billing.join(chosen.select("run_id", *run_columns), "run_id")

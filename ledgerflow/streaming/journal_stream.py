@@ -7,6 +7,9 @@ a journal table as the new result of those runs, in one job. If a batch is
 replayed after a stop, it replaces the same runs with the same lines, so no
 run goes missing, is doubled or is half-written. The stream's checkpoint
 records which files were processed.
+
+Billing rows come from a store that keeps runs apart (``sources.billing_store``),
+so a micro-batch reads the rows of its own runs only.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.operators.runs import table_runs
 from ledgerflow.plans.journals import CLOSE_COLUMNS, journals_by_profile, runs_with_profile
+from ledgerflow.sources.billing_store import read_stored_billing
 from ledgerflow.sources.journal_table import read_journal, write_journal
 from ledgerflow.sources.tables import read_billing_runs
 
@@ -26,18 +30,24 @@ def journal_table_path(out_dir: str) -> str:
     return os.path.join(out_dir, "journal")
 
 
-def start_journal_stream(spark: SparkSession, tables_dir: str, landing_dir: str, out_dir: str,
+def start_journal_stream(spark: SparkSession, tables_dir: str, billing_dir: str, landing_dir: str, out_dir: str,
                          checkpoint_dir: str, runs_per_batch: int = 16,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it stops once the landing folder is drained."""
+    """Start the stream; with ``available_now`` it stops once the landing folder is drained.
+
+    ``billing_dir`` is the billing store; a run's rows must be there before its
+    record lands in ``landing_dir``.
+    """
     schema = read_billing_runs(spark, tables_dir).schema
 
     def build(batch: DataFrame, epoch_id: int) -> None:
         chosen = runs_with_profile(table_runs(batch)).select("run_id", "entity", "period", "profile")
         chosen = chosen.dropDuplicates(["run_id"])
-        if chosen.isEmpty():
+        # At most as many ids as a batch has files.
+        arrived = [row.run_id for row in chosen.select("run_id").collect()]
+        if not arrived:
             return
-        journal = journals_by_profile(spark, tables_dir, chosen)
+        journal = journals_by_profile(spark, tables_dir, chosen, billing=read_stored_billing(spark, billing_dir, arrived))
         write_journal(journal, journal_table_path(out_dir), chosen)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", runs_per_batch)

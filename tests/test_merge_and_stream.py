@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.runs import table_runs
 from ledgerflow.plans.journals import journal_monthly_close_query, all_runs_by_profile_query
 from ledgerflow.plans.upsert import apply_runs, current_journal
-from ledgerflow.sources.tables import read_billing_runs
+from ledgerflow.sources.billing_store import read_stored_billing, store_billing
+from ledgerflow.sources.tables import read_billing_runs, read_table
 from ledgerflow.streaming.journal_stream import start_journal_stream, streamed_journal
 
 
@@ -50,12 +51,28 @@ def test_stream_survives_a_restart(spark, small_tables):
     paths = stage(small_tables, staged)
     landing, out, ckpt = (os.path.join(base, n) for n in ("landing", "out", "checkpoint"))
     os.makedirs(landing)
+    billing = os.path.join(base, "billing")
+    store_billing(read_table(spark, small_tables, "billing_lines"), billing)
     half = len(paths) // 2
     for p in paths[:half]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    start_journal_stream(spark, small_tables, landing, out, ckpt, runs_per_batch=2).awaitTermination()
+    start_journal_stream(spark, small_tables, billing, landing, out, ckpt, runs_per_batch=2).awaitTermination()
     for p in paths[half:]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    start_journal_stream(spark, small_tables, landing, out, ckpt, runs_per_batch=3).awaitTermination()
-    start_journal_stream(spark, small_tables, landing, out, ckpt, runs_per_batch=3).awaitTermination()
+    start_journal_stream(spark, small_tables, billing, landing, out, ckpt, runs_per_batch=3).awaitTermination()
+    start_journal_stream(spark, small_tables, billing, landing, out, ckpt, runs_per_batch=3).awaitTermination()
     assert rows_of(streamed_journal(spark, out)) == rows_of(all_runs_by_profile_query(spark, small_tables))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_stored_billing_is_read_by_run(spark, small_tables, tmp_path):
+    billing, path = read_table(spark, small_tables, "billing_lines"), str(tmp_path / "billing")
+    store_billing(billing, path)
+    runs = [r.run_id for r in billing.select("run_id").distinct().limit(2).collect()]
+    found = read_stored_billing(spark, path, runs)
+    assert rows_of(found.select(*billing.columns)) == rows_of(billing.where(F.col("run_id").isin(runs)))
+    assert "PartitionFilters: [isnotnull(run_folder" in plan_of(found) or "PartitionFilters: [run_folder" in plan_of(found)
+    assert "PushedFilters: [In(run_id" in plan_of(found)
