@@ -60,20 +60,20 @@ def drop_shared_lines(docs: DataFrame, site: str = "source", least_sites: int =
     lines = materialize(document_lines(docs, site), "lines")
     shared = shared_lines(lines, least_sites).withColumn("shared", F.lit(True))
     places = (lines.select(*TEXT_KEY, "place", *LINE_KEY).join(shared, LINE_KEY).select(*TEXT_KEY, "place").distinct()
-             .groupBy(*TEXT_KEY).agg(F.array_sort(F.collect_list("place")).alias("_places")))
+             .groupBy(*TEXT_KEY).agg(F.array_sort(F.collect_list("place")).alias("places")))
     source = docs.drop("n_lines", "n_removed")
-    split = F.split("text", "\n", -1)
-    hashed = source.withColumns(dict(zip(("_a", "_b"), _pair(F.col("text"), TEXT_KEY))))
-    joined = hashed.join(places, (F.col("_a") == F.col("text_a")) & (F.col("_b") == F.col("text_b")), "left")
+    # The row travels as one column, so that its column names never clash with those used here.
+    hashed = source.select(F.struct(*source.columns).alias("row"), *_pair(F.col("text"), TEXT_KEY))
+    joined = hashed.join(places, TEXT_KEY, "left").select("row", "places", F.split("row.text", "\n", -1).alias("lines"))
     # The kept lines are the runs between removed ones.
-    starts = F.concat(F.array(F.lit(0)), F.transform("_places", lambda p: p + 1))
-    ends = F.concat("_places", F.array(F.size("_lines")))
-    kept = F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice("_lines", a + 1, b - a)))
-    cleaned = F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn("_lines", split)
-            .withColumns({"text": cleaned, "n_lines": F.coalesce(F.when(F.col("text").isNotNull(), F.size("_lines")), F.lit(0)),
-                          "n_removed": F.coalesce(F.when(F.col("_places").isNotNull(), F.size("_places")), F.lit(0))})
-            .select(*source.columns, "n_lines", "n_removed"))
+    starts = F.concat(F.array(F.lit(0)), F.transform("places", lambda p: p + 1))
+    ends = F.concat("places", F.array(F.size("lines")))
+    kept = F.flatten(F.zip_with(starts, ends, lambda a, b: F.slice("lines", a + 1, b - a)))
+    cleaned = F.when(F.col("places").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return joined.select(
+        *(cleaned.alias(name) if name == "text" else F.col("row").getField(name).alias(name) for name in source.columns),
+        F.coalesce(F.when(F.col("lines").isNotNull(), F.size("lines")), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.when(F.col("places").isNotNull(), F.size("places")), F.lit(0)).alias("n_removed"))
 
 
 def shared_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ little about each other. Instead each item keeps the smallest hashes of its own
 word shingles, and a document that holds most of the item must hold some of
 them. Items are partitioned by size: the size of a partition sets how many
 smallest hashes its items keep, so that an item above the threshold is never
-missed. Candidates are confirmed by counting all shared shingles.
+missed. Only these find candidates, which are then confirmed by counting all
+shared shingles.
 """
 
 from __future__ import annotations
@@ -99,18 +100,35 @@ def contained_items(docs: DataFrame, items: DataFrame, percent: int = 80) -> Dat
     sizes = [row.n_words for row in wanted.select("n_words").distinct().collect()]
     present = keyed(docs, "doc_id").mapInArrow(
         _document_shingles(_filter_of(wanted), sizes), "doc_id long, text_hash long, shingle long").distinct()
-    shared = (present.join(wanted, "shingle").groupBy("doc_id", "text_hash", "item_id", "item_hash", "n_item")
-              .agg(F.count(F.lit(1)).alias("n_shared"), F.max("least").alias("candidate")))
-    return shared.where(F.col("candidate") & (100 * F.col("n_shared") >= percent * F.col("n_item"))).select(
-        "doc_id", "item_id", "n_shared", "n_item", (F.col("n_shared") / F.col("n_item")).alias("containment"), "text_hash")
-
-
-def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that hold a test item. Columns stay as they are."""
-    found = materialize(contained_items(docs, items, percent).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct(), "contaminated")
-    return docs.join(found, (F.xxhash64("text") == F.col("_hash"))
-                     & docs["doc_id"].cast("long").eqNullSafe(F.col("_id")), "left_anti")
+    # As one column each, ids may be null.
+    present = materialize(present.select(F.struct("doc_id", "text_hash").alias("doc"), "shingle"), "present")
+    wanted = wanted.select(F.struct("item_id", "item_hash", "n_item").alias("item"), "shingle", "least")
+    pairs = candidates(present, wanted)
+    shared = (pairs.join(wanted.select("item", "shingle"), "item").join(present, ["doc", "shingle"])
+              .groupBy("doc", "item").agg(F.count(F.lit(1)).alias("n_shared")))
+    return shared.where(100 * F.col("n_shared") >= percent * F.col("item.n_item")).select(
+        "doc.doc_id", "item.item_id", "n_shared", "item.n_item", (F.col("n_shared") / F.col("item.n_item")).alias("containment"),
+        "doc.text_hash")
+
+
+def candidates(present: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, item) pairs that share one of the smallest hashes that the item keeps; all others are too far apart."""
+    return present.join(wanted.where("least").select("item", "shingle"), "shingle").select("doc", "item").distinct()
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = 80, least_words: int = SHINGLE_WORDS) -> DataFrame:
+    """``docs`` without the documents that hold a test item of ``least_words`` or more.
+
+    Shorter items, such as the answer "yes", stand in many clean documents and
+    remove none. Columns stay as they are. Null and empty texts stay, and so do
+    repeated rows. Without items nothing goes; an empty table stays empty.
+    """
+    long = items.where(F.size(F.regexp_extract_all("text", F.lit(r"[^\x20\x09-\x0D]+"), 0)) >= least_words)
+    found = materialize(contained_items(docs, long, percent).select("doc_id", "text_hash").distinct(), "contaminated")
+    # The row travels as one column, so that its column names never clash with those used here.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    same = (F.col("r.text_hash") == F.col("f.text_hash")) & F.col("r.doc_id").eqNullSafe(F.col("f.doc_id"))
+    return rows.alias("r").join(found.alias("f"), same, "left_anti").select("row.*")
 
 
 def benchmark_leaks_query(spark: SparkSession, tables_dir: str) -> DataFrame:

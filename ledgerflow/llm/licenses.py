@@ -40,8 +40,13 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-#: Notices by licence identifier. Words in one pair of braces name the licence or its version.
-NOTICES = {
+_PERMISSION = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+    "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+    "permit persons to whom the Software is furnished to do so")
+
+_SENTENCES = {
     "All-Rights-Reserved": ("{All rights reserved}.",),
     "Apache-2.0": (
         "Licensed under the {Apache} License, Version {2.0}.",
@@ -60,11 +65,8 @@ NOTICES = {
         "Released under the {ISC} License.",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    "MIT": (
-        "Released under the {MIT} License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
-        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    "MIT": ("Released under the {MIT} License.", _PERMISSION + ", {subject to the following conditions}"),
+    "MIT-0": ("Released under the {MIT No Attribution} License.", _PERMISSION + "."),
     "MPL-2.0": (
         "Licensed under the {Mozilla Public} License, version {2.0}.",
         "This Source Code Form is subject to the terms of the {Mozilla Public} License, v. {2.0}."),
@@ -73,11 +75,19 @@ NOTICES = {
            _GNU_HEADER % (work, title, version))
     for name, (work, title, version) in _GNU.items()
 } | {
-    f"CC-{short}-{version}": (f"Licensed under {{CC {short} {version}}}.",
-                              f"This work is licensed under a {{Creative Commons {title} {version}}} International License.")
+    f"CC-{short}-{version}": (f"Licensed under {{CC {short} {version}}}.", *(
+        notice % f"{{Creative Commons {name} {version}}}"
+        for name in dict.fromkeys((title, re.sub("(?<=[a-z])(?=[A-Z])", " ", title)))
+        for notice in ("%s", "This work is licensed under a %s International License.")))
     for short, title in _CREATIVE_COMMONS.items() for version in ("2.0", "2.5", "3.0", "4.0")
 }
 
+#: Notices by licence identifier. Words in one pair of braces name the licence or its version.
+NOTICES = {
+    name: texts if name in ("All-Rights-Reserved", "BSD") else (*texts, f"SPDX-License-Identifier: {{{name}}}")
+    for name, texts in _SENTENCES.items()
+}
+
 _BETWEEN = SPACE.copy()
 _BETWEEN[[*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)]] = True
 
@@ -133,6 +143,10 @@ def _words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
             yield first + i, words[at[i]:at[i + 1]]
 
 
+#: The word before a notice that denies it.
+NOT = next(_words(pa.array(["not"])))[1][0]
+
+
 class Template(NamedTuple):
     """A notice's words, and the (first, end) positions of those that name its licence."""
 
@@ -192,7 +206,7 @@ def best_notices(words: np.ndarray, templates: list[Template], least: float) ->
     for _, coverage, low, end, name in sorted(found):
         if all(end <= first or low >= last for _, _, first, last in kept):
             kept.append((name, -coverage, low, end))
-    return sorted(kept, key=lambda notice: notice[2])
+    return sorted((n for n in kept if not n[2] or words[n[2] - 1] != NOT), key=lambda notice: notice[2])
 
 
 def _scanner(templates: list[Template], least: float):
@@ -219,7 +233,9 @@ def license_notices(docs: DataFrame, notices: Mapping[str, Sequence[str]] = NOTI
     """Every place where a document follows a licence notice.
 
     ``notices`` has the texts of each licence; words in braces must stand in the
-    document side by side. Licences without a text in it are not found.
+    document side by side. Licences without a text in it are not found. A place
+    follows a notice if enough of the notice's words stand in order within twice
+    its length; one right after the word "not" doesn't count.
 
     ``docs`` needs ``doc_id`` and ``text``. Words are letters and digits, A-Z
     read as a-z. Returns ``doc_id``, ``license``, ``coverage`` (aligned share of

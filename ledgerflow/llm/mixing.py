@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import lgamma
 
 import numpy as np
 import pandas as pd
@@ -13,23 +14,28 @@ from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.tables import read_table
 
 
-def poisson_steps(mean: float) -> np.ndarray:
-    """Cumulative Poisson probabilities of 0, 1, 2, ... until they reach 1 in double precision.
+def poisson_steps(mean: float) -> tuple[int, np.ndarray]:
+    """A first count, and the cumulative Poisson probabilities from it until they reach 1 in double precision.
 
-    Inverting a uniform number u gives the count of steps that are not above u.
+    Inverting a uniform number u gives the first count plus the number of steps
+    that are not above u. Counts so far below the mean that their probability is
+    lost in double precision are left out, so a large mean has few steps too.
     """
     if mean <= 0:
-        return np.ones(1)
-    counts = np.arange(int(mean + 12 * np.sqrt(mean) + 40), dtype=np.float64)
-    log_factorials = np.r_[0.0, np.cumsum(np.log(counts[1:]))]
-    steps = np.cumsum(np.exp(counts * np.log(mean) - mean - log_factorials))
+        return 0, np.ones(1)
+    spread = 12 * np.sqrt(mean) + 40
+    first = max(0, int(mean - spread))
+    counts = np.arange(first, int(mean + spread), dtype=np.float64)
+    logs = np.r_[first * np.log(mean) - mean - lgamma(first + 1), np.log(mean / counts[1:])]
+    steps = np.cumsum(np.exp(np.cumsum(logs)))
     steps = np.minimum(steps / steps[-1], 1.0)
-    return steps[:int(np.argmax(steps >= 1.0)) + 1]
+    return first, steps[:int(np.argmax(steps >= 1.0)) + 1]
 
 
 def _with_steps(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for table in tables:
-        yield table.assign(steps=[poisson_steps(rate) for rate in table["rate"]])
+        first, steps = zip(*map(poisson_steps, table["rate"])) if len(table) else ((), ())
+        yield table.assign(first=first, steps=steps)
 
 
 def source_rates(docs: DataFrame, weights: DataFrame | None = None, evenness: float = 0.5) -> DataFrame:
@@ -68,17 +74,19 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, evenness: flo
     ship_package(docs.sparkSession)
     rates = source_rates(docs, weights, evenness)
     # Written first, so that Spark joins by the measured size of the table.
-    steps = materialize(rates.mapInPandas(_with_steps, "source string, rate double, steps array<double>"), "rates")
-    steps = steps.select(F.col("source").alias("_source"), F.col("steps").alias("_steps"))
+    steps = materialize(rates.mapInPandas(_with_steps, "source string, rate double, first long, steps array<double>"), "rates")
+    steps = steps.select(F.col("source").alias("origin"), "first", "steps")
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    uniform = F.shiftrightunsigned(key, 11) / F.lit(float(1 << 53))
-    count = F.size(F.filter("_steps", lambda step: step <= F.col("_uniform")))
-    drawn = (docs.drop("copy").withColumn("_key", key).withColumn("_uniform", uniform)
-             .join(steps, F.col("source").eqNullSafe(F.col("_source"))).withColumn("_count", count).where("_count > 0")
-             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
-             .withColumn("_place", F.xxhash64("_key", "copy")))
-    return drawn.repartition("_place").sortWithinPartitions("_place").drop(
-        "_key", "_uniform", "_source", "_steps", "_count", "_place")
+    docs = docs.drop("copy")
+    # The row travels as one column, so that its column names never clash with those used here.
+    drawn = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").cast("string").alias("source"), key.alias("key"))
+    uniform = F.shiftrightunsigned("key", 11) / F.lit(float(1 << 53))
+    count = F.col("first") + F.size(F.filter("steps", lambda step: step <= F.col("uniform")))
+    copies = (drawn.withColumn("uniform", uniform).join(steps, F.col("source").eqNullSafe(F.col("origin")))
+              .select("row", "key", count.alias("count")).where("count > 0")
+              .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("count").cast("int"))).alias("copy"))
+              .withColumn("place", F.xxhash64("key", "copy")))
+    return copies.repartition("place").sortWithinPartitions("place").select("row.*", "copy")
 
 
 def mixed_sources_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -251,14 +251,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group; texts without words all stay.
 
-    Rows that repeat an id and its text are one document. Columns stay as they are.
+    Rows that repeat an id and its text are one document. Columns stay as they
+    are. An empty table stays empty.
     """
-    kept = (near_duplicate_groups(docs, words, percent).where("representative")
-            .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    hashed = docs.withColumn("_hash_of_text", F.xxhash64("text"))
-    joined = hashed.join(kept, (F.col("_hash_of_text") == F.col("_hash"))
-                         & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "left_semi")
-    return joined.dropDuplicates(["doc_id", "_hash_of_text"]).select(*docs.columns)
+    kept = near_duplicate_groups(docs, words, percent).where("representative").select("doc_id", "text_hash").distinct()
+    # The row travels as one column, so that its column names never clash with those used here.
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), F.struct(*docs.columns).alias("row"))
+    same = (F.col("r.text_hash") == F.col("k.text_hash")) & F.col("r.doc_id").eqNullSafe(F.col("k.doc_id"))
+    return rows.alias("r").join(kept.alias("k"), same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")
 
 
 def near_duplicates_query(spark: SparkSession, tables_dir: str) -> DataFrame:

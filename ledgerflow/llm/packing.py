@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,6 +29,8 @@ SEQUENCE_LENGTH = 2048
 #: Tokens that a task gathers before it packs them.
 PACKED_AT_ONCE = 1 << 22
 TEXT_PART = 1 << 20
+#: The pattern can't match very long runs of white space, so those are cut out here.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 PACKED = ("ids binary, lengths array<int>, resets array<int>, doc_ids array<long>, parts array<int>")
 
@@ -41,7 +44,18 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 
 def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """Token ids of a text of any length; long texts are cut before a single space between words, where no token spans."""
+    """Token ids of a text of any length, cut only where the pattern cuts too."""
+    parts, at = [], 0
+    for blanks in LONG_BLANKS.finditer(text):
+        stop = blanks.end() - (blanks.end() < len(text))  # the last blank goes with the word after it
+        parts += [_encode_part(encoding, text[at:blanks.start()]),
+                  np.array(encoding._encode_single_piece(text[blanks.start():stop].encode()), dtype=np.uint32)]
+        at = stop
+    return np.concatenate([*parts, _encode_part(encoding, text[at:])]) if parts else _encode_part(encoding, text)
+
+
+def _encode_part(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """Long texts are cut before a single space between words, where no token spans."""
     if len(text) <= 2 * TEXT_PART:
         return encoding.encode_to_numpy(text, disallowed_special=())
     parts, at = [], 0

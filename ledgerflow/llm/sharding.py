@@ -39,7 +39,8 @@ def deal_to_shards(docs: DataFrame, shards: int = SHARDS, source: str = "source"
         F.struct(*docs.columns).alias("row"))
     ranked = exclusive_prefix_sum(rows, ["origin"], ["draw", "tie"], "before")
     ranked = materialize(ranked, "ranked")
-    sizes = ranked.groupBy("origin").agg(F.count(F.lit(1)).alias("size"))
+    # Written first, so that Spark joins by the measured size of the table and needn't move a large source to one task.
+    sizes = materialize(ranked.groupBy("origin").agg(F.count(F.lit(1)).alias("size")), "sizes")
     spread = ranked.join(sizes, "origin").select(
         ((F.col("before") + 0.5) / F.col("size")).alias("part"), "draw", "tie", "row")
     placed = exclusive_prefix_sum(spread, [], ["part", "draw", "tie"], "place")

@@ -16,7 +16,9 @@ from ledgerflow.sources.tables import read_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 DAMPING = 0.85
-ROUNDS = 12
+#: Scores are final once further steps add less than this to their sum, which is at most 2.
+TOLERANCE = 1e-3
+STEPS_AT_ONCE = 4
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -65,29 +67,33 @@ def host_links(pages: DataFrame) -> DataFrame:
     return both.where("src != '' and dst != '' and src != dst").distinct()
 
 
-def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """(host, trust, distrust) after ``rounds`` steps of PageRank from ``seeds`` (``host``, ``trusted``, ``blocked``).
+def spread_trust(links: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """(host, trust, distrust): PageRank from ``seeds`` (``host``, ``trusted``, ``blocked``) over ``links`` (``src``, ``dst``).
 
-    Each step joins the scores to the links and sums them per host; it is
-    written to the shared folder, so lost executors never repeat earlier steps.
+    A step adds what the neighbours of each host pass on to what it was given at
+    the start. Steps go on until some of them together add less than
+    ``tolerance`` of all trust and distrust. Every few steps the scores are
+    written to the shared folder, so lost executors never repeat earlier ones.
     """
     out = links.groupBy(F.col("src")).agg(F.count(F.lit(1)).alias("n_out"))
     into = links.groupBy(F.col("dst")).agg(F.count(F.lit(1)).alias("n_in"))
     weighted = links.join(out, "src").join(into, "dst")
     moves = materialize(weighted.select(F.col("src").alias("host"), F.col("dst").alias("to"),
-                                        (1 / F.col("n_out")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
-                        .union(weighted.select("dst", "src", F.lit(0.0), 1 / F.col("n_in"))), "links")
+                                        (DAMPING / F.col("n_out")).alias("trust_share"), F.lit(0.0).alias("distrust_share"))
+                        .union(weighted.select("dst", "src", F.lit(0.0), DAMPING / F.col("n_in"))), "links")
     totals = seeds.agg(F.sum("trusted"), F.sum("blocked")).first()
-    start = seeds.select("host", ((1 - DAMPING) * F.col("trusted") / (totals[0] or 1.0)).alias("trust"),
-                         ((1 - DAMPING) * F.col("blocked") / (totals[1] or 1.0)).alias("distrust"))
-    start = materialize(start, "seeds")
-    scores = start
-    for _ in range(rounds):
-        moved = moves.join(scores, "host").select(
-            F.col("to").alias("host"), (DAMPING * F.col("trust") * F.col("trust_share")).alias("trust"),
-            (DAMPING * F.col("distrust") * F.col("distrust_share")).alias("distrust"))
-        scores = materialize(start.union(moved).groupBy("host").agg(
-            F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")), "scores")
+    start = materialize(seeds.select(
+        "host", ((1 - DAMPING) * F.col("trusted") / (totals[0] or 1.0)).alias("trust"),
+        ((1 - DAMPING) * F.col("blocked") / (totals[1] or 1.0)).alias("distrust")), "seeds")
+    scores, spread, before = start, 0.0, -1.0
+    while spread - before >= tolerance:
+        for _ in range(STEPS_AT_ONCE):
+            moved = moves.join(scores, "host").select(
+                F.col("to").alias("host"), F.col("trust") * F.col("trust_share"), F.col("distrust") * F.col("distrust_share"))
+            scores = start.union(moved).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
+        scores = materialize(scores, "scores")
+        # Scores only grow, so the summed change is the change of the sum.
+        before, spread = spread, scores.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
     return scores
 
 

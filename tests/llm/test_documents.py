@@ -146,9 +146,10 @@ def test_contained_items_of_few_words(spark):
 
 
 def test_poisson_mixing(spark):
-    for mean in (0.0, 0.3, 4.0, 2000.0):
-        steps = poisson_steps(mean)
-        assert abs((1 - steps).sum() - mean) < 1e-6 * max(1, mean)
+    for mean in (0.0, 0.3, 4.0, 2000.0, 1e8):
+        first, steps = poisson_steps(mean)
+        assert abs(first + (1 - steps).sum() - mean) < 1e-6 * max(1, mean)
+        assert len(steps) < 30 * mean ** 0.5 + 100
     rows = [(i, "text %06d" % i, "big" if i % 10 else "small") for i in range(20000)] + [(None, None, None)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
     weights = spark.createDataFrame([("big", 1.0), ("small", 1.0)], "source string, weight double")
@@ -179,6 +180,9 @@ def test_packing_round_trip(spark):
     assert {d: encoding.decode(ids[:-1]) for d, ids in texts.items()} == {d: t for d, t in rows if t}
     long_text = sentence(rng, 500_000) + "  \n  " + sentence(rng, 9)
     assert encode(encoding, long_text).tolist() == encoding.encode_ordinary(long_text)
+    blanks = "a" + " " * 5000 + "b\n" + "\n \t" * 2000 + "\nc" + "\u3000" * 3000
+    assert encode(encoding, blanks).tolist() == encoding.encode_ordinary(blanks)
+    assert len(encode(encoding, "a" + " " * 2_500_000 + "b")) > 1
 
 
 def test_best_fit_fills_the_fullest_sequence_that_has_room():

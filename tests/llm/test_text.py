@@ -104,6 +104,9 @@ def test_license_notices_tell_licences_apart(spark):
         "Released under the BSD License.": ["BSD"], "Licensed under CC BY 4.0.": ["CC-BY-4.0"], "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
         "This work is licensed under the GNU Lesser General Public License, version 3.": ["LGPL-3.0"],
+        "SPDX-License-Identifier: MIT": ["MIT"], "// SPDX-License-Identifier: MIT-0": ["MIT-0"], "SPDX-License-Identifier: GPL-3.0-or-later": ["GPL-3.0"],
+        "Shared as Creative Commons Attribution-Share Alike 4.0 International": ["CC-BY-SA-4.0"],
+        "Not released under the MIT License.": [], "It is not licensed under CC BY 4.0.": [],
         "Released under the Foo License.": [], "Licensed under the Apache License, Version 1.1.": [],
         "Copyright 2020 A. All rights reserved. Distributed under the terms of the MIT license.": ["All-Rights-Reserved", "MIT"],
     }
@@ -138,8 +141,21 @@ def test_trust_matches_dense_pagerank(spark):
         move[names.index(dst), names.index(src)] = 1 / sum(s == src for s, _ in links)
     seed = np.array([1.0, 0, 0, 1.0]) / 2
     trust = 0.15 * seed
-    for _ in range(12):
+    distrust, bad = np.zeros(4), np.array([0, 1.0, 0, 0])
+    back = (move.T > 0) / np.maximum((move.T > 0).sum(axis=0), 1)
+    for _ in range(200):
         trust = 0.15 * seed + 0.85 * move @ trust
+        distrust = 0.15 * bad + 0.85 * back @ distrust
     seeds = spark.createDataFrame([("a", 1.0, 0.0), ("d", 1.0, 0.0), ("b", 0.0, 1.0)], "host string, trusted double, blocked double")
     scores = {r.host: r for r in spread_trust(spark.createDataFrame(links, "src string, dst string"), seeds).collect()}
-    assert np.allclose([scores[n].trust for n in names], trust) and scores["a"].distrust > scores["b"].distrust * 0.5
+    assert np.allclose([scores[n].trust for n in names], trust, atol=1e-3)
+    assert np.allclose([scores[n].distrust for n in names], distrust, atol=1e-3)
+
+
+def test_distrust_follows_long_chains(spark):
+    """Made-up pages: each host links only to the next one, and the last of 15 is blocked."""
+    pages = [(i, "http://h%d.net/" % i, "<a href='http://h%d.net/'>" % (i + 1)) for i in range(15)] + [(15, "http://h15.net/bad", "")]
+    pages += [(20, "http://other.net/", "<a href='http://h20.net/'>")]
+    rules = spark.createDataFrame([("block", "h15.net", "/bad")], "verdict string, host string, path string")
+    found = judge_urls(spark.createDataFrame(pages, "page_id long, url string, html string"), rules).collect()
+    assert {r.page_id: r.verdict for r in found} == {i: "allow" if i == 20 else "block" for i in (*range(16), 20)}
