@@ -277,3 +277,40 @@ def account_reconciliation(lines: DataFrame) -> DataFrame:
         F.sum(F.when(fits, F.abs("amount").cast(BILLED))).try_cast(BILLED).alias("billed_amount"),
         total_cents(-F.sum(F.when(fits, F.col("cents")))).alias("posted_total"),
     ).withColumn("rounding_gap", (F.col("posted_total") - F.col("billed_amount")).try_cast(BILLED))
+
+
+def overstated_invoices(details: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Invoices with credits: billed amounts below zero that are posted like charges.
+
+    ``net_total`` is what the invoice would come to if its credits lowered it.
+    """
+    credit = (F.col("amount") < 0) & (F.col("cents") != 0)
+    totals = details.groupBy(*keys).agg(
+        F.count_if(credit).alias("credit_lines"), (-F.sum(F.when(credit, F.col("cents")))).alias("credit_total"),
+        (-F.sum("cents")).alias("posted_total"))
+    return totals.where("credit_lines > 0").withColumn("net_total", F.col("posted_total") - 2 * F.col("credit_total"))
+
+
+def billing_gaps(details: DataFrame, submitted: DataFrame) -> DataFrame:
+    """Months without billing between two billed months of an employee.
+
+    ``details`` are the posted lines and ``submitted`` all rows, both with
+    ``workday_id`` and ``period`` (YYYY-MM; others are ignored). An employee has one
+    row a month after the first aggregation, so the windows are short.
+    """
+    months = details.select("workday_id", "period", F.lit(1).alias("billed"), F.lit(0).alias("rows")).union(
+        submitted.select("workday_id", "period", F.lit(0), F.lit(1)))
+    months = months.where(F.col("period").rlike("^[0-9]{4}-(0[1-9]|1[0-2])$")).groupBy("workday_id", "period").agg(
+        F.max("billed").alias("billed"), F.sum("rows").alias("rows"))
+    by_month = Window.partitionBy("workday_id").orderBy("period")
+    # A billed month and the months up to the next one form a stretch.
+    stretches = months.withColumn("stretch", F.sum("billed").over(by_month)).where("stretch > 0").groupBy("workday_id", "stretch").agg(
+        F.min("period").alias("last_billed"), F.sum(F.when(F.col("billed") == 0, F.col("rows")).otherwise(0)).alias("unposted_rows"))
+    following = F.lead("last_billed").over(Window.partitionBy("workday_id").orderBy("stretch"))
+
+    def month_number(period: str) -> Column:
+        return F.substring(period, 1, 4).cast("int") * 12 + F.substring(period, 6, 2).cast("int")
+
+    missing = month_number("next_billed") - month_number("last_billed") - 1
+    return stretches.withColumn("next_billed", following).withColumn("months_missing", missing).where("months_missing > 0").select(
+        "workday_id", "last_billed", "next_billed", "months_missing", F.col("unposted_rows").cast("long").alias("unposted_rows"))

@@ -14,6 +14,7 @@ from ledgerflow.operators.checks import (
     offset_summary,
     voucher_findings,
 )
+from ledgerflow.operators.repair import mended_uploads
 from ledgerflow.sources.tables import read_table
 
 
@@ -90,3 +91,8 @@ OFFSET_SUMMARY_SQL = """
 SELECT file_name, sheet_row, reference, assignment_number AS invoice, ref_key_1 AS ic_code, amount AS total_credit
 FROM journal_uploads WHERE posting_key = '40'
 """
+
+
+def mended_uploads_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received journal files with every voucher balanced and within the line limit."""
+    return mended_uploads(read_table(spark, tables_dir, "journal_uploads"))

@@ -35,7 +35,7 @@ def _sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "sheet_rows")
 
 
-def _mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resolved_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resolved_mapping(read_billing_runs(spark, tables_dir), read_table(spark, tables_dir, "mapping_replies"),
                             _sheets(spark, tables_dir))
 
@@ -62,7 +62,7 @@ def amount_layout_dispatch_query(spark: SparkSession, tables_dir: str) -> DataFr
 
 def mapping_fallback_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per workbook run: field positions from its discovery reply or the standard layout."""
-    return _mapping(spark, tables_dir)
+    return resolved_positions(spark, tables_dir)
 
 
 def mapping_reply_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,12 +74,12 @@ def mapping_reply_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def positional_project_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nine text fields of every data row at the run's resolved positions."""
-    return positional_fields(_sheets(spark, tables_dir), _mapping(spark, tables_dir))
+    return positional_fields(_sheets(spark, tables_dir), resolved_positions(spark, tables_dir))
 
 
 def optional_field_defaults_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positional fields with defaults for the fields the mapping does not place."""
-    mapping = _mapping(spark, tables_dir)
+    mapping = resolved_positions(spark, tables_dir)
     return with_optional_defaults(positional_fields(_sheets(spark, tables_dir), mapping), mapping)
 
 
@@ -94,7 +94,7 @@ def derive_dimensions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     sheets = _sheets(spark, tables_dir)
     layouts = sheet_layouts(sheets)
     derived = layouts.where(F.col("layout") == F.lit("derived")).select("run_id", "width")
-    mapping = _mapping(spark, tables_dir)
+    mapping = resolved_positions(spark, tables_dir)
     rows = data_rows(sheets).join(derived.select("run_id"), "run_id", "left_semi").join(
         mapping.select("run_id", "workday_id", "cap_center").withColumnsRenamed(
             {"workday_id": "_p_wd", "cap_center": "_p_cc"}), "run_id")
@@ -148,7 +148,7 @@ def workbook_billing(sheets: DataFrame, mapping: DataFrame, accounts: Sequence[A
 def workbook_journal_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Engine journal vouchers of every workbook run, from its raw sheet."""
     accounts = accounts_from_table(read_gl_accounts(spark, tables_dir))
-    billing = workbook_billing(_sheets(spark, tables_dir), _mapping(spark, tables_dir), accounts)
+    billing = workbook_billing(_sheets(spark, tables_dir), resolved_positions(spark, tables_dir), accounts)
     return build_journal(billing, ENGINE, accounts)
 
 
@@ -156,7 +156,7 @@ def write_workbook_journal(spark: SparkSession, tables_dir: str, out_dir: str) -
     """Workbook journal job: mappings, quarantined layouts and the journal by run."""
     sheets = _sheets(spark, tables_dir)
     paths = {n: os.path.join(out_dir, n) for n in ("mapping", "quarantine", "journal")}
-    _mapping(spark, tables_dir).write.mode("overwrite").parquet(paths["mapping"])
+    resolved_positions(spark, tables_dir).write.mode("overwrite").parquet(paths["mapping"])
     mapping = spark.read.parquet(paths["mapping"])
     sheet_layouts(sheets).where(F.col("layout") == F.lit("error")).write.mode("overwrite").parquet(
         paths["quarantine"])
