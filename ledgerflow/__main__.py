@@ -15,13 +15,14 @@ import json
 
 from pyspark.sql import SparkSession
 
-from ledgerflow.plans import journals, received, sheets
+from ledgerflow.plans import full_close, journals, received, sheets
 from ledgerflow.plans.workbook_upload import upload_workbooks
 
 JOBS = {
     "engine-journal": journals.write_engine_journal,
     "script-journal": journals.write_script_journal,
     "monthly-close": journals.write_monthly_close,
+    "full-close": full_close.write_full_close,
     "workbook-journal": sheets.write_workbook_journal,
     "script-workbook-journal": sheets.write_script_workbook_journal,
     "validate-uploads": received.write_validation,
