@@ -130,9 +130,9 @@ def test_derived_amounts_and_posting(spark):
 def test_column_match_and_classifier_find_the_fields(spark, tables):
     from ledgerflow.config import STANDARD_POSITIONS
     from ledgerflow.operators.discovery import learned_roles
-    from ledgerflow.plans.sheets import _mapping, _sheets, column_match_query
+    from ledgerflow.plans.sheets import resolved_positions, _sheets, column_match_query
 
-    mapping = {r.run_id: r.asDict() for r in _mapping(spark, tables).collect()}
+    mapping = {r.run_id: r.asDict() for r in resolved_positions(spark, tables).collect()}
     sheets = _sheets(spark, tables)
     widths = {r.run_id: r.width for r in sheets.where("src_row = 3").selectExpr("run_id", "size(cells) width")
               .collect()}
