@@ -48,7 +48,7 @@ class FMIndex:
     """Counts occurrences of patterns of up to ``depth`` symbols by backward search."""
 
     def __init__(self, text: np.ndarray, depth: int):
-        self.text = text
+        self.text = text.astype(np.min_scalar_type(int(text.max(initial=0))))
         order = suffix_order(text, depth)
         symbols = int(text.max(initial=0)) + 1
         self.tree = WaveletMatrix(text[order - 1], max(1, symbols.bit_length()))
@@ -63,7 +63,7 @@ class FMIndex:
         low, high = np.zeros(len(end), dtype=np.int64), np.full(len(end), len(self.text))
         active = np.arange(len(end))
         while len(active):
-            symbol = self.text[found[active] - 1]
+            symbol = self.text[found[active] - 1].astype(np.int64)
             both = self.tree.place(np.r_[symbol, symbol], np.r_[low, high]) + self.shift[np.r_[symbol, symbol]]
             low, high = both[:len(active)], both[len(active):]
             more = high - low >= least

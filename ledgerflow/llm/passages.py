@@ -12,14 +12,18 @@ piece of text; every window lies in exactly one piece, and only once.
    compressed FM-index of its pieces and streams them against it; backward
    search gives matching statistics, and stretches that match over at least a
    window repeat.
-4. An anchor with very many different pieces would make one shard large. Its
-   windows are counted by hash instead, which Spark spreads by the windows.
+4. An anchor with very many different pieces would make one shard large. It is
+   extended first: every window goes on for half of its other words, at least,
+   on one side of the anchor, so its piece is cut in two, and each part is dealt
+   by the anchor with those words. This repeats until no anchor is too common,
+   five times at most, when the anchor is the whole window.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +40,14 @@ ANCHOR_WORDS = 8
 #: Where an anchor can start in a window, and so the most windows that share one.
 ANCHOR_PLACES = WINDOW - ANCHOR_WORDS + 1
 SHARD_PIECES = 8_000
-#: Anchors with more different pieces have their windows counted by hash.
+#: Anchors with more different pieces are extended.
 COMMON_ANCHOR = 4_000
 
 TEXT_KEY = ["text_a", "text_b"]
 PIECES = ("doc_id long, text_a long, text_b long, n_words long, kept_sha256 string, "
-          "starts array<int>, counts array<int>, anchors array<long>, contents array<long>")
+          "starts array<int>, counts array<int>, places array<int>, anchors array<long>, contents array<long>")
+READ = ("text_a long, text_b long, start int, count int, place int, anchor long, content long, times long, "
+        "words binary")
 
 
 def stretch_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -51,11 +57,11 @@ def stretch_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     return mix((sums[ends] - sums[starts]) * _powers(_BASE_INVERSE, len(words))[starts])
 
 
-def anchored_pieces(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(first window, number of windows, anchor, hash of its words) of every piece of a text."""
+def anchored_pieces(words: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(first window, number of windows, place of the anchor, anchor, hash of its words) of every piece of a text."""
     if len(words) < WINDOW:
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none
+        return none, none, none, none, none
     run = words
     for step in (1, 2, 4):
         run = mix(run[:-step] * np.uint64(0x2545F4914F6CDD1D) + run[step:])
@@ -65,12 +71,12 @@ def anchored_pieces(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarr
         run, place = np.where(later, run[step:], run[:-step]), np.where(later, place[step:], place[:-step])
     starts = np.flatnonzero(np.r_[True, place[1:] != place[:-1]])
     counts = np.diff(np.r_[starts, len(run)])
-    return starts, counts, run[starts].view(np.int64), stretch_hashes(words, starts, starts + counts + WINDOW - 1).view(np.int64)
+    return starts, counts, place[starts] - starts, run[starts].view(np.int64), stretch_hashes(words, starts, starts + counts + WINDOW - 1).view(np.int64)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, digests, columns = [], [], ([], [], [], [])
+        sizes, digests, columns = [], [], ([], [], [], [], [])
         for i, words in hashed_texts(batch.column(3)):
             text = batch.column(3)[i]
             kept = b" ".join(text.as_buffer().to_pybytes().split()) if text.is_valid else b""
@@ -78,11 +84,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             digests.append(hashlib.sha256(kept).hexdigest())
             for column, values in zip(columns, anchored_pieces(words)):
                 column.append(values)
-        kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
+        kinds = (pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int64())
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(digests, pa.string()),
              *(pa.array(c, pa.list_(k)) for c, k in zip(columns, kinds))],
-            names=["doc_id", *TEXT_KEY, "n_words", "kept_sha256", "starts", "counts", "anchors", "contents"])
+            names=["doc_id", *TEXT_KEY, "n_words", "kept_sha256", "starts", "counts", "places", "anchors", "contents"])
 
 
 def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,9 +101,9 @@ def _read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(starts)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([batch.column(k)[i].as_py()] * n, pa.int64()) for k in (0, 1)]
-                + [pieces.field(name) for name in ("start", "count", "anchor", "times", "common")]
+                + [pieces.field(name) for name in ("start", "count", "place", "anchor", "content", "times")]
                 + [pa.array([words[s:s + c + WINDOW - 1].tobytes() for s, c in zip(starts, counts)], pa.binary())],
-                names=[*TEXT_KEY, "start", "count", "anchor", "times", "common", "words"])
+                names=[*TEXT_KEY, "start", "count", "place", "anchor", "content", "times", "words"])
 
 
 def _search_shard(pieces: pa.Table) -> pa.Table:
@@ -120,15 +126,66 @@ def _search_shard(pieces: pa.Table) -> pa.Table:
                     schema=pa.schema([(c, pa.int64()) for c in (*TEXT_KEY, "start", "end")]))
 
 
-def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            words = np.frombuffer(batch.column("words")[i].as_buffer(), np.uint64)
-            at = np.arange(len(words) - WINDOW + 1)
-            own = [pa.array([batch.column(c)[i].as_py()] * len(at), pa.int64()) for c in (*TEXT_KEY, "anchor")]
-            yield pa.RecordBatch.from_arrays(
-                [*own, pa.array(at + batch.column("start")[i].as_py()), pa.array(stretch_hashes(words, at, at + WINDOW).view(np.int64))],
-                names=[*TEXT_KEY, "anchor", "start", "window"])
+def _extender(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Cuts pieces around anchors of ``size`` words into those around the anchor with more words before or after it."""
+    more = (WINDOW - size + 1) // 2
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start, count, place = (batch.column(c).to_numpy().astype(np.int64) for c in ("start", "count", "place"))
+            words = np.frombuffer(b"".join(batch.column("words").to_pylist()), np.uint64)
+            begin = np.r_[0, np.cumsum(count + WINDOW - 1)[:-1]]
+            early = np.clip(place - more + 1, 0, count)  # windows with enough words before the anchor come first
+            for skipped, kept, anchor in ((0 * early, early, place - more), (early, count - early, place)):
+                row = np.flatnonzero(kept)
+                skipped, kept, anchor = skipped[row], kept[row], anchor[row]
+                first = begin[row] + skipped
+                last = first + kept + WINDOW - 1
+                at = begin[row] + anchor
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).take(pa.array(row)) for c in TEXT_KEY),
+                     *(pa.array(c, pa.int32()) for c in (start[row] + skipped, kept, anchor - skipped)),
+                     pa.array(stretch_hashes(words, at, at + size + more).view(np.int64)),
+                     pa.array(stretch_hashes(words, first, last).view(np.int64)),
+                     batch.column("times").take(pa.array(row)),
+                     pa.array([words[a:b].tobytes() for a, b in zip(first, last)], pa.binary())],
+                    names=[*TEXT_KEY, "start", "count", "place", "anchor", "content", "times", "words"])
+    return extend
+
+
+def _spans(pieces: DataFrame) -> DataFrame:
+    """The words of whole pieces."""
+    return pieces.select(*TEXT_KEY, F.col("start").cast("long").alias("start"),
+                         (F.col("start") + F.col("count") + WINDOW - 1).cast("long").alias("end"))
+
+
+def _crowded(contents: DataFrame) -> DataFrame:
+    """(anchor, common) of the anchors whose pieces must be searched: some differ, and some occur once."""
+    return materialize(contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"), F.min("times").alias("fewest")).where(
+        "different > 1 and fewest = 1").select("anchor", (F.col("different") > COMMON_ANCHOR).alias("common")), "anchors")
+
+
+def _split_common(pieces: DataFrame, anchors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(pieces to search, spans): extends common anchors until each has few different pieces.
+
+    Parts that turn out equal are merged; the spans are theirs.
+    """
+    size, search, spans = ANCHOR_WORDS, [], []
+    while True:
+        marked = pieces.join(anchors, "anchor")
+        search.append(marked.where("not common").drop("common"))
+        if not anchors.where("common").limit(1).count():
+            break
+        parts = materialize(marked.where("common").select(*pieces.columns).mapInArrow(_extender(size), READ), "parts")
+        size += (WINDOW - size + 1) // 2
+        row = F.struct(*(c for c in pieces.columns if c not in ("anchor", "content", "times")))
+        merged = materialize(parts.groupBy("anchor", "content").agg(
+            F.count(F.lit(1)).alias("parts"), F.sum("times").alias("times"), F.min(row).alias("row")), "merged")
+        equal = merged.where("parts > 1").select("anchor", "content")
+        spans.append(_spans(parts.where("times = 1").drop("words").join(equal, ["anchor", "content"], "left_semi")))
+        pieces = merged.select("row.*", "anchor", "content", "times").select(*pieces.columns)
+        anchors = _crowded(pieces)
+    return reduce(DataFrame.union, search), reduce(DataFrame.union, spans, _spans(pieces.limit(0)))
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,34 +215,31 @@ def repeated_passages(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_a"),
                          F.xxhash64(F.lit(1), "text").alias("text_b"), "text")
     documents = materialize(source.mapInArrow(_cut, PIECES), "pieces")
-    pieces = documents.select(*TEXT_KEY, F.explode(F.arrays_zip("starts", "counts", "anchors", "contents")).alias("p")).select(
-        *TEXT_KEY, F.col("p.starts").alias("start"), F.col("p.counts").alias("count"),
+    pieces = documents.select(*TEXT_KEY, F.explode(F.arrays_zip("starts", "counts", "places", "anchors", "contents")).alias("p")).select(
+        *TEXT_KEY, F.col("p.starts").alias("start"), F.col("p.counts").alias("count"), F.col("p.places").alias("place"),
         F.col("p.anchors").alias("anchor"), F.col("p.contents").alias("content"))
+    # Counts are written before they are joined, so that Spark can split the rows of a common anchor.
     anchors = documents.select(F.explode("anchors").alias("anchor")).groupBy("anchor").agg(F.count(F.lit(1)).alias("n"))
-    pieces = materialize(pieces.join(anchors.where("n > 1").select("anchor"), "anchor"), "repeated")
+    anchors = materialize(anchors.where("n > 1").select("anchor"), "anchors")
+    pieces = materialize(pieces.join(anchors, "anchor"), "repeated")
 
     contents = pieces.groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("times"), F.min(F.struct(*TEXT_KEY, "start", "count")).alias("at"))
+        F.count(F.lit(1)).alias("times"), F.min(F.struct(*TEXT_KEY, "start", "count", "place")).alias("at"))
     contents = materialize(contents, "contents")
-    whole = pieces.join(contents.where("times > 1").select("anchor", "content"), ["anchor", "content"]).select(
-        *TEXT_KEY, F.col("start").cast("long").alias("start"), (F.col("start") + F.col("count") + WINDOW - 1).cast("long").alias("end"))
+    whole = _spans(pieces.join(contents.where("times > 1").select("anchor", "content"), ["anchor", "content"]))
 
-    many = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("different"), F.min("times").alias("fewest")).where(
-        "different > 1 and fewest = 1").select("anchor", (F.col("different") > COMMON_ANCHOR).alias("common"))
-    piece = F.struct("at.start", "at.count", "anchor", "times", "common")
-    asked = contents.join(many, "anchor").groupBy("at.text_a", "at.text_b").agg(F.collect_list(piece).alias("pieces"))
+    crowded = _crowded(contents)
+    piece = F.struct("at.start", "at.count", "at.place", "anchor", "content", "times")
+    asked = contents.join(crowded, "anchor").groupBy("at.text_a", "at.text_b").agg(F.collect_list(piece).alias("pieces"))
     texts = source.select(*TEXT_KEY, "text").join(pieces.select(*TEXT_KEY).distinct(), TEXT_KEY, "left_semi").dropDuplicates(TEXT_KEY)
     texts = materialize(texts, "texts")
-    read = materialize(texts.join(asked, TEXT_KEY).mapInArrow(
-        _read_pieces, "text_a long, text_b long, start int, count int, anchor long, times long, common boolean, words binary"), "words")
+    read = materialize(texts.join(asked, TEXT_KEY).mapInArrow(_read_pieces, READ), "words")
 
-    shards = read.where("not common").count() // SHARD_PIECES + 1
-    searched = (read.where("not common").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
+    search, merged = _split_common(read, crowded)
+    shards = search.count() // SHARD_PIECES + 1
+    searched = (search.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"))
                 .applyInArrow(_search_shard, "text_a long, text_b long, start long, end long"))
-    windows = read.where("common").mapInArrow(_list_windows, "text_a long, text_b long, anchor long, start long, window long")
-    twice = windows.groupBy("anchor", "window").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor", "window")
-    counted = windows.join(twice, ["anchor", "window"]).select(*TEXT_KEY, "start", (F.col("start") + WINDOW).alias("end"))
-    return documents, texts, whole.union(searched).union(counted)
+    return documents, texts, whole.union(merged).union(searched)
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 A word is a run of bytes other than space and the control characters tab to
 carriage return. Each word gets a 64-bit hash computed with prefix sums over
-the raw bytes, so no Python object is made per word. Texts of any length are
+the raw bytes, so no Python object is made per word, except for words so long
+that sums of different ones could agree; those get a digest. Texts of any length are
 processed whole, in blocks of bytes, with memory in proportion to the words.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +17,8 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 19
 SLICE_BYTES = 4 << 20
+#: Words of more bytes are hashed by a digest; sums of odd powers repeat on regular patterns from 512 bytes on.
+LONG_WORD = 256
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,7 +73,11 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case
         s, e = starts[at:to] - first, ends[at:to] - first
         out[at:to] = (sums[e] - sums[s]) * _powers(_BASE_INVERSE, len(block))[s]
         at = to
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(ends - starts > LONG_WORD):
+        word = data[starts[i]:ends[i]].tobytes()
+        out[i] = int.from_bytes(hashlib.blake2b(word.lower() if fold_case else word, digest_size=8).digest(), "little")
+    return out
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:

@@ -95,6 +95,16 @@ def test_near_duplicates_among_long_documents_with_the_same_template(spark, monk
     assert [(r.doc_id, r.component_id) for r in found] == [(1, 0)]
 
 
+def test_long_words_of_one_pattern_differ():
+    pattern = "a"
+    while len(pattern) < 4096:
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    other = pattern.translate(str.maketrans("ab", "ba"))
+    (_, hashes), = hashed_texts(pa.array([f"{pattern} {other} {pattern} {pattern.upper()}"]), fold_case=True)
+    assert hashes[0] != hashes[1]
+    assert hashes[0] == hashes[2] == hashes[3]
+
+
 @pytest.mark.parametrize("block, batch", [(embeddings.BLOCK_MEMBERS, embeddings.BATCH_MEMBERS), (2, 50)])
 def test_similar_vectors(spark, monkeypatch, block, batch):
     monkeypatch.setattr(embeddings, "BLOCK_MEMBERS", block)

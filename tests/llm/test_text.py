@@ -75,7 +75,7 @@ def test_repeated_passages(spark, monkeypatch):
         gone = {j for i in range(len(own) - 34) if seen[tuple(own[i:i + 35])] > 1 for j in range(i, i + 35)}
         kept = " ".join(w for i, w in enumerate(own) if i not in gone)
         want.append((doc, len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
-    for common in (passages.COMMON_ANCHOR, 2):  # through the index, and with windows counted by hash
+    for common in (passages.COMMON_ANCHOR, 2):  # as they are, and with anchors extended
         monkeypatch.setattr(passages, "COMMON_ANCHOR", common)
         found = drop_repeated_passages(table(spark, rows)).collect()
         assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in found), key=str) == sorted(want, key=str)
