@@ -28,8 +28,8 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from ledgerflow.llm.block_links import lowest_linked
+from ledgerflow.llm.components import linked_groups
 from ledgerflow.llm.words import hashed_texts, mix, shingles
-from ledgerflow.operators.components import connected_components
 from ledgerflow.session import materialize, ship_package
 from ledgerflow.sources.tables import read_table
 
@@ -220,7 +220,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         least, F.first("signature").alias("signature"), F.first("bands").alias("bands"))
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    families = connected_components(_family_links(classes, percent), "node", "leader").withColumnRenamed("component", "family")
+    families = linked_groups(_family_links(classes, percent), "node", "leader").withColumnRenamed("component", "family")
 
     blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks"))
     members = families.join(blocks, "family").join(classes.select("node", "least.doc_id", "least.text_hash"), "node")
@@ -233,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
              .where("blocks = 1 or own != other")
              .select("node", "text", "family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
     links = dealt.groupBy("family", "a", "b").applyInArrow(_confirmer(words, percent), "src long, dst long")
-    groups = connected_components(links)
+    groups = linked_groups(links)
 
     named = classes.select("node", "set_key", "least").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

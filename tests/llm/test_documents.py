@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import embeddings, near_duplicates
+from ledgerflow.llm.components import linked_groups
 from ledgerflow.llm.containment import contained_items, drop_contaminated
 from ledgerflow.llm.embeddings import similar_vectors
 from ledgerflow.llm.mixing import mix_sources, poisson_steps
@@ -105,6 +106,35 @@ def test_long_words_of_one_pattern_differ():
     assert hashes[0] == hashes[2] == hashes[3]
 
 
+def test_linked_groups(spark):
+    rng = random.Random(8)
+    links = [(i, i + 1) for i in range(100, 140)] + [(200, i) for i in range(201, 260)] + [(7, 7), (None, 5), (5, None)]
+    links += [(rng.randrange(300, 400), rng.randrange(300, 400)) for _ in range(60)]
+    group = {n: n for link in links for n in link if None not in link and link[0] != link[1]}
+    for _ in links:
+        for a, b in links:
+            if a in group and b in group:
+                group[a] = group[b] = min(group[a], group[b])
+    rng.shuffle(links)
+    edges = spark.createDataFrame(links, "src long, dst long")
+    assert sorted(map(tuple, linked_groups(edges).collect())) == sorted(group.items())
+    assert linked_groups(edges.limit(0)).count() == 0
+
+
+def test_more_vectors_get_more_signs_and_keep_their_links():
+    rng = np.random.default_rng(2)
+    first, noise = rng.normal(size=(2, 3000, 32))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    noise -= (noise * first).sum(axis=1, keepdims=True) * first
+    second = 0.93 * first + (1 - 0.93 ** 2) ** 0.5 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    assert embeddings.table_shape(1000, 0.93) == (56, 18)
+    for vectors, least in ((1000, 18), (1 << 24, 24), (1 << 33, 33)):
+        tables, signs = embeddings.table_shape(vectors, 0.93)
+        assert signs == least
+        met = (embeddings.sign_codes(first, tables, signs) == embeddings.sign_codes(second, tables, signs)).any(axis=1)
+        assert met.mean() > 0.99
+
+
 @pytest.mark.parametrize("block, batch", [(embeddings.BLOCK_MEMBERS, embeddings.BATCH_MEMBERS), (2, 50)])
 def test_similar_vectors(spark, monkeypatch, block, batch):
     monkeypatch.setattr(embeddings, "BLOCK_MEMBERS", block)
