@@ -5,12 +5,15 @@
 2. Each class gets many universal hash minima, cut into bands. Classes that
    agree on a band share a bucket. Every member is compared with a leader of the
    bucket, which settles those that are very close to it: whatever is similar to
-   them is near the leader too. The other members are compared with each other,
-   so a leader that is unlike them hides no link. Connected components of the
-   pairs with similar signatures are the families.
-3. Inside a family all sets are compared exactly, in blocks of members, so a
-   large family is spread over many tasks. Each block returns a spanning
-   forest of its confirmed links, not the links.
+   them is near the leader too. Members that don't join the leader's family are
+   compared with the others, so a leader that is unlike them hides no link.
+   Connected components of the pairs with similar signatures are the families.
+3. Inside a family sets are compared exactly, in blocks of members, so a large
+   family is spread over many tasks. A few members stand in every block and tie
+   the blocks' groups together. Only members outside the family's largest group
+   are then compared across blocks, so the work on copies of one text grows with
+   their number, not its square. Each block returns a spanning forest of its
+   confirmed links, not the links.
 4. Connected components of the confirmed links are the groups.
 """
 
@@ -41,6 +44,10 @@ FAMILY_SIMILARITY = 0.5
 ESTIMATE_ERROR = 0.12
 #: Members of a family or bucket that are compared with each other come from two blocks of about this size.
 BLOCK_MEMBERS = 512
+#: A block of a family has at most about so many shingles, so very long texts make blocks of fewer members.
+BLOCK_SHINGLES = 1 << 22
+#: One member in so many of a block stands in all blocks of its family.
+BRIDGE_SHARE = 32
 #: Bucket members that one call compares, on average; a block adds at most twice BLOCK_MEMBERS to them.
 BATCH_MEMBERS = 1024
 LEADER_ORDERS = 4
@@ -127,12 +134,34 @@ def _signature_links(least: float) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
+def meetings(members: DataFrame, group: str) -> DataFrame:
+    """Deals members to pairs of blocks, so that each open member meets all others of its group in some (a, b).
+
+    ``members`` has ``node``, the group, ``open`` and ``weight`` (the share of a
+    block that it fills). Members that aren't open need not meet each other, so
+    a group with few open ones takes few rows. Groups without an open member or
+    with only one member are left out.
+    """
+    blocks = [F.ceil(F.coalesce(F.sum(F.when(which, F.col("weight"))), F.lit(0.0))) for which in (F.col("open"), ~F.col("open"))]
+    sizes = members.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), blocks[0].alias("opened"), blocks[1].alias("closed")).where("n > 1 and opened > 0")
+    place = F.xxhash64("node")
+    own = F.when(F.col("open"), F.pmod(place, "opened")).otherwise(
+        F.col("opened") + F.pmod(place, F.greatest("closed", F.lit(1).cast("long"))))
+    end = F.col("opened") + F.when(F.col("open"), F.col("closed")).otherwise(0)
+    return (members.join(sizes, group).withColumn("own", own)
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), end - 1)))
+            .where("own != other or opened + closed = 1")
+            .withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")})
+            .drop("n", "opened", "closed", "own", "other", "open", "weight"))
+
+
 def _family_links(classes: DataFrame, percent: int) -> DataFrame:
     """(node, leader) links that join any two classes of a bucket whose similarity is ``percent`` / 100 or more.
 
     Distances of signatures obey the triangle inequality. So a class similar to a
-    settled one is close enough to the leader to be linked with it, and two that
-    are not settled are compared directly.
+    settled one is close enough to the leader to be linked with it. Of two that
+    are not settled, either both are linked with the leader or they are compared.
     """
     similar = percent / 100 - ESTIMATE_ERROR
     settled = FAMILY_SIMILARITY + 1 - similar
@@ -147,15 +176,9 @@ def _family_links(classes: DataFrame, percent: int) -> DataFrame:
         .join(signature.select(F.col("node").alias("leader"), F.col("signature").alias("other")), "leader")
         .select("node", "leader", _agreement("signature", "other").alias("similarity")), "compared")
 
-    far = met.join(compared.where(F.col("similarity") < settled), ["node", "leader"]).select("bucket", "node")
-    shared = (far.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-              .select("bucket", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (far.join(shared, "bucket").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .where("blocks = 1 or own != other")
-             .select("node", "bucket", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
-    dealt = materialize(dealt, "unsettled")
+    far = met.join(compared.where(F.col("similarity") < settled), ["node", "leader"]).select(
+        "bucket", "node", (F.col("similarity") < FAMILY_SIMILARITY).alias("open"), F.lit(1 / BLOCK_MEMBERS).alias("weight"))
+    dealt = materialize(meetings(far, "bucket"), "unsettled")
     batch = F.pmod(F.xxhash64("bucket", "a", "b"), F.lit(dealt.count() // BATCH_MEMBERS + 1))
     direct = (dealt.withColumn("batch", batch).join(signature, "node").groupBy("batch")
               .applyInArrow(_signature_links(similar), "node long, leader long"))
@@ -196,6 +219,36 @@ def _confirmer(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     return confirm
 
 
+def _confirmed_groups(source: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
+    """(node, component) over the exact links inside each family of ``members``.
+
+    ``members`` has ``node``, ``family``, ``weight`` and the ``doc_id`` and
+    ``text_hash`` that find the text in ``source``.
+    """
+    def links(dealt: DataFrame) -> DataFrame:
+        # eqNullSafe on the id keeps documents without one.
+        same = (F.col("s.text_hash") == F.col("m.text_hash")) & F.col("s.doc_id").eqNullSafe(F.col("m.doc_id"))
+        return (source.alias("s").join(dealt.alias("m"), same).select("node", "text", "family", "a", "b")
+                .groupBy("family", "a", "b").applyInArrow(_confirmer(words, percent), "src long, dst long"))
+
+    sizes = members.groupBy("family").agg(F.ceil(F.sum("weight")).alias("blocks"))
+    members = materialize(members.join(sizes, "family"), "families")
+    bridge = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), F.col("blocks") * BRIDGE_SHARE) == 0)
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    own = F.explode(F.when(bridge, every).otherwise(F.array(F.pmod(F.xxhash64("node"), "blocks"))))
+    groups = linked_groups(links(members.withColumn("a", own).withColumn("b", F.col("a"))))
+
+    spread = members.where("blocks > 1").drop("blocks").join(groups, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    largest = (spread.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("family").agg(F.max(F.struct("n", "component")).alias("largest")))
+    outside = spread.join(largest, "family").withColumn("open", F.col("component") != F.col("largest.component"))
+    dealt = materialize(meetings(outside.drop("component", "largest"), "family"), "outside")
+    if dealt.isEmpty():
+        return groups
+    return linked_groups(groups.toDF("src", "dst").union(links(dealt)))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose word-shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -217,23 +270,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")).alias("least")
     classes = signed.where("set_key is not null").groupBy("set_key").agg(
-        least, F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+        least, *(F.first(c).alias(c) for c in ("signature", "bands", "n_shingles")))
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
     families = linked_groups(_family_links(classes, percent), "node", "leader").withColumnRenamed("component", "family")
-
-    blocks = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks"))
-    members = families.join(blocks, "family").join(classes.select("node", "least.doc_id", "least.text_hash"), "node")
-    # eqNullSafe on the id keeps documents without one.
-    texts = source.alias("s").join(members.alias("m"), (F.col("s.text_hash") == F.col("m.text_hash"))
-                                   & F.col("s.doc_id").eqNullSafe(F.col("m.doc_id")))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    dealt = (texts.select("node", "family", "blocks", own.alias("own"), "text")
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .where("blocks = 1 or own != other")
-             .select("node", "text", "family", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b")))
-    links = dealt.groupBy("family", "a", "b").applyInArrow(_confirmer(words, percent), "src long, dst long")
-    groups = linked_groups(links)
+    weight = F.greatest(F.lit(1 / BLOCK_MEMBERS), F.col("n_shingles") / BLOCK_SHINGLES).alias("weight")
+    members = families.join(classes.select("node", "least.doc_id", "least.text_hash", weight), "node")
+    groups = _confirmed_groups(source, members, words, percent)
 
     named = classes.select("node", "set_key", "least").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))

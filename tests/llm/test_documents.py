@@ -96,6 +96,28 @@ def test_near_duplicates_among_long_documents_with_the_same_template(spark, monk
     assert [(r.doc_id, r.component_id) for r in found] == [(1, 0)]
 
 
+def test_work_on_a_large_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    """Made-up copies of one text, each with one changed word; some form pairs that only link with each other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 16)
+    monkeypatch.setattr(near_duplicates, "BRIDGE_SHARE", 4)
+    dealt = []
+    monkeypatch.setattr(near_duplicates, "meetings", lambda members, group, deal=near_duplicates.meetings: dealt.append(
+        deal(members, group).count()) or deal(members, group))
+    rng, counts = random.Random(4), []
+    words = sentence(rng, 200, 10**6).split()
+    for copies in (200, 400):
+        texts = [" ".join([*words[:k % 200], "x%d" % k, *words[k % 200 + 1:]]) for k in range(copies)]
+        for k in range(3):
+            other = [*words[:140], *sentence(rng, 60, 10**6).split()]
+            texts += [" ".join(other), " ".join([*other[:-1], "y"])]
+        found = near_duplicate_groups(documents(spark, enumerate(texts)), 2).collect()
+        lowest = {r.doc_id: r.component_id for r in found}
+        assert lowest == {i: 0 if i < copies else i - (i - copies) % 2 for i in range(len(texts))}
+        counts.append(sum(dealt))
+        dealt.clear()
+    assert counts[1] < 2.6 * counts[0] + 100
+
+
 def test_long_words_of_one_pattern_differ():
     pattern = "a"
     while len(pattern) < 4096:
