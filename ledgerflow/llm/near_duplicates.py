@@ -48,6 +48,8 @@ BLOCK_MEMBERS = 512
 BLOCK_SHINGLES = 1 << 22
 #: One member in so many of a block stands in all blocks of its family.
 BRIDGE_SHARE = 32
+#: Bits that mark wanted documents before their texts are shuffled: at most 8 MB, whatever the number of documents.
+MARKS = 1 << 26
 #: Bucket members that one call compares, on average; a block adds at most twice BLOCK_MEMBERS to them.
 BATCH_MEMBERS = 1024
 LEADER_ORDERS = 4
@@ -219,6 +221,22 @@ def _confirmer(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     return confirm
 
 
+def _marked(source: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``source`` whose ``doc_id`` and ``text_hash`` may be in ``wanted``.
+
+    Each wanted document sets one bit. Few others share it, so that most texts
+    that no join needs are left out before they are shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(MARKS)) + 1
+    marks = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("page")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks"))
+    byte = F.substring("marks", (F.col("bit") / 8).cast("int") + 1, F.lit(1))
+    return (source.withColumn("page", F.bitmap_bucket_number(place)).withColumn("bit", F.bitmap_bit_position(place))
+            .join(F.broadcast(marks), "page")
+            .where(F.getbit(F.conv(F.hex(byte), 16, 10).cast("long"), (F.col("bit") % 8).cast("int")) == 1)
+            .select(source.columns))
+
+
 def _confirmed_groups(source: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """(node, component) over the exact links inside each family of ``members``.
 
@@ -228,7 +246,7 @@ def _confirmed_groups(source: DataFrame, members: DataFrame, words: int, percent
     def links(dealt: DataFrame) -> DataFrame:
         # eqNullSafe on the id keeps documents without one.
         same = (F.col("s.text_hash") == F.col("m.text_hash")) & F.col("s.doc_id").eqNullSafe(F.col("m.doc_id"))
-        return (source.alias("s").join(dealt.alias("m"), same).select("node", "text", "family", "a", "b")
+        return (_marked(source, dealt).alias("s").join(dealt.alias("m"), same).select("node", "text", "family", "a", "b")
                 .groupBy("family", "a", "b").applyInArrow(_confirmer(words, percent), "src long, dst long"))
 
     sizes = members.groupBy("family").agg(F.ceil(F.sum("weight")).alias("blocks"))

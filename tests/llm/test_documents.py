@@ -118,6 +118,15 @@ def test_work_on_a_large_group_of_near_copies_grows_with_its_size(spark, monkeyp
     assert counts[1] < 2.6 * counts[0] + 100
 
 
+def test_marks_keep_all_wanted_documents_and_few_others(spark):
+    source = spark.range(20_000).selectExpr("if(id = 7, null, id) doc_id", "xxhash64(id) text_hash", "'t' text")
+    wanted = source.where("text_hash % 10 = 0 or doc_id is null").select("doc_id", "text_hash")
+    left = near_duplicates._marked(source, wanted)
+    assert left.columns == source.columns and wanted.exceptAll(left.select("doc_id", "text_hash")).isEmpty()
+    assert left.count() < wanted.count() + 20
+    assert near_duplicates._marked(source, wanted.limit(0)).isEmpty()
+
+
 def test_long_words_of_one_pattern_differ():
     pattern = "a"
     while len(pattern) < 4096:
