@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.session import materialize
+
 FOLDERS = 1024
 FOLDER = "run_folder"
 
@@ -28,7 +30,14 @@ def store_billing(billing: DataFrame, path: str) -> None:
 
 
 def read_stored_billing(spark: SparkSession, path: str, runs: Sequence[str]) -> DataFrame:
-    """The stored rows of some runs."""
+    """The stored rows of some runs.
+
+    Few runs are looked up by name. More runs than there are folders lie in nearly
+    all of them, so the whole store is read and joined with their names.
+    """
     names = spark.createDataFrame([(run,) for run in runs], "run_id string")
+    stored = spark.read.parquet(path)
+    if len(runs) > FOLDERS:
+        return stored.join(materialize(names, "names"), "run_id", "left_semi").select(*(c for c in stored.columns if c != FOLDER))
     folders = [row[0] for row in names.select(_folder(F.col("run_id"))).distinct().collect()]
-    return spark.read.parquet(path).where(F.col(FOLDER).isin(folders) & F.col("run_id").isin(list(runs))).drop(FOLDER)
+    return stored.where(F.col(FOLDER).isin(folders) & F.col("run_id").isin(list(runs))).drop(FOLDER)

@@ -76,3 +76,26 @@ def test_stored_billing_is_read_by_run(spark, small_tables, tmp_path):
     assert rows_of(found.select(*billing.columns)) == rows_of(billing.where(F.col("run_id").isin(runs)))
     assert "PartitionFilters: [isnotnull(run_folder" in plan_of(found) or "PartitionFilters: [run_folder" in plan_of(found)
     assert "PushedFilters: [In(run_id" in plan_of(found)
+
+
+def test_a_backlog_is_one_batch(spark, small_tables, tmp_path):
+    """Forty made-up runs that landed before the stream starts are built together."""
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    runs = read_billing_runs(spark, small_tables)
+    some = table_runs(runs).limit(1).drop("run_id").crossJoin(spark.range(40).select(F.concat(F.lit("MADE-UP-"), "id").alias("run_id")))
+    some.select(*runs.columns).repartition(40, "run_id").write.option("maxRecordsPerFile", 1).parquet(landing)
+    lines = read_table(spark, small_tables, "billing_lines")
+    made = lines.where(F.col("run_id") == lines.first().run_id).limit(50).withColumn("run_id", F.lit("MADE-UP-7"))
+    store_billing(made, str(tmp_path / "billing"))
+    start_journal_stream(spark, small_tables, str(tmp_path / "billing"), landing, str(tmp_path / "out"), checkpoint).awaitTermination()
+    assert [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()] == ["0"]
+    built = spark.read.parquet(os.path.join(str(tmp_path / "out"), "journal", "builds"))
+    assert built.select("run_id").distinct().count() == 40
+
+
+def test_stored_billing_of_very_many_runs(spark, small_tables, tmp_path):
+    billing, path = read_table(spark, small_tables, "billing_lines"), str(tmp_path / "billing")
+    store_billing(billing, path)
+    runs = [r.run_id for r in billing.select("run_id").distinct().limit(2).collect()]
+    found = read_stored_billing(spark, path, runs + [f"MADE-UP-{i}" for i in range(2000)])
+    assert rows_of(found.select(*billing.columns)) == rows_of(billing.where(F.col("run_id").isin(runs)))
