@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import MAPPED_FIELDS, STANDARD_POSITIONS
 from ledgerflow.functions import clean_text
-from ledgerflow.operators.sheets import data_rows, header_cells
+from ledgerflow.operators.sheets import HEADER_ROW, data_rows, header_cells
+from ledgerflow.session import materialize
 
 # Header spellings of each field, compared after lower-casing and keeping
 # letters and digits only.
@@ -133,9 +134,9 @@ MIN_POSTERIOR = 0.5
 
 def value_shape(value: Column) -> Column:
     """A value's shape: letters to 'a' or 'A', digits to '9', runs collapsed."""
-    s = F.regexp_replace(value, "[A-Z]", "A")
-    s = F.regexp_replace(s, "[a-z]", "a")
-    s = F.regexp_replace(s, "[0-9]", "9")
+    s = F.regexp_replace(value, "[A-Z]+", "A")
+    s = F.regexp_replace(s, "[a-z]+", "a")
+    s = F.regexp_replace(s, "[0-9]+", "9")
     return F.regexp_replace(s, "(.)\\1+", "$1")
 
 
@@ -247,13 +248,15 @@ def learned_roles(sheets: DataFrame, training_runs: DataFrame | None = None) ->
 
     The model learns from standard-layout sheets (or ``training_runs``) and
     is applied to the other sheets. Output: run_id, field, pos, score and
-    the field's standard position.
+    the field's standard position. Features, headers and training runs are small
+    beside the sheets and used several times, so each is worked out once and written.
     """
-    features = column_features(sheets)
-    train = training_runs if training_runs is not None else standard_sheets(sheets)
-    labels = standard_roles(sheets).join(train, "run_id", "left_semi")
+    features = materialize(column_features(sheets), "features")
+    headers = materialize(sheets.where(F.col("src_row") == F.lit(HEADER_ROW)), "headers")
+    train = materialize(training_runs if training_runs is not None else standard_sheets(sheets), "training")
+    labels = standard_roles(headers).join(train, "run_id", "left_semi")
     model = ColumnRoleModel.fit(features, labels)
-    moved = header_cells(sheets).select("run_id").distinct().join(train, "run_id", "left_anti")
+    moved = header_cells(headers).select("run_id").distinct().join(train, "run_id", "left_anti")
     assigned = model.assign(features.join(moved, "run_id", "left_semi"))
     std = F.create_map(*[x for f, p in STANDARD_POSITIONS.items() for x in (F.lit(f), F.lit(p))])
     return assigned.select("run_id", F.col("role").alias("field"), "pos", "score",

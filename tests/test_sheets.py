@@ -9,6 +9,7 @@ from ledgerflow.operators.mapping import reply_audit, resolved_mapping
 from ledgerflow.operators.sheets import deduplicated_headers, derived_gl_amounts, sheet_layouts, sheet_samples
 from ledgerflow.operators.vouchers import build_journal
 from ledgerflow.plans.sheets import workbook_billing
+from ledgerflow.sources.tables import read_table
 
 SHEET_SCHEMA = "run_id string, src_row bigint, cells array<string>"
 
@@ -176,3 +177,11 @@ def test_reply_consistency_flags_a_swapped_reply(spark, data_root):
     # The sf0.1 tables hold one used reply that swaps two fields.
     assert sorted((r.field, r.replied_pos, r.evidence_pos) for r in flagged) == [
         ("cap_center", 0, 6), ("workday_id", 6, 0)]
+
+
+def test_learned_roles_read_written_features(spark, tables):
+    """The sheets are worked through once; the roles come from what was written then."""
+    from ledgerflow.operators.discovery import learned_roles
+
+    found = learned_roles(read_table(spark, tables, "sheet_rows"))
+    assert not [path for path in found.inputFiles() if "sheet_rows" in path]
