@@ -80,3 +80,12 @@ def test_mended_uploads(spark, tables):
     assert {"split", "offset", "none"} == {r.change for r in found}
     assert sorted((r.file_name, r.reference, r.line_no, r.source_reference, r.source_row, r.change, r.item_text, str(r.amount))
                   for r in found) == sorted(expected)
+
+
+def test_billing_rows_stay_where_they_are(spark, tables):
+    """Columns of their run reach the billing rows without moving all rows of a run into one task."""
+    from ledgerflow.plans.full_close import latest_submissions, submitted_billing
+
+    billing = submitted_billing(spark, tables, latest_submissions(spark, tables))
+    above_union = billing._jdf.queryExecution().sparkPlan().toString().split("Union")[0]
+    assert "BroadcastHashJoin" in above_union and "SortMergeJoin" not in above_union
