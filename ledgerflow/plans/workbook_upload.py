@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.config import ENGINE, SCRIPT
 from ledgerflow.operators.accounts import accounts_from_table
 from ledgerflow.operators.checks import journal_voucher_findings
-from ledgerflow.operators.layout import formula_in_last_spacer, sheet_layout
+from ledgerflow.operators.layout import sheet_layout
 from ledgerflow.operators.mapping import resolved_mapping
 from ledgerflow.operators.runs import settings_for
 from ledgerflow.operators.sheets import sheet_layouts
@@ -54,11 +54,11 @@ def upload_workbooks(spark: SparkSession, workbooks: str, tables_dir: str, out_d
     script = materialize(build_journal(script_billing(scripted, accounts), SCRIPT, accounts), "journal")
     journal_voucher_findings(script).write.parquet(paths["findings"])
 
-    def layout(journal: DataFrame) -> DataFrame:
-        return sheet_layout(journal, lambda df: materialize(df, "parts"), values=LINE_VALUES)
+    def layout(journal: DataFrame, formula_in_spacer: bool = False) -> DataFrame:
+        return sheet_layout(journal, lambda df: materialize(df, "parts"), values=LINE_VALUES, formula_in_spacer=formula_in_spacer)
 
     written = export_workbooks(layout(engine), settings, paths["files"]).unionByName(
-        export_workbooks(formula_in_last_spacer(layout(script)), settings, paths["files"], script_format=True))
+        export_workbooks(layout(script, formula_in_spacer=True), settings, paths["files"], script_format=True))
     written = materialize(written, "written")
     readable = F.when(is_script, F.col("layout") == F.lit("direct")).otherwise(F.col("layout") != F.lit("error"))
     silent = settings.join(written, "run_id", "left_anti").join(sheet_layouts(sheets), "run_id", "left").select(
