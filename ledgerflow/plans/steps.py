@@ -139,11 +139,12 @@ def skip_small_amounts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detail_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Engine detail lines with cents and reference keys (not yet numbered)."""
-    accounts = _accounts(spark, tables_dir)
-    rows = posting_rows(_billing(spark, tables_dir), ENGINE, accounts)
-    lines = detail_candidates(rows, ENGINE, accounts).join(invoice_ic_codes(rows), ["run_id", "invoice_no"])
-    return lines.select(
+    """Engine detail lines with cents and reference keys.
+
+    Rows get their invoice's IC code block by block, so that no task holds all
+    lines of a very large invoice.
+    """
+    return _details(spark, tables_dir).select(
         "run_id", "src_row", F.col("gl_pos").cast("int").alias("gl_pos"), "invoice_no",
         F.col("account").cast("int").alias("account"), F.col("cents").alias("amount"),
         F.lit("50").alias("posting_key"), F.col("invoice_ic_code").alias("ref_key_1"),

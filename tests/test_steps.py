@@ -35,3 +35,10 @@ def test_step_matches_sql(spark, data_root, query, sql, folder):
     if not os.path.exists(tables):
         pytest.skip(f"no {folder} tables")
     assert rows_of(query(spark, tables)) == sql_rows(duck(tables), sql)
+
+
+def test_detail_lines_get_their_code_by_block(spark, small_tables):
+    """Rows are read from the blocks that spread a large invoice, not gathered by invoice."""
+    from ledgerflow.plans.steps import detail_lines_query
+
+    assert [path for path in detail_lines_query(spark, small_tables).inputFiles() if "/blocks-" in path]
