@@ -89,3 +89,25 @@ def test_billing_rows_stay_where_they_are(spark, tables):
     billing = submitted_billing(spark, tables, latest_submissions(spark, tables))
     above_union = billing._jdf.queryExecution().sparkPlan().toString().split("Union")[0]
     assert "BroadcastHashJoin" in above_union and "SortMergeJoin" not in above_union
+
+
+def test_no_join_moves_billing_rows(spark, tables):
+    """Even where Spark takes no table for small, rows of tables and sheets are not brought together by run."""
+    from ledgerflow.operators.accounts import DEFAULT_ACCOUNTS
+    from ledgerflow.plans.full_close import latest_submissions, submitted_billing
+
+    chosen, sheet_rows = latest_submissions(spark, tables), read_table(spark, tables, "sheet_rows")
+    positions = materialize(sheets.resolved_positions(spark, tables), "positions")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        def plan(df):
+            return df._jdf.queryExecution().sparkPlan().toString()
+
+        for billing in (sheets.workbook_billing(sheet_rows, positions, DEFAULT_ACCOUNTS), sheets.script_billing(sheet_rows, DEFAULT_ACCOUNTS)):
+            assert "BroadcastHashJoin" in plan(billing) and "SortMergeJoin" not in plan(billing)
+        above_union, _, below = plan(submitted_billing(spark, tables, chosen)).partition("Union")
+        typed = below.partition("SortMergeJoin")[0]
+        assert all("BroadcastHashJoin" in part and "SortMergeJoin" not in part for part in (above_union, typed))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
