@@ -50,8 +50,9 @@ def upload_workbooks(spark: SparkSession, workbooks: str, tables_dir: str, out_d
     asked = found.join(runs.select("run_id", "discovery").dropDuplicates(["run_id"]), "run_id", "left").select(
         "run_id", F.lit("workbook").alias("source_kind"), F.coalesce("discovery", F.lit(False)).alias("discovery"))
     mapping = resolved_mapping(asked, read_table(spark, tables_dir, "mapping_replies"), sheets)
-    engine = materialize(build_journal(workbook_billing(others, mapping, accounts), ENGINE, accounts), "journal")
-    script = materialize(build_journal(script_billing(scripted, accounts), SCRIPT, accounts), "journal")
+    # Written first, since the journal's range partition reads its rows twice and sheets take long to parse.
+    billing = [materialize(rows, "billing") for rows in (workbook_billing(others, mapping, accounts), script_billing(scripted, accounts))]
+    engine, script = (materialize(build_journal(rows, rules, accounts), "journal") for rows, rules in zip(billing, (ENGINE, SCRIPT)))
     journal_voucher_findings(script).write.parquet(paths["findings"])
 
     def layout(journal: DataFrame, formula_in_spacer: bool = False) -> DataFrame:
